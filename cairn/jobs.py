@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import org, payroll
+from cairn.plans import fleet, org, payroll
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,6 +28,12 @@ JOBS: dict[str, Job] = {
     "sick_leave_by_type": payroll.sick_leave_by_type,
     "absence_by_gender": payroll.absence_by_gender,
     "absence_by_weekday": payroll.absence_by_weekday,
+    "vehicle_master": fleet.vehicle_master,
+    "latest_position": fleet.latest_position,
+    "vehicle_daily_usage": fleet.vehicle_daily_usage,
+    "vehicle_idle_time": fleet.vehicle_idle_time,
+    "vehicle_alerts": fleet.vehicle_alerts,
+    "vehicle_reading_history": fleet.vehicle_reading_history,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
