@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import fleet, org, payroll
+from cairn.plans import fleet, haulage, org, payroll
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,6 +34,11 @@ JOBS: dict[str, Job] = {
     "vehicle_idle_time": fleet.vehicle_idle_time,
     "vehicle_alerts": fleet.vehicle_alerts,
     "vehicle_reading_history": fleet.vehicle_reading_history,
+    "load_profitability": haulage.load_profitability,
+    "profitability_by_route": haulage.profitability_by_route,
+    "profitability_by_vehicle": haulage.profitability_by_vehicle,
+    "ticket_reconciliation": haulage.ticket_reconciliation,
+    "weigh_ticket_load": haulage.weigh_ticket_load,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
