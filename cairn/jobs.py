@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import fleet, haulage, org, payroll
+from cairn.plans import finance, fleet, haulage, org, payroll
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,13 @@ JOBS: dict[str, Job] = {
     "profitability_by_vehicle": haulage.profitability_by_vehicle,
     "ticket_reconciliation": haulage.ticket_reconciliation,
     "weigh_ticket_load": haulage.weigh_ticket_load,
+    "portfolio_reports": finance.portfolio_reports,
+    "portfolio_month_matrix": finance.portfolio_month_matrix,
+    "account_three_month_change": finance.account_three_month_change,
+    "task_income_cost_net": finance.task_income_cost_net,
+    "liquidity_period_change": finance.liquidity_period_change,
+    "receivables_aging": finance.receivables_aging,
+    "invoice_payment_status": finance.invoice_payment_status,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
