@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import finance, fleet, haulage, org, payroll
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,6 +46,15 @@ JOBS: dict[str, Job] = {
     "liquidity_period_change": finance.liquidity_period_change,
     "receivables_aging": finance.receivables_aging,
     "invoice_payment_status": finance.invoice_payment_status,
+    "incident_dedup": safety.incident_dedup,
+    "incident_details": safety.incident_details,
+    "incident_grid": safety.incident_grid,
+    "event_hash": outbox.event_hash,
+    "enqueue_events": outbox.enqueue_events,
+    "enqueue_batch_summary": outbox.enqueue_batch_summary,
+    "pending_events": outbox.pending_events,
+    "archive_completed": outbox.archive_completed,
+    "source_quality_checks": quality.source_quality_checks,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
