@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,6 +55,15 @@ JOBS: dict[str, Job] = {
     "pending_events": outbox.pending_events,
     "archive_completed": outbox.archive_completed,
     "source_quality_checks": quality.source_quality_checks,
+    "employee_master": workforce.employee_master,
+    "employee_name_parts": workforce.employee_name_parts,
+    "employee_org_intervals": workforce.employee_org_intervals,
+    "employment_periods": workforce.employment_periods,
+    "employee_daily_status": workforce.employee_daily_status,
+    "division_moves": workforce.division_moves,
+    "capacity_by_level": workforce.capacity_by_level,
+    "employee_group_dimension": workforce.employee_group_dimension,
+    "org_intervals_with_periods": workforce.org_intervals_with_periods,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }

@@ -300,7 +300,7 @@ def sick_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current sick-leave lines with division as of the day and the employee's gender."""
     led = ledger_lines(spark, base_dir, SICK_TYPES)
     current = hr.current_extracts(read_table(spark, base_dir, "employees")).select(
-        F.col("employee_id").alias("_gid"), blank_to_null(F.upper(F.col("gender"))).alias("gender")
+        F.col("employee_id").alias("_gid"), F.upper(F.trim(F.col("gender"))).alias("gender")
     )
     led = led.join(current, F.col("employee") == F.col("_gid"), "left").drop("_gid")
     return led.select(
