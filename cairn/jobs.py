@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety, workforce
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety, snapshots, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,6 +64,11 @@ JOBS: dict[str, Job] = {
     "capacity_by_level": workforce.capacity_by_level,
     "employee_group_dimension": workforce.employee_group_dimension,
     "org_intervals_with_periods": workforce.org_intervals_with_periods,
+    "payroll_history_snapshot": snapshots.payroll_history_snapshot,
+    "employee_history_snapshot": snapshots.employee_history_snapshot,
+    "unpaid_invoice_snapshot": snapshots.unpaid_invoice_snapshot,
+    "ledger_balance_snapshot": snapshots.ledger_balance_snapshot,
+    "incident_change_staging": snapshots.incident_change_staging,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
