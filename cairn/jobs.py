@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cairn.streaming import outbox as outbox_stream
+from cairn.streaming import telematics
 from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety, snapshots, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +71,10 @@ JOBS: dict[str, Job] = {
     "unpaid_invoice_snapshot": snapshots.unpaid_invoice_snapshot,
     "ledger_balance_snapshot": snapshots.ledger_balance_snapshot,
     "incident_change_staging": snapshots.incident_change_staging,
+    "stream_latest_position": telematics.stream_latest_position,
+    "stream_vehicle_daily_usage": telematics.stream_vehicle_daily_usage,
+    "stream_vehicle_status_history": telematics.stream_vehicle_status_history,
+    "stream_enqueue_events": outbox_stream.stream_enqueue_events,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
