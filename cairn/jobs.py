@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.streaming import outbox as outbox_stream
 from cairn.streaming import telematics
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, safety, snapshots, workforce
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,12 @@ JOBS: dict[str, Job] = {
     "stream_vehicle_daily_usage": telematics.stream_vehicle_daily_usage,
     "stream_vehicle_status_history": telematics.stream_vehicle_status_history,
     "stream_enqueue_events": outbox_stream.stream_enqueue_events,
+    "headcount_metrics": reports.headcount_metrics,
+    "workforce_scorecard": reports.workforce_scorecard,
+    "safety_report": reports.safety_report,
+    "earnings_and_liquidity": reports.earnings_and_liquidity,
+    "project_master": reports.project_master,
+    "incident_return_sync": reports.incident_return_sync,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
