@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.streaming import outbox as outbox_stream
 from cairn.streaming import telematics
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, workforce
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, warehouse, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,6 +81,9 @@ JOBS: dict[str, Job] = {
     "earnings_and_liquidity": reports.earnings_and_liquidity,
     "project_master": reports.project_master,
     "incident_return_sync": reports.incident_return_sync,
+    "copy_count_check": warehouse.copy_count_check,
+    "replicate_source_tables": warehouse.replicate_source_tables,
+    "warehouse_build": warehouse.warehouse_build,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }
