@@ -111,12 +111,22 @@ def _hr_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return hr.department_intervals(current, read_table(spark, base_dir, "org_units"))
 
 
-def ledger_lines(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
-    """Live payroll lines with the employee's department and division on the work date."""
+def payroll_lines_of(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
+    """Live lines of the current payroll records, optionally of some line types only."""
     lines = live_lines(current_records(read_table(spark, base_dir, "payroll_lines")))
     if types is not None:
         lines = lines.filter(F.col("type").isin(types))
-    return hr.department_on_day(lines, "employee", "work_date", _hr_intervals(spark, base_dir))
+    return lines
+
+
+def with_organisation(spark: SparkSession, base_dir: str, facts: DataFrame) -> DataFrame:
+    """Attach department_id and division_id as of each row's work_date (keyed by ``employee``)."""
+    return hr.department_on_day(facts, "employee", "work_date", _hr_intervals(spark, base_dir))
+
+
+def ledger_lines(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
+    """Live payroll lines with the employee's department and division on the work date."""
+    return with_organisation(spark, base_dir, payroll_lines_of(spark, base_dir, types))
 
 
 def time_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,12 +196,16 @@ def overtime_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employee days where 28-day or year-to-date overtime exceeds the company limit.
 
     Overtime is summed per employee, division (as of the work date), company
-    and day; totals run per employee and division.
+    and day; totals run per employee and division.  Lines are summed per
+    employee, company and day before the division is attached: the division
+    depends only on the employee and the day, so the as-of join sees one row
+    per employee day instead of one per line.
     """
-    led = ledger_lines(spark, base_dir, OVERTIME_TYPES)
-    daily = led.groupBy(F.col("employee").alias("employee_number"), "division_id", "company_id", "work_date").agg(
+    lines = payroll_lines_of(spark, base_dir, OVERTIME_TYPES)
+    per_day = lines.groupBy("employee", "company_id", "work_date").agg(
         F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("hours")
     )
+    daily = with_organisation(spark, base_dir, per_day).withColumnRenamed("employee", "employee_number")
     out = breaches(daily, ["employee_number", "division_id"], OVERTIME_LIMITS)
     return out.select(
         "employee_number", "company_id", "division_id", "work_date", "breach_type", "total_hours", "limit_hours"
@@ -217,15 +231,20 @@ def hours_by_category(
 ) -> DataFrame:
     """Hours per month, division and category with every grid cell present.
 
-    Lines are aggregated before the (small) month x division x category grid
-    is joined, so the grid never meets raw lines.
+    Lines are summed per employee, day and category before the division is
+    attached (it depends only on the employee and the day), and the result
+    is aggregated before the small month x division x category grid is
+    joined, so neither the as-of join nor the grid meets raw lines.
     """
-    led = ledger_lines(spark, base_dir)
-    agg = led.groupBy(
-        F.trunc("work_date", "month").alias("month"),
-        "division_id",
-        hour_category(F.col("type")).alias("category"),
-    ).agg(F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast(DEC).alias("hours"))
+    lines = payroll_lines_of(spark, base_dir)
+    per_day = lines.groupBy("employee", "work_date", hour_category(F.col("type")).alias("category")).agg(
+        F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("hours")
+    )
+    agg = (
+        with_organisation(spark, base_dir, per_day)
+        .groupBy(F.trunc("work_date", "month").alias("month"), "division_id", "category")
+        .agg(F.sum("hours").cast(DEC).alias("hours"))
+    )
     divisions = read_table(spark, base_dir, "org_units").filter(F.col("level") == "division").select(
         F.col("unit_id").alias("division_id")
     )
@@ -297,8 +316,16 @@ def sick_leave_by_type(
 
 
 def sick_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current sick-leave lines with division as of the day and the employee's gender."""
-    led = ledger_lines(spark, base_dir, SICK_TYPES)
+    """Distinct sick-leave (employee, day, project, leave code) rows with division and gender.
+
+    Both absence reports count distinct employees or employee days, so the
+    lines are reduced to distinct rows before the division as of the day is
+    attached.
+    """
+    lines = payroll_lines_of(spark, base_dir, SICK_TYPES).select(
+        "employee", "work_date", "project_number", "time_code"
+    ).distinct()
+    led = with_organisation(spark, base_dir, lines)
     current = hr.current_extracts(read_table(spark, base_dir, "employees")).select(
         F.col("employee_id").alias("_gid"), F.upper(F.trim(F.col("gender"))).alias("gender")
     )
@@ -331,12 +358,11 @@ def absence_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     sick = sick_lines(spark, base_dir).filter(F.col("day").isNotNull())
     combo = ["division_id", "project_number", "leave_code", "gender"]
-    first_day = sick.agg(F.min("day")).scalar()
-    last_day = sick.agg(F.max("day")).scalar()
-    spine = sick.select(*combo).distinct().select(
-        F.explode(F.sequence(first_day, last_day, F.expr("interval 1 day"))).alias("day"), *combo
-    )
     counts = sick.groupBy("day", *combo).agg(F.count_distinct("employee").alias("sick_employees"))
+    bounds = counts.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    spine = counts.select(*combo).distinct().select(
+        F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("interval 1 day"))).alias("day"), *combo
+    )
     out = _null_safe_join(spine, counts, ["day", *combo])
     return out.select(
         "day", *combo, F.coalesce(F.col("sick_employees"), F.lit(0).cast("bigint")).alias("sick_employees")
