@@ -27,7 +27,7 @@ def _metric_rows(metrics: list[tuple[str, Column]]) -> Column:
     return F.filter(arr, lambda m: m["value"] != 0)
 
 
-def headcount_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Monthly headcount metrics per division and employee, long form.
 
     Closing counts anyone employed on any day of the month in the division
@@ -39,16 +39,21 @@ def headcount_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     Leaver kinds by reason (voluntary, retired, other voluntary,
     involuntary) need a termination reason, which the HR extract does not
     carry, so only all leavers are reported.
+
+    The employed days are aggregated once per (employee, month, division);
+    both the metrics and the month-end division for moves come from that
+    aggregate.  ``daily`` is the daily status when it is already built.
     """
-    daily = workforce.daily_status(spark, base_dir)
-    d = daily.filter(F.col("division_id").isNotNull())
+    daily = daily if daily is not None else workforce.daily_status(spark, base_dir)
     month = F.trunc("day", "month").alias("month")
     last = F.max_by(F.struct("gender", "collar", "is_apprentice", "is_temporary"), "day")
-    per = d.groupBy("employee_id", month, "division_id").agg(
+    per_all = daily.groupBy("employee_id", month, "division_id").agg(
         last.alias("l"),
         F.bool_or("is_joiner_day").alias("joined"),
         F.bool_or("is_leaver_day").alias("left"),
+        F.max("day").alias("last_day"),
     )
+    per = per_all.filter(F.col("division_id").isNotNull())
     g, c = F.col("l.gender"), F.col("l.collar")
     women, men = g == "F", g == "M"
     apprentice, temporary = F.col("l.is_apprentice"), F.col("l.is_temporary")
@@ -84,20 +89,25 @@ def headcount_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         "division_id",
         F.inline(_metric_rows([("opening", F.lit(1)), ("leavers", flag(F.col("left")))])),
     )
-    moves = workforce.transitions(workforce.month_end_divisions(daily)).select(
+    month_end = (
+        per_all.groupBy("employee_id", "month")
+        .agg(F.max_by("division_id", "last_day").alias("division_id"))
+        .filter(F.col("division_id").isNotNull())
+    )
+    moves = workforce.transitions(month_end).select(
         "employee_id", "month", "division_id", F.lit("moves").alias("metric"), F.col("move").alias("value")
     )
     return same_month.unionByName(next_month).unionByName(moves)
 
 
-def workforce_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+def workforce_scorecard(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Monthly division scorecard: headcount sums and lost-time injuries, with hour categories appended.
 
     Lost-time injuries are cases tagged with the injury-with-absence KPI, by
     the division of the case's department.
     """
     hc = (
-        headcount_metrics(spark, base_dir)
+        headcount_metrics(spark, base_dir, daily=daily)
         .groupBy("month", "division_id", "metric")
         .agg(F.sum("value").cast(DEC).alias("value"))
     )
@@ -121,7 +131,7 @@ def workforce_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return hc.unionByName(lti).unionByName(hours)
 
 
-def safety_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def safety_report(spark: SparkSession, base_dir: str, capacity: DataFrame | None = None) -> DataFrame:
     """Monthly safety report per department: KPI counts beside hired hours, lost-time cases and capacity.
 
     Parts are aggregated to (month, department) first and aligned with full
@@ -134,7 +144,8 @@ def safety_report(spark: SparkSession, base_dir: str) -> DataFrame:
     kpis = grid.groupBy("month", "department_id").agg(
         *[F.sum(F.when(F.col("metric") == m, F.col("cases")).otherwise(0)).alias(m.lower()) for m in safety.KPI_CLASSES]
     )
-    cap = workforce.capacity_by_level(spark, base_dir).filter(F.col("level") == "department").select(
+    capacity = capacity if capacity is not None else workforce.capacity_by_level(spark, base_dir)
+    cap = capacity.filter(F.col("level") == "department").select(
         "month", F.col("unit").cast("int").alias("department_id"), "possible_workdays"
     )
     hr_ids = hr.current_extracts(read_table(spark, base_dir, "employees")).select(

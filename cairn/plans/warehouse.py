@@ -133,17 +133,34 @@ def build_order() -> list[tuple[str, list[str]]]:
     ]
 
 
+# Reports that read an earlier table of the build instead of recomputing it:
+# job -> {argument: table}.  Reading the written table also cuts the lineage.
+BUILT_INPUTS: dict[str, dict[str, str]] = {
+    "division_moves": {"daily": "employee_daily_status"},
+    "capacity_by_level": {"daily": "employee_daily_status"},
+    "headcount_metrics": {"daily": "employee_daily_status"},
+    "workforce_scorecard": {"daily": "employee_daily_status"},
+    "safety_report": {"capacity": "capacity_by_level"},
+}
+
+
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nightly full build: every job's table written layer by layer; one status row per table."""
+    """Nightly full build: every job's table written layer by layer; one status row per table.
+
+    The employee daily status is written once in the mart layer and the
+    reports built on it read the written table.
+    """
     from cairn.jobs import JOBS
 
     root = os.path.join(build_root(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
     rows = []
+    written: dict[str, DataFrame] = {}
     for layer, names in build_order():
         for name in names:
             started = time.time()
             path = os.path.join(root, layer, name)
-            JOBS[name](spark, base_dir).write.mode("overwrite").parquet(path)
-            n = spark.read.parquet(path).count()
-            rows.append((layer, name, path, n, round(time.time() - started, 3)))
+            reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
+            JOBS[name](spark, base_dir, **reuse).write.mode("overwrite").parquet(path)
+            written[name] = spark.read.parquet(path)
+            rows.append((layer, name, path, written[name].count(), round(time.time() - started, 3)))
     return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double")

@@ -290,20 +290,39 @@ def transitions(monthly: DataFrame) -> DataFrame:
     return moved.select("employee_id", "month", F.inline(pairs))
 
 
-def division_moves(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signed monthly moves between divisions."""
-    return transitions(month_end_divisions(daily_status(spark, base_dir)))
+def division_moves(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:
+    """Signed monthly moves between divisions.
+
+    ``daily`` is the employee daily status when it is already built (the
+    nightly build passes its written table); otherwise it is computed.
+    """
+    daily = daily if daily is not None else daily_status(spark, base_dir)
+    return transitions(month_end_divisions(daily))
+
+
+def employee_months(daily: DataFrame) -> DataFrame:
+    """Distinct (employee, month, department, division) of the employed days."""
+    return daily.select(
+        "employee_id", F.trunc("day", "month").alias("month"), "department_id", "division_id"
+    ).distinct()
 
 
-def capacity_by_level(spark: SparkSession, base_dir: str, days: int = WORKDAYS_PER_MONTH) -> DataFrame:
-    """Distinct people times workdays per month, stacked at division, department and project level."""
-    daily = daily_status(spark, base_dir).filter(F.col("department_id").isNotNull())
-    month = F.trunc("day", "month").alias("month")
-    dept = daily.groupBy(month, F.col("department_id").cast("string").alias("unit")).agg(
+def capacity_by_level(
+    spark: SparkSession, base_dir: str, days: int = WORKDAYS_PER_MONTH, daily: DataFrame | None = None
+) -> DataFrame:
+    """Distinct people times workdays per month, stacked at division, department and project level.
+
+    The employed days are first reduced to distinct (employee, month,
+    department, division); both organisation levels count from that one
+    smaller table.
+    """
+    daily = daily if daily is not None else daily_status(spark, base_dir)
+    months = employee_months(daily.filter(F.col("department_id").isNotNull()))
+    dept = months.groupBy("month", F.col("department_id").cast("string").alias("unit")).agg(
         F.count_distinct("employee_id").alias("people")
     ).withColumn("level", F.lit("department"))
-    div = daily.filter(F.col("division_id").isNotNull()).groupBy(
-        month, F.col("division_id").cast("string").alias("unit")
+    div = months.filter(F.col("division_id").isNotNull()).groupBy(
+        "month", F.col("division_id").cast("string").alias("unit")
     ).agg(F.count_distinct("employee_id").alias("people")).withColumn("level", F.lit("division"))
     lines = live_lines(current_records(read_table(spark, base_dir, "payroll_lines"))).filter(
         F.col("project_number").isNotNull()
