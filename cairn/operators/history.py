@@ -116,7 +116,12 @@ def apply_by_check(history: DataFrame, batch: DataFrame, keys: Sequence[str], tr
 
 
 def replay_full_extracts(
-    rows: DataFrame, keys: Sequence[str], extract_col: str, tracked: Sequence[str], run_ts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    extract_col: str,
+    tracked: Sequence[str],
+    run_ts: Column,
+    deletes: str = "tombstone",
 ) -> DataFrame:
     """History of full extracts with deletes as tombstones (check strategy).
 
@@ -127,6 +132,9 @@ def replay_full_extracts(
     its last values opens (``is_deleted``).  ``run_ts`` maps an extract value
     to its run time.
 
+    With ``deletes="invalidate"`` a missing key's version is only closed at
+    that run time; no tombstone row is kept.
+
     Each key is expanded over the extracts from its first appearance; the
     list of extracts (one entry per run) is a scalar subquery.
     """
@@ -157,7 +165,10 @@ def replay_full_extracts(
         run_ts.alias("valid_from"),
         (~F.col("_present")).alias("is_deleted"),
     )
-    return _close_chain(events, keys)
+    chained = _close_chain(events, keys)
+    if deletes == "invalidate":
+        return chained.filter(~F.col("is_deleted")).withColumn("is_current", F.col("valid_to").isNull())
+    return chained
 
 
 def insert_new_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str], first_by: Column) -> DataFrame:
@@ -211,3 +222,76 @@ class HistoryStore:
         marker = jvm.org.apache.hadoop.fs.Path(target, "_applied")
         fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
         fs.create(marker, True).close()
+
+
+def current_rows(history: DataFrame, drop_deleted: bool = True, deleted_col: str = "is_deleted") -> DataFrame:
+    """Open versions; optionally without tombstones and soft deletes (a NULL flag counts as deleted)."""
+    cur = history.filter(F.col("valid_to").isNull())
+    if drop_deleted and deleted_col in history.columns:
+        cur = cur.filter(F.col(deleted_col) == F.lit(False))
+    return cur
+
+
+def last_known_state(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the open version, else the latest closed one flagged removed.
+
+    Adds ``is_removed`` and ``removed_on`` (the closing time of a removed key).
+    """
+    best = latest_per_key(
+        history, keys, [F.col("valid_to").isNull().desc(), F.col("valid_from").desc()]
+    )
+    removed = F.col("valid_to").isNotNull()
+    return best.withColumn("is_removed", removed).withColumn("removed_on", F.when(removed, F.col("valid_to")))
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Batch rows replace target rows with the same key (NULL keys match); other rows stay."""
+    kept = target.alias("t").join(batch.alias("b"), _null_safe_on(keys, "t", "b"), "left_anti")
+    return kept.unionByName(batch.select(*target.columns))
+
+
+DELIVERY_FIELDS = ["delivered_at", "delivery_status", "delivery_id", "delivery_error"]
+
+
+def stage_changes(
+    state: DataFrame,
+    batch: DataFrame,
+    key: str,
+    content: Sequence[str],
+    run_ts: Column,
+    on_change: str = "keep",
+    delivery_fields: Sequence[str] = DELIVERY_FIELDS,
+) -> DataFrame:
+    """Stage rows that are new or whose content changed, for an outbound integration.
+
+    ``state`` holds the staged rows (key, content, ``content_hash``,
+    ``inserted_at``, ``updated_at`` and the delivery fields).  A new key is
+    inserted at ``run_ts``.  A changed key takes the new content; with
+    ``on_change="keep"`` it keeps its ``inserted_at`` and delivery fields,
+    with ``"reset"`` it gets ``inserted_at = run_ts`` and its delivery fields
+    are cleared so it is delivered again.  Unchanged keys stay as they are.
+    Returns the new state.
+    """
+    from cairn.functions.keys import fingerprint
+
+    b = batch.select(key, *content).dropDuplicates([key]).withColumn("content_hash", fingerprint(*content))
+    cur = state.select(
+        F.col(key).alias("_k"), F.col("content_hash").alias("_h"), F.col("inserted_at").alias("_ins"),
+        *[F.col(f).alias(f"_{f}") for f in delivery_fields],
+    )
+    j = b.join(cur, F.col(key) == F.col("_k"), "left")
+    changed = j.filter(F.col("_k").isNull() | (F.col("_h") != F.col("content_hash")))
+    keep = on_change == "keep"
+    is_new = F.col("_k").isNull()
+    out = changed.select(
+        key,
+        *content,
+        "content_hash",
+        F.when(is_new | F.lit(not keep), run_ts).otherwise(F.col("_ins")).cast("timestamp_ntz").alias("inserted_at"),
+        run_ts.cast("timestamp_ntz").alias("updated_at"),
+        *[
+            (F.col(f"_{f}") if keep else F.lit(None)).cast(state.schema[f].dataType).alias(f)
+            for f in delivery_fields
+        ],
+    )
+    return upsert(state, out.select(*state.columns), [key])
