@@ -133,6 +133,16 @@ def build_order() -> list[tuple[str, list[str]]]:
     ]
 
 
+# Large facts are written partitioned by month of their business date, so
+# reports over a period read only its folders: table -> (date column).
+MONTH_PARTITIONED: dict[str, str] = {
+    "time_ledger": "work_date",
+    "employee_daily_status": "day",
+    "vehicle_reading_history": "created_at",
+    "vehicle_daily_usage": "day",
+    "vehicle_alerts": "created_at",
+}
+
 # Reports that read an earlier table of the build instead of recomputing it:
 # job -> {argument: table}.  Reading the written table also cuts the lineage.
 BUILT_INPUTS: dict[str, dict[str, str]] = {
@@ -160,7 +170,13 @@ def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
             started = time.time()
             path = os.path.join(root, layer, name)
             reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
-            JOBS[name](spark, base_dir, **reuse).write.mode("overwrite").parquet(path)
+            df = JOBS[name](spark, base_dir, **reuse)
+            writer = df.write.mode("overwrite")
+            if name in MONTH_PARTITIONED:
+                month = F.date_format(F.col(MONTH_PARTITIONED[name]), "yyyy-MM")
+                df = df.withColumn("month_key", month)
+                writer = df.repartition("month_key").write.mode("overwrite").partitionBy("month_key")
+            writer.parquet(path)
             written[name] = spark.read.parquet(path)
             rows.append((layer, name, path, written[name].count(), round(time.time() - started, 3)))
     return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double")

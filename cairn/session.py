@@ -11,6 +11,30 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes):
+# start from many shuffle partitions and let adaptive execution coalesce them
+# to ~256 MB each, split skewed join partitions, read Parquet in 256 MB
+# splits, and keep broadcasts to sides measured below 64 MB.
+CLUSTER_DEFAULTS: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply the large-cluster settings to a running session (only SQL settings)."""
+    for key, value in {**CLUSTER_DEFAULTS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "cairn",
