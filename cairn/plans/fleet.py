@@ -232,18 +232,22 @@ READING_COLUMNS = [
 
 
 def first_deliveries(status: DataFrame) -> DataFrame:
-    """One row per (vin, created_at): the values of its earliest delivery."""
-    values = F.struct(
+    """One row per (vin, created_at): the values of its earliest delivery.
+
+    Ties in arrival time are broken on the values themselves, so the result
+    does not depend on the input order.  Spark limits each key to its first
+    row within every task before the shuffle.
+    """
+    rows = status.select(
+        "vin",
+        "created_at",
         "received_at",
         *READING_COLUMNS,
         F.col("position.latitude").alias("latitude"),
         F.col("position.longitude").alias("longitude"),
     )
-    return (
-        status.groupBy("vin", "created_at")
-        .agg(F.min(values).alias("r"))
-        .select("vin", "created_at", "r.*")
-    )
+    order = [F.col(c).asc_nulls_last() for c in ["received_at", *READING_COLUMNS, "latitude", "longitude"]]
+    return latest_per_key(rows, ["vin", "created_at"], order)
 
 
 def vehicle_reading_history(spark: SparkSession, base_dir: str) -> DataFrame:
