@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.streaming import outbox as outbox_stream
 from cairn.streaming import telematics
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, warehouse, workforce
+from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, star, warehouse, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "copy_count_check": warehouse.copy_count_check,
     "replicate_source_tables": warehouse.replicate_source_tables,
     "warehouse_build": warehouse.warehouse_build,
+    "erp_sync_star": star.erp_sync_star,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }

@@ -48,3 +48,25 @@ def test_replication_records_a_failing_table_without_stopping(spark, sf0001, tmp
 def test_copy_count_check_matches(spark, sf0001):
     rows = warehouse.copy_count_check(spark, sf0001).collect()
     assert len(rows) == len(RAW_SCHEMAS) and all(r.matches for r in rows)
+
+
+def test_star_facts_reference_their_dimensions(spark, sf0001):
+    from cairn.plans import star
+
+    t = star.star_tables(spark, sf0001)
+    checks = [
+        ("fct_invoices", "customer_key", "dim_customer", None),
+        ("fct_vouchers", "account_key", "dim_account", None),
+        ("fct_hours", "time_code_key", "dim_time_code", None),
+        ("fct_hours", "task_key", "dim_task", "task_number"),
+        ("fct_work_orders", "article_key", "dim_article", None),
+        ("fct_work_orders", "vehicle_key", "dim_vehicle", "vehicle_key"),
+    ]
+    for fact, key, dim, present in checks:
+        f = t[fact] if present is None else t[fact].filter(F.col(present).isNotNull())
+        missing = f.select(key).distinct().join(t[dim].select(key), key, "left_anti").count()
+        assert missing == 0, (fact, key)
+    for name, df in t.items():
+        key = df.columns[0]
+        if name.startswith("dim_"):
+            assert df.count() == df.select(key).distinct().count(), name
