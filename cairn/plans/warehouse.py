@@ -18,6 +18,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,11 +126,12 @@ def build_order() -> list[tuple[str, list[str]]]:
                   "enqueue_batch_summary"]),
         ("report", ["overtime_breaches", "project_overtime_breaches", "hours_by_category", "project_daily_hours",
                     "sick_leave_by_type", "absence_by_gender", "absence_by_weekday", "division_moves",
-                    "capacity_by_level", "headcount_metrics", "workforce_scorecard", "safety_report",
+                    "capacity_by_level", "headcount_metrics", "workforce_scorecard",
                     "portfolio_reports", "portfolio_month_matrix", "account_three_month_change",
                     "task_income_cost_net", "liquidity_period_change", "earnings_and_liquidity",
                     "receivables_aging", "profitability_by_route", "profitability_by_vehicle",
                     "ticket_reconciliation", "incident_return_sync"]),
+        ("report", ["safety_report"]),
     ]
 
 
@@ -154,29 +156,36 @@ BUILT_INPUTS: dict[str, dict[str, str]] = {
 }
 
 
-def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Nightly full build: every job's table written layer by layer; one status row per table.
 
+    Tables of one layer are independent, so up to ``parallelism`` of them are
+    written at once (Spark schedules the concurrent jobs on the cluster).
     The employee daily status is written once in the mart layer and the
     reports built on it read the written table.
     """
     from cairn.jobs import JOBS
 
     root = os.path.join(build_root(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
-    rows = []
     written: dict[str, DataFrame] = {}
-    for layer, names in build_order():
-        for name in names:
-            started = time.time()
-            path = os.path.join(root, layer, name)
-            reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
-            df = JOBS[name](spark, base_dir, **reuse)
-            writer = df.write.mode("overwrite")
-            if name in MONTH_PARTITIONED:
-                month = F.date_format(F.col(MONTH_PARTITIONED[name]), "yyyy-MM")
-                df = df.withColumn("month_key", month)
-                writer = df.repartition("month_key").write.mode("overwrite").partitionBy("month_key")
-            writer.parquet(path)
-            written[name] = spark.read.parquet(path)
-            rows.append((layer, name, path, written[name].count(), round(time.time() - started, 3)))
+
+    def build(layer: str, name: str) -> tuple:
+        started = time.time()
+        path = os.path.join(root, layer, name)
+        reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
+        df = JOBS[name](spark, base_dir, **reuse)
+        writer = df.write.mode("overwrite")
+        if name in MONTH_PARTITIONED:
+            df = df.withColumn("month_key", F.date_format(F.col(MONTH_PARTITIONED[name]), "yyyy-MM"))
+            writer = df.repartition("month_key").write.mode("overwrite").partitionBy("month_key")
+        writer.parquet(path)
+        table = spark.read.parquet(path)
+        return name, table, (layer, name, path, table.count(), round(time.time() - started, 3))
+
+    rows = []
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for layer, names in build_order():
+            for name, table, row in pool.map(lambda n, lay=layer: build(lay, n), names):
+                written[name] = table
+                rows.append(row)
     return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double")
