@@ -2,7 +2,7 @@
 
 A load coerces raw rows to a target schema, gives every row that breaks a
 rule the first failing rule as its reason, appends accepted rows to the
-target, quarantines the rejected ones, and judges the whole load:
+target, quarantines the rejected ones, and gives the whole load a status:
 
 * ``error``   -- nothing accepted, or more than ``max_error_rate`` rejected;
 * ``partial`` -- some rows rejected;
@@ -68,7 +68,7 @@ def load_with_budget(
 ) -> LoadResult:
     """Append accepted rows to the target and rejected rows (with reason) to quarantine.
 
-    The verdict is computed first; an ``error`` load writes nothing and raises.
+    The status is computed first; an ``error`` load writes nothing and raises.
     """
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:

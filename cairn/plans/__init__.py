@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """DuckDB statement that states what the job of the same name returns.
 
     The statements read the raw tables as views named after them; the test
@@ -19,6 +19,6 @@ def reference_sql(name: str) -> str:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     folder = os.path.join(os.path.dirname(__file__), "sql")
     return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))

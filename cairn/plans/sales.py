@@ -3,7 +3,7 @@
 Workbook rows arrive as text cells under the workbook's own headers.  A load
 maps the headers to the target fields (exact, else case-insensitive),
 coerces every value to the target type, rejects rows that miss a required
-field, and judges the load against an error budget.  Net sales put invoice
+field, and decides the load status from an error budget.  Net sales put invoice
 lines and credit-note lines together with the credit amounts negated.
 """
 
@@ -45,16 +45,16 @@ def typed_sales_rows(workbook_rows: DataFrame, kind: str) -> DataFrame:
 
 
 def invoice_workbook_load(invoices: DataFrame, credits: DataFrame, max_error_rate: float = 0.5) -> DataFrame:
-    """Typed invoice and credit-note rows with reject reasons, and each sheet's load verdict.
+    """Typed invoice and credit-note rows with reject reasons, and each sheet's load status.
 
-    One row per workbook row; ``load_status`` is the verdict of its sheet
+    One row per workbook row; ``load_status`` is the status of its sheet
     (``success``, ``partial`` or ``error``).
     """
     parts = []
     for kind, rows in (("invoice", invoices), ("credit", credits)):
         typed = typed_sales_rows(rows, kind)
-        verdict = load_summary(typed, max_error_rate=max_error_rate).select(F.col("status").alias("load_status"))
-        parts.append(typed.withColumn("load_status", verdict.scalar()))
+        status = load_summary(typed, max_error_rate=max_error_rate).select(F.col("status").alias("load_status"))
+        parts.append(typed.withColumn("load_status", status.scalar()))
     return parts[0].unionByName(parts[1])
 
 

@@ -7,20 +7,20 @@ import os
 import pytest
 
 from cairn.jobs import JOBS
-from cairn.plans import reference_sql, reference_sql_names
+from cairn.plans import sql_statement, sql_statement_names
 from tests.compare import diff
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
-    problem = diff(df, reference_sql(name), sf001)
+    problem = diff(df, sql_statement(name), sf001)
     assert problem == "", problem
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     df = JOBS[name](spark, odd)
-    problem = diff(df, reference_sql(name), odd)
+    problem = diff(df, sql_statement(name), odd)
     assert problem == "", problem
