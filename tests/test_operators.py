@@ -200,3 +200,19 @@ def test_stage_changes_keep_and_reset(spark):
     assert keep[1].status == "Closed" and keep[1].inserted_at == t0 and keep[1].delivery_status == "SUCCESS"
     assert reset[1].inserted_at == t1 and reset[1].delivery_status is None and reset[1].delivered_at is None
     assert keep[2].updated_at == t0 and reset[2].updated_at == t0
+
+
+def test_load_with_budget_writes_both_sides_or_fails(spark, tmp_path):
+    import pytest
+
+    from cairn.operators.loading import LoadFailed, load_with_budget
+
+    rows = spark.createDataFrame([(1, None), (2, None), (3, "bad_date")], "id int, reject_reason string")
+    result = load_with_budget(rows, str(tmp_path / "ok"), str(tmp_path / "quarantine"))
+    assert (result.accepted, result.rejected, result.status) == (2, 1, "partial")
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "ok")).collect()) == [1, 2]
+    assert [r.reject_reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["bad_date"]
+    worse = spark.createDataFrame([(1, None), (2, "x"), (3, "y")], "id int, reject_reason string")
+    with pytest.raises(LoadFailed):
+        load_with_budget(worse, str(tmp_path / "ok2"), str(tmp_path / "q2"))
+    assert not os.path.exists(tmp_path / "ok2")
