@@ -8,7 +8,7 @@ department (its HR external id), 37 the hire date, 38 the termination date,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import open_end, parse_iso_date
@@ -68,34 +68,70 @@ def department_intervals(current: DataFrame, org: DataFrame) -> DataFrame:
     )
 
 
-def department_on_day(
-    facts: DataFrame, employee_col: str, day_col: str, intervals: DataFrame
-) -> DataFrame:
-    """Attach department_id and division_id as of each fact's day.
+def department_segments(intervals: DataFrame) -> DataFrame:
+    """Non-overlapping date segments per employee with the department in force.
 
-    The range join runs on the distinct (employee, day) pairs only, which are
-    far fewer than the fact rows; among the audit entries holding the day the
-    latest valid_from wins.  Facts without an entry keep NULLs.
+    Segment boundaries are every entry's start and the day after every
+    entry's end, so within a segment the set of covering audit entries does
+    not change; the winner is the covering entry with the latest valid_from
+    (then the latest change, then the smallest value).  Days no entry covers
+    have no segment.  This is a per-employee computation over a handful of
+    entries, done once, so that facts never meet the raw audit trail.
     """
-    keys = facts.select(F.col(employee_col).alias("_emp"), F.col(day_col).alias("_day")).distinct()
-    cand = keys.join(
-        intervals,
-        (F.col("_emp") == F.col("employee_id"))
-        & (F.col("_day") >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col("_day") <= F.col("valid_to"))),
+    starts = intervals.select("employee_id", F.col("valid_from").alias("seg_start"))
+    ends = intervals.filter(F.col("valid_to").isNotNull()).select(
+        "employee_id", F.date_add("valid_to", 1).alias("seg_start")
+    )
+    bounds = starts.union(ends).distinct()
+    w = Window.partitionBy("employee_id").orderBy("seg_start")
+    segs = bounds.withColumn("seg_end", F.date_sub(F.lead("seg_start").over(w), 1))
+    iv = intervals.select(
+        F.col("employee_id").alias("_e"), "valid_from", "valid_to", "changed_at", "value", "department_id", "division_id"
+    )
+    cand = segs.join(
+        iv,
+        (F.col("employee_id") == F.col("_e"))
+        & (F.col("valid_from") <= F.col("seg_start"))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("seg_start"))),
         "inner",
     )
     best = latest_per_key(
         cand,
-        ["_emp", "_day"],
-        [
-            F.col("valid_from").desc(),
-            F.col("changed_at").desc_nulls_last(),
-            F.col("value").asc_nulls_last(),
-        ],
-    ).select("_emp", "_day", "department_id", "division_id")
+        ["employee_id", "seg_start"],
+        [F.col("valid_from").desc(), F.col("changed_at").desc_nulls_last(), F.col("value").asc_nulls_last()],
+    )
+    return best.select("employee_id", "seg_start", "seg_end", "department_id", "division_id")
+
+
+def department_on_day(
+    facts: DataFrame, employee_col: str, day_col: str, intervals: DataFrame, unique_days: bool = False
+) -> DataFrame:
+    """Attach department_id and division_id as of each fact's day.
+
+    Each day falls in at most one department segment, so the range join
+    never multiplies rows and needs no ranking.  Facts with many rows per
+    employee and day (payroll lines) are resolved on their distinct
+    (employee, day) pairs and joined back on that pair, which spreads a hot
+    employee over its days; facts that already hold one row per employee and
+    day (``unique_days``) join the segments directly.  Facts without a
+    segment keep NULLs.
+    """
+    segs = department_segments(intervals).withColumnRenamed("employee_id", "_seg_emp")
+
+    def attach(df: DataFrame, emp: str, day: str) -> DataFrame:
+        cond = (
+            (F.col(emp) == F.col("_seg_emp"))
+            & (F.col(day) >= F.col("seg_start"))
+            & (F.col("seg_end").isNull() | (F.col(day) <= F.col("seg_end")))
+        )
+        return df.join(segs, cond, "left").drop("_seg_emp", "seg_start", "seg_end")
+
+    if unique_days:
+        return attach(facts, employee_col, day_col)
+    keys = facts.select(F.col(employee_col).alias("_emp"), F.col(day_col).alias("_day")).distinct()
+    resolved = attach(keys, "_emp", "_day")
     return facts.join(
-        best,
-        (F.col(employee_col) == F.col("_emp")) & (F.col(day_col) == F.col("_day")),
+        resolved,
+        (F.col(employee_col).eqNullSafe(F.col("_emp"))) & (F.col(day_col).eqNullSafe(F.col("_day"))),
         "left",
     ).drop("_emp", "_day")

@@ -238,7 +238,7 @@ def daily_status(
             "is_leaver_day"
         ),
     )
-    days = hr.department_on_day(days, "employee_id", "day", hr.department_intervals(cur, org))
+    days = hr.department_on_day(days, "employee_id", "day", hr.department_intervals(cur, org), unique_days=True)
     attrs = cur.select(
         F.col("employee_id").alias("_eid"),
         F.upper(F.trim(F.col("gender"))).alias("gender"),

@@ -241,3 +241,24 @@ def test_sheet_split_at_blank_header_runs(spark):
         ("s_table_1", 1, "a", "1"), ("s_table_1", 1, "b", "2"),
         ("s_table_2", 1, "c", "3"), ("s_table_2", 2, "c", "4"),
     ]
+
+
+def test_department_segments_latest_start_wins_then_resumes(spark):
+    from cairn.plans import hr
+
+    iv = spark.createDataFrame(
+        [("e", "A", DAY(2024, 1, 1), None, "t1", 1, 10), ("e", "B", DAY(2024, 3, 1), DAY(2024, 3, 31), "t2", 2, 20),
+         ("e", "C", DAY(2024, 6, 1), DAY(2024, 6, 1), "t3", 3, 30), ("f", "A", DAY(2024, 1, 5), DAY(2024, 1, 6), "t", 1, 10)],
+        "employee_id string, value string, valid_from date, valid_to date, changed_at string, department_id int, division_id int",
+    )
+    segs = sorted(map(tuple, hr.department_segments(iv).collect()))
+    assert segs == [
+        ("e", DAY(2024, 1, 1), DAY(2024, 2, 29), 1, 10), ("e", DAY(2024, 3, 1), DAY(2024, 3, 31), 2, 20),
+        ("e", DAY(2024, 4, 1), DAY(2024, 5, 31), 1, 10), ("e", DAY(2024, 6, 1), DAY(2024, 6, 1), 3, 30),
+        ("e", DAY(2024, 6, 2), None, 1, 10), ("f", DAY(2024, 1, 5), DAY(2024, 1, 6), 1, 10),
+    ]
+    facts = spark.createDataFrame([("e", DAY(2024, 3, 15)), ("e", DAY(2024, 3, 15)), ("f", DAY(2024, 2, 1)), (None, DAY(2024, 1, 1))],
+                                  "emp string, d date")
+    got = sorted(map(tuple, hr.department_on_day(facts, "emp", "d", iv).collect()), key=str)
+    assert got == sorted([("e", DAY(2024, 3, 15), 2, 20), ("e", DAY(2024, 3, 15), 2, 20), ("f", DAY(2024, 2, 1), None, None),
+                          (None, DAY(2024, 1, 1), None, None)], key=str)
