@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,15 +104,23 @@ def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {**dims, **facts}
 
 
-def erp_sync_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the star under a fresh folder of the build location; one row per table."""
+def erp_sync_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
+    """Publish the star under a fresh folder of the build location; one row per table.
+
+    The tables are independent (keys are digests, not lookups), so up to
+    ``parallelism`` of them are written at once.
+    """
     root = os.path.join(build_root(spark), f"star-{uuid.uuid4().hex[:12]}")
-    rows = []
-    for name, df in star_tables(spark, base_dir).items():
+
+    def publish(item):
+        name, df = item
         path = os.path.join(root, name)
         df.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         key = written.columns[0]
-        rows.append((name, "dimension" if name.startswith("dim_") else "fact", path, written.count(),
-                     written.select(key).distinct().count()))
+        counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
+        return (name, "dimension" if name.startswith("dim_") else "fact", path, counts["n"], counts["k"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(publish, star_tables(spark, base_dir).items()))
     return spark.createDataFrame(rows, "table_name string, kind string, path string, rows bigint, distinct_keys bigint")

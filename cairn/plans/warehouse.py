@@ -58,11 +58,16 @@ def clean_frame(df: DataFrame) -> DataFrame:
 
 
 def replicate(
-    sources: Mapping[str, Callable[[], DataFrame]], target_dir: str, spark: SparkSession
+    sources: Mapping[str, Callable[[], DataFrame]], target_dir: str, spark: SparkSession, parallelism: int = 4
 ) -> DataFrame:
-    """Copy each source to ``target_dir/<name>`` (replacing it) and return one status row per table."""
-    rows = []
-    for name, load in sources.items():
+    """Copy each source to ``target_dir/<name>`` (replacing it) and return one status row per table.
+
+    Tables are copied up to ``parallelism`` at a time; a failing table is
+    recorded and the others go on.
+    """
+
+    def copy_one(item):
+        name, load = item
         started = time.time()
         try:
             df = clean_frame(load())
@@ -73,7 +78,10 @@ def replicate(
             status, error = ("success" if source_rows == target_rows else "count_mismatch"), None
         except Exception as exc:  # one failing table must not stop the others
             source_rows, target_rows, status, error = None, None, "failed", f"{type(exc).__name__}: {exc}"[:500]
-        rows.append((name, clean_name(name), status, source_rows, target_rows, error, round(time.time() - started, 3)))
+        return (name, clean_name(name), status, source_rows, target_rows, error, round(time.time() - started, 3))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(copy_one, sources.items()))
     schema = (
         "source_table string, target_table string, status string, source_rows bigint, target_rows bigint, "
         "error string, seconds double"
@@ -92,13 +100,18 @@ def replicate_source_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return replicate(sources, target, spark)
 
 
-def copy_tables(spark: SparkSession, base_dir: str, names: list[str], target_dir: str) -> dict[str, DataFrame]:
-    out = {}
-    for name in names:
+def copy_tables(
+    spark: SparkSession, base_dir: str, names: list[str], target_dir: str, parallelism: int = 4
+) -> dict[str, DataFrame]:
+    """Copy raw tables to another store, up to ``parallelism`` at a time."""
+
+    def copy_one(name: str) -> tuple[str, DataFrame]:
         path = os.path.join(target_dir, name)
         read_table(spark, base_dir, name).write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(pool.map(copy_one, names))
 
 
 def copy_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
