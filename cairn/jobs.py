@@ -3,7 +3,7 @@
     python -m cairn.jobs NAME LANDING_DIR OUTPUT_DIR
 
 runs one job over the raw tables in LANDING_DIR and writes its result as
-Parquet under OUTPUT_DIR/NAME.
+Parquet under OUTPUT_DIR/NAME, which must not exist yet (nothing is replaced).
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def main(argv: list[str]) -> int:
         return 2
     name, landing, output = argv
     spark = build_session()
-    JOBS[name](spark, landing).write.mode("overwrite").parquet(f"{output}/{name}")
+    JOBS[name](spark, landing).write.mode("errorifexists").parquet(f"{output}/{name}")
     return 0
 
 

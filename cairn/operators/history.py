@@ -179,119 +179,33 @@ def insert_new_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str], f
 
 
 class HistoryStore:
-    """A history table kept as one folder per applied batch.
-
-    ``apply`` writes the new history to ``<root>/batch=<id>`` and only then a
-    ``_applied`` marker; ``latest`` reads the newest folder that has one, so a
-    run stopped mid-write resumes from the last complete history and a batch
-    already applied is skipped.  Old folders can be removed by the caller.
+    """A history table kept as one write-once folder per applied batch.
+
+    ``apply`` writes the new history as a new attempt folder and only then
+    commits it (``cairn.operators.attempts``); ``latest`` reads the newest
+    committed batch, so a run stopped mid-write resumes from the last
+    complete history, a batch already applied is skipped, and nothing
+    written earlier is replaced or deleted.  Batch ids must sort in applying
+    order (for example zero-padded numbers or ISO timestamps).
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        from cairn.operators.attempts import AttemptLog
+
         self.spark = spark
         self.root = root
-
-    def _applied(self) -> list[str]:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        done = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_applied")):
-                done.append(name[len("batch="):])
-        return sorted(done)
+        self.log = AttemptLog(spark, root)
 
     def applied_batches(self) -> list[str]:
-        return self._applied()
+        return sorted(u[len("batch="):] for u in self.log.committed() if u.startswith("batch="))
 
     def latest(self) -> DataFrame | None:
-        done = self._applied()
+        done = self.applied_batches()
         if not done:
             return None
-        return self.spark.read.parquet(os.path.join(self.root, f"batch={done[-1]}"))
+        return self.spark.read.parquet(self.log.committed()[f"batch={done[-1]}"])
 
     def apply(self, batch_id: str, new_history: DataFrame) -> None:
-        if batch_id in self._applied():
+        if batch_id in self.applied_batches():
             return
-        target = os.path.join(self.root, f"batch={batch_id}")
-        new_history.write.mode("overwrite").parquet(target)
-        jvm = self.spark._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(target, "_applied")
-        fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        fs.create(marker, True).close()
-
-
-def current_rows(history: DataFrame, drop_deleted: bool = True, deleted_col: str = "is_deleted") -> DataFrame:
-    """Open versions; optionally without tombstones and soft deletes (a NULL flag counts as deleted)."""
-    cur = history.filter(F.col("valid_to").isNull())
-    if drop_deleted and deleted_col in history.columns:
-        cur = cur.filter(F.col(deleted_col) == F.lit(False))
-    return cur
-
-
-def last_known_state(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the open version, else the latest closed one flagged removed.
-
-    Adds ``is_removed`` and ``removed_on`` (the closing time of a removed key).
-    """
-    best = latest_per_key(
-        history, keys, [F.col("valid_to").isNull().desc(), F.col("valid_from").desc()]
-    )
-    removed = F.col("valid_to").isNotNull()
-    return best.withColumn("is_removed", removed).withColumn("removed_on", F.when(removed, F.col("valid_to")))
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows replace target rows with the same key (NULL keys match); other rows stay."""
-    kept = target.alias("t").join(batch.alias("b"), _null_safe_on(keys, "t", "b"), "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-DELIVERY_FIELDS = ["delivered_at", "delivery_status", "delivery_id", "delivery_error"]
-
-
-def stage_changes(
-    state: DataFrame,
-    batch: DataFrame,
-    key: str,
-    content: Sequence[str],
-    run_ts: Column,
-    on_change: str = "keep",
-    delivery_fields: Sequence[str] = DELIVERY_FIELDS,
-) -> DataFrame:
-    """Stage rows that are new or whose content changed, for an outbound integration.
-
-    ``state`` holds the staged rows (key, content, ``content_hash``,
-    ``inserted_at``, ``updated_at`` and the delivery fields).  A new key is
-    inserted at ``run_ts``.  A changed key takes the new content; with
-    ``on_change="keep"`` it keeps its ``inserted_at`` and delivery fields,
-    with ``"reset"`` it gets ``inserted_at = run_ts`` and its delivery fields
-    are cleared so it is delivered again.  Unchanged keys stay as they are.
-    Returns the new state.
-    """
-    from cairn.functions.keys import fingerprint
-
-    b = batch.select(key, *content).dropDuplicates([key]).withColumn("content_hash", fingerprint(*content))
-    cur = state.select(
-        F.col(key).alias("_k"), F.col("content_hash").alias("_h"), F.col("inserted_at").alias("_ins"),
-        *[F.col(f).alias(f"_{f}") for f in delivery_fields],
-    )
-    j = b.join(cur, F.col(key) == F.col("_k"), "left")
-    changed = j.filter(F.col("_k").isNull() | (F.col("_h") != F.col("content_hash")))
-    keep = on_change == "keep"
-    is_new = F.col("_k").isNull()
-    out = changed.select(
-        key,
-        *content,
-        "content_hash",
-        F.when(is_new | F.lit(not keep), run_ts).otherwise(F.col("_ins")).cast("timestamp_ntz").alias("inserted_at"),
-        run_ts.cast("timestamp_ntz").alias("updated_at"),
-        *[
-            (F.col(f"_{f}") if keep else F.lit(None)).cast(state.schema[f].dataType).alias(f)
-            for f in delivery_fields
-        ],
-    )
-    return upsert(state, out.select(*state.columns), [key])
+        self.log.write(f"batch={batch_id}", new_history)

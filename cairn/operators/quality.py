@@ -70,9 +70,9 @@ def run_checks(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame
 
 
 def write_violations(tables: dict[str, DataFrame], rules: Sequence[Rule], out_dir: str) -> None:
-    """Write each rule's violating rows under ``out_dir/rule_<id>``."""
+    """Write each rule's violating rows under ``out_dir/rule_<id>`` (a new folder; nothing is replaced)."""
     for r in rules:
-        r.violations(tables).write.mode("overwrite").parquet(f"{out_dir}/rule_{r.rule_id}")
+        r.violations(tables).write.mode("errorifexists").parquet(f"{out_dir}/rule_{r.rule_id}")
 
 
 def compare_counts(source: dict[str, DataFrame], target: dict[str, DataFrame]) -> DataFrame:

@@ -140,3 +140,45 @@ def case_changes(incidents: DataFrame) -> DataFrame:
 def incident_change_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged emissions of new or changed safety cases."""
     return case_changes(read_table(spark, base_dir, "incidents"))
+
+
+PAYROLL_HISTORY_COLUMNS = [
+    "record_id", "employee_number", "company_id", "trans_date", "approved", "source_deleted", "lines",
+    "valid_from", "valid_to", "is_current",
+]
+
+
+def apply_payroll_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Apply one landed payroll extract to the written payroll history (timestamp strategy)."""
+    from cairn.operators.history import apply_by_timestamp
+
+    rows = batch.withColumnRenamed("is_deleted", "source_deleted")
+    if history is None:
+        schema = rows.select(*PAYROLL_HISTORY_COLUMNS[:7]).schema
+        history = rows.sparkSession.createDataFrame([], schema).select(
+            "*",
+            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.lit(None).cast("boolean").alias("is_current"),
+        )
+    return apply_by_timestamp(
+        history.select(*PAYROLL_HISTORY_COLUMNS),
+        rows,
+        PAYROLL_KEY,
+        instant_utc(F.col("modified_at")),
+        tie_break=[
+            F.col("modified_at").desc_nulls_last(),
+            fingerprint("employee_number", "company_id", "trans_date", "approved", "source_deleted", "lines"),
+        ],
+    ).select(*PAYROLL_HISTORY_COLUMNS)
+
+
+def run_payroll_history(batch: DataFrame, store, batch_id: str) -> DataFrame:
+    """Nightly step: apply one extract to the history kept in a ``HistoryStore`` and return it.
+
+    A batch already applied is skipped, and a run stopped before its marker
+    was written is redone from the last complete history.
+    """
+    if batch_id not in store.applied_batches():
+        store.apply(batch_id, apply_payroll_batch(store.latest(), batch))
+    return store.latest()

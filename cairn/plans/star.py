@@ -115,7 +115,7 @@ def erp_sync_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> D
     def publish(item):
         name, df = item
         path = os.path.join(root, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         key = written.columns[0]
         counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()

@@ -3,8 +3,9 @@
 ``replicate`` copies source tables (any DataFrames: ``spark.read.jdbc`` with a
 partition column for database sources, or landed Parquet) to a target store:
 column names lose characters that are awkward in SQL, NaN and out-of-range
-dates become NULL, each target is replaced, and a status row per table
-records the outcome and both row counts.  A failing table does not stop the
+dates become NULL, and a status row per table records the outcome and both
+row counts.  Each run copies into a new target folder, which replaces the
+previous copy for readers; existing data is never deleted.  A failing table does not stop the
 others; the run is ``partial_success`` then.
 
 Outputs go under a run folder of the shared build location: the cluster's
@@ -72,7 +73,7 @@ def replicate(
         try:
             df = clean_frame(load())
             path = os.path.join(target_dir, clean_name(name))
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             source_rows = load().count()
             target_rows = spark.read.parquet(path).count()
             status, error = ("success" if source_rows == target_rows else "count_mismatch"), None
@@ -107,7 +108,7 @@ def copy_tables(
 
     def copy_one(name: str) -> tuple[str, DataFrame]:
         path = os.path.join(target_dir, name)
-        read_table(spark, base_dir, name).write.mode("overwrite").parquet(path)
+        read_table(spark, base_dir, name).write.mode("errorifexists").parquet(path)
         return name, spark.read.parquet(path)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -187,10 +188,10 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
         path = os.path.join(root, layer, name)
         reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
         df = JOBS[name](spark, base_dir, **reuse)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if name in MONTH_PARTITIONED:
             df = df.withColumn("month_key", F.date_format(F.col(MONTH_PARTITIONED[name]), "yyyy-MM"))
-            writer = df.repartition("month_key").write.mode("overwrite").partitionBy("month_key")
+            writer = df.repartition("month_key").write.mode("errorifexists").partitionBy("month_key")
         writer.parquet(path)
         table = spark.read.parquet(path)
         return name, table, (layer, name, path, table.count(), round(time.time() - started, 3))

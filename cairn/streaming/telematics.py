@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import norm_id
 from cairn.sources.tables import RAW_SCHEMAS
-from cairn.streaming.sinks import BatchLog, stream_root
+from cairn.streaming.sinks import BatchLog, KeyedAppend, stream_root
 
 LATENESS = "48 hours"
 
@@ -139,8 +139,6 @@ def daily_usage_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start_status_history(readings: DataFrame, state_dir: str, available_now: bool = True):
     """Insert unseen (vin, created_at) keys into the history each micro-batch."""
-    from cairn.streaming.sinks import KeyedAppend
-
     values = readings.select(
         "vin",
         "created_at",
@@ -158,8 +156,6 @@ def start_status_history(readings: DataFrame, state_dir: str, available_now: boo
 
 
 def status_history_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    from cairn.streaming.sinks import KeyedAppend
-
     return KeyedAppend(spark, os.path.join(state_dir, "history"), ["vin", "created_at"], "valid_from").read()
 
 

@@ -99,7 +99,41 @@ def test_history_store_resumes_and_skips_applied_batches(spark):
     store.apply("0001", spark.createDataFrame([("zzz", 9)], "k string, v int"))
     assert [tuple(r) for r in store.latest().collect()] == [("a", 1)]
     # a folder without its marker (a stopped run) is ignored on resume
-    spark.createDataFrame([("half", 0)], "k string, v int").write.parquet(os.path.join(root, "batch=0002"))
+    spark.createDataFrame([("half", 0)], "k string, v int").write.parquet(os.path.join(root, "batch=0002", "attempt=stopped"))
     fresh = HistoryStore(spark, root)
     assert fresh.applied_batches() == ["0001"]
     assert [tuple(r) for r in fresh.latest().collect()] == [("a", 1)]
+
+
+def test_nightly_payroll_history_resumes_and_equals_replay(spark, sf001):
+    from cairn.plans import snapshots
+    from cairn.sources import read_table
+
+    raw = read_table(spark, sf001, "payroll_lines")
+    secs = sorted(r[0] for r in raw.select(F.unix_micros(F.col("extracted_at").cast("timestamp"))).collect())
+    t1, t2 = secs[len(secs) // 3], secs[2 * len(secs) // 3]
+    us = F.unix_micros(F.col("extracted_at").cast("timestamp"))
+    tagged = raw.withColumn("batch", F.when(us <= t1, 1).when(us <= t2, 2).otherwise(3))
+    root = os.path.join(tempfile.mkdtemp(prefix="cairn-payroll-"), "history")
+
+    def batch(n):
+        return tagged.filter(F.col("batch") == n).drop("batch")
+
+    snapshots.run_payroll_history(batch(1), HistoryStore(spark, root), "1")
+    # a stopped run: batch 2's folder is written without its marker, then the job restarts
+    half = snapshots.apply_payroll_batch(HistoryStore(spark, root).latest(), batch(2))
+    half.write.parquet(os.path.join(root, "batch=2", "attempt=stopped"))
+    snapshots.run_payroll_history(batch(2), HistoryStore(spark, root), "2")
+    snapshots.run_payroll_history(batch(2), HistoryStore(spark, root), "2")
+    final = snapshots.run_payroll_history(batch(3), HistoryStore(spark, root), "3")
+    # replaying an applied batch changes nothing
+    again = snapshots.apply_payroll_batch(final, batch(2))
+    want = replay_by_timestamp(
+        tagged, ["record_id"], "batch", F.to_timestamp_ntz(F.try_to_timestamp(F.col("modified_at"))),
+        tie_break=[F.col("modified_at").desc_nulls_last()],
+    ).select("record_id", "valid_from", "valid_to")
+    key = lambda r: (r[0], r[1], r[2] or dt.datetime.max)
+    got = sorted((tuple(r) for r in final.select("record_id", "valid_from", "valid_to").collect()), key=key)
+    assert got == sorted((tuple(r) for r in want.collect()), key=key)
+    assert sorted(map(tuple, again.select("record_id", "valid_from", "valid_to").collect()), key=key) == got
+    assert final.filter("valid_to is null").groupBy("record_id").count().filter("count > 1").count() == 0
