@@ -281,3 +281,61 @@ def stage_changes(
         ],
     )
     return upsert(state, out.select(*state.columns), [key])
+
+
+def apply_full_extract(
+    history: DataFrame,
+    extract: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    run_ts: Column,
+    deletes: str = "tombstone",
+) -> DataFrame:
+    """Apply one complete extract to a history with ``is_deleted`` (check strategy).
+
+    A key in the extract opens a version at ``run_ts`` when it is new, comes
+    back after deletion, or a tracked value changed; the version it replaces
+    closes at ``run_ts``.  A key with a live version that is missing from the
+    extract closes at ``run_ts``; with ``deletes="tombstone"`` a deleted row
+    carrying its last values opens at the same time.  Call it only with a
+    complete extract: an empty one would close every key.
+    """
+    ts = run_ts.cast("timestamp_ntz")
+    b = latest_per_key(extract.dropDuplicates([*keys, *tracked]), keys, [F.lit(1)]).select(*keys, *tracked)
+    cur = history.filter(F.col("valid_to").isNull())
+    j = b.alias("b").join(cur.alias("c"), _null_safe_on(keys, "b", "c"), "full")
+    in_b = F.coalesce(*[F.when(F.col(f"b.{k}").isNotNull(), F.lit(True)) for k in keys], F.lit(False))
+    has_c = F.col("c.valid_from").isNotNull()
+    c_live = has_c & ~F.coalesce(F.col("c.is_deleted"), F.lit(False))
+    same = None
+    for c in tracked:
+        t = F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}"))
+        same = t if same is None else same & t
+    opens = in_b & (~c_live | ~same)
+    vanished = ~in_b & c_live
+    key_cols = [F.coalesce(F.col(f"b.{k}"), F.col(f"c.{k}")).alias(k) for k in keys]
+    events = j.select(
+        *key_cols,
+        opens.alias("_open"),
+        vanished.alias("_gone"),
+        (has_c & (opens | vanished)).alias("_close"),
+        *[F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in tracked],
+    )
+    closes = events.filter("_close").select(*keys, F.lit(True).alias("_closing"))
+    h = history.alias("h").join(closes.alias("x"), _null_safe_on(keys, "h", "x"), "left")
+    closed = h.select(
+        *[F.col(f"h.{c}") for c in history.columns if c != "valid_to"],
+        F.when(F.col("h.valid_to").isNull() & F.coalesce(F.col("x._closing"), F.lit(False)), ts)
+        .otherwise(F.col("h.valid_to"))
+        .alias("valid_to"),
+    ).select(*history.columns)
+    new_live = events.filter("_open").select(*keys, *tracked, ts.alias("valid_from"),
+                                             F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                                             F.lit(False).alias("is_deleted"))
+    parts = closed.unionByName(new_live.select(*history.columns))
+    if deletes == "tombstone":
+        tomb = events.filter("_gone").select(*keys, *tracked, ts.alias("valid_from"),
+                                             F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                                             F.lit(True).alias("is_deleted"))
+        parts = parts.unionByName(tomb.select(*history.columns))
+    return parts

@@ -1,9 +1,12 @@
 """History tables of the raw feeds and the outbound staging of safety cases.
 
 Each job rebuilds the full history from the landed backlog with a bulk
-replay (``cairn.operators.history``); the nightly form applies one batch to
-the written history with the matching ``apply_*`` operator through a
-``HistoryStore``, which resumes from the last complete write.
+replay (``cairn.operators.history``).  The nightly form applies one new batch
+to the written history with the matching ``apply_*`` operator through a
+``HistoryStore``, which resumes from the last committed batch:
+``apply_by_timestamp`` (payroll, ledger; see ``run_payroll_history``),
+``apply_by_check`` (HR extracts, case staging) and ``apply_full_extract``
+(the weekly unpaid-invoice extracts, with tombstones).
 """
 
 from __future__ import annotations

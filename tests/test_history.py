@@ -137,3 +137,27 @@ def test_nightly_payroll_history_resumes_and_equals_replay(spark, sf001):
     assert got == sorted((tuple(r) for r in want.collect()), key=key)
     assert sorted(map(tuple, again.select("record_id", "valid_from", "valid_to").collect()), key=key) == got
     assert final.filter("valid_to is null").groupBy("record_id").count().filter("count > 1").count() == 0
+
+
+def test_weekly_extracts_applied_one_by_one_equal_replay(spark, sf001):
+    from cairn.operators.history import apply_full_extract
+    from cairn.plans import snapshots
+    from cairn.sources import read_table
+
+    unpaid = read_table(spark, sf001, "receivables").filter("feed = 'unpaid'")
+    keys, tracked = snapshots.INVOICE_KEY, snapshots.INVOICE_TRACKED
+    want = sorted(map(tuple, snapshots.unpaid_invoice_history(read_table(spark, sf001, "receivables")).collect()), key=str)
+    root = os.path.join(tempfile.mkdtemp(prefix="cairn-unpaid-"), "history")
+    cols = [*keys, *tracked, "valid_from", "valid_to", "is_deleted"]
+    schema = unpaid.select(*keys, *tracked).schema
+    empty = spark.createDataFrame([], schema).select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(None).cast("boolean").alias("is_deleted"))
+    dates = sorted(r[0] for r in unpaid.select("extract_date").distinct().collect())
+    for d in dates:
+        store = HistoryStore(spark, root)
+        hist = store.latest() if store.latest() is not None else empty
+        batch = unpaid.filter(F.col("extract_date") == F.lit(d))
+        store.apply(d.isoformat(), apply_full_extract(hist, batch, keys, tracked, F.lit(d).cast("timestamp_ntz")).select(*cols))
+    got = sorted(map(tuple, HistoryStore(spark, root).latest().select(*cols).collect()), key=str)
+    assert got == want
