@@ -21,12 +21,6 @@ from cairn.sources import read_table
 DEC = "decimal(20,4)"
 
 
-def _metric_rows(metrics: list[tuple[str, Column]]) -> Column:
-    """Array of (metric, value) structs keeping non-zero values."""
-    arr = F.array(*[F.struct(F.lit(n).alias("metric"), v.cast("int").alias("value")) for n, v in metrics])
-    return F.filter(arr, lambda m: m["value"] != 0)
-
-
 def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:
     """Monthly headcount metrics per division and employee, long form.
 
@@ -61,33 +55,30 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
     def flag(cond: Column) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0)
 
-    same_month = per.select(
-        "employee_id",
-        "month",
-        "division_id",
-        F.inline(
-            _metric_rows(
-                [
-                    ("closing", F.lit(1)),
-                    ("joiners", flag(F.col("joined"))),
-                    ("women", flag(women)),
-                    ("men", flag(men)),
-                    ("women_white_collar", flag(women & (c == "white"))),
-                    ("men_white_collar", flag(men & (c == "white"))),
-                    ("women_blue_collar", flag(women & (c == "blue"))),
-                    ("men_blue_collar", flag(men & (c == "blue"))),
-                    ("apprentices", flag(apprentice)),
-                    ("temporaries", flag(temporary)),
-                    ("permanent", F.lit(1) - flag(apprentice) - flag(temporary)),
-                ]
-            )
+    def metric(name: str, value: Column, months_later: int = 0) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.cast("int").alias("value"), F.lit(months_later).alias("shift"))
+
+    # Same-month metrics and next-month ones (opening, leavers) in one pass.
+    metrics = F.filter(
+        F.array(
+            metric("closing", F.lit(1)),
+            metric("joiners", flag(F.col("joined"))),
+            metric("women", flag(women)),
+            metric("men", flag(men)),
+            metric("women_white_collar", flag(women & (c == "white"))),
+            metric("men_white_collar", flag(men & (c == "white"))),
+            metric("women_blue_collar", flag(women & (c == "blue"))),
+            metric("men_blue_collar", flag(men & (c == "blue"))),
+            metric("apprentices", flag(apprentice)),
+            metric("temporaries", flag(temporary)),
+            metric("permanent", F.lit(1) - flag(apprentice) - flag(temporary)),
+            metric("opening", F.lit(1), 1),
+            metric("leavers", flag(F.col("left")), 1),
         ),
+        lambda m: m["value"] != 0,
     )
-    next_month = per.select(
-        "employee_id",
-        F.add_months("month", 1).alias("month"),
-        "division_id",
-        F.inline(_metric_rows([("opening", F.lit(1)), ("leavers", flag(F.col("left")))])),
+    counted = per.select("employee_id", "month", "division_id", F.inline(metrics)).select(
+        "employee_id", F.add_months("month", F.col("shift")).alias("month"), "division_id", "metric", "value"
     )
     month_end = (
         per_all.groupBy("employee_id", "month")
@@ -97,7 +88,7 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
     moves = workforce.transitions(month_end).select(
         "employee_id", "month", "division_id", F.lit("moves").alias("metric"), F.col("move").alias("value")
     )
-    return same_month.unionByName(next_month).unionByName(moves)
+    return counted.unionByName(moves)
 
 
 def workforce_scorecard(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:

@@ -34,3 +34,23 @@ def test_runs_on_odd_rows(spark, data_root, name):
     if keys:
         dup = df.groupBy(*keys).count().filter(F.col("count") > 1).count()
         assert dup == 0, f"{name}: {dup} repeated keys"
+
+
+def test_headcount_laws(spark, data_root):
+    from cairn.plans import reports, workforce
+
+    base = os.path.join(data_root, "sf0.01")
+    daily = workforce.daily_status(spark, base)
+    hc = reports.headcount_metrics(spark, base, daily=daily)
+    sums = hc.groupBy("month", "division_id", "metric").agg(F.sum("value").alias("v"))
+    closing = {(r.month, r.division_id): r.v for r in sums.filter("metric = 'closing'").collect()}
+    opening = {(r.month, r.division_id): r.v for r in sums.filter("metric = 'opening'").collect()}
+    cap = workforce.capacity_by_level(spark, base, daily=daily).filter("level = 'division'").collect()
+    # closing counts every person employed in the division that month, movers in both
+    assert closing == {(r.month, int(r.unit)): r.people for r in cap}
+    # opening is the previous month's closing
+    shifted = {}
+    for (m, d), v in closing.items():
+        nxt = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1), d)
+        shifted[nxt] = v
+    assert opening == shifted
