@@ -216,3 +216,19 @@ def test_load_with_budget_writes_both_sides_or_fails(spark, tmp_path):
     with pytest.raises(LoadFailed):
         load_with_budget(worse, str(tmp_path / "ok2"), str(tmp_path / "q2"))
     assert not os.path.exists(tmp_path / "ok2")
+
+
+def test_flatten_paths_types_and_missing(spark):
+    from cairn.functions.json import flatten_paths
+
+    df = spark.createDataFrame(
+        [(1, '{"ref": 7, "details": {"level": 2, "tags": ["a", "b"]}, "Amount": 1.5}'), (2, "not json"), (3, None),
+         (4, '{"details": "text"}')],
+        "id int, body string",
+    )
+    spec = {"ref": ("$.ref", "bigint"), "level": ("$.details.level", "int"), "tag": ("$.details.tags[1]", "string"),
+            "amount": ("$.amount", "double")}
+    got = {r.id: (r.ref, r.level, r.tag, r.amount) for r in flatten_paths(df, "body", spec, keep_raw=False).collect()}
+    # paths are case-sensitive: "$.amount" does not read "Amount"
+    assert got == {1: (7, 2, "b", None), 2: (None, None, None, None), 3: (None, None, None, None),
+                   4: (None, None, None, None)}
