@@ -39,10 +39,23 @@ def open_end(c: Column) -> Column:
 def instant_utc(c: Column) -> Column:
     """ISO-8601 text with ``Z`` or a numeric offset as a UTC wall-clock timestamp.
 
-    Text without an offset is read as UTC.  The session time zone must be UTC,
-    which ``cairn.session.build_session`` sets.
+    Text without an offset is read as UTC.  The result does not depend on the
+    session time zone: the parsed instant is rendered in UTC explicitly.
     """
-    return F.to_timestamp_ntz(F.try_to_timestamp(c))
+    t = F.trim(c)
+    zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    local = F.try_to_timestamp(zoned).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
+def utc_instant(wall_clock_utc: Column) -> Column:
+    """A UTC wall-clock timestamp (without zone) as the instant it names, whatever the session zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock_utc).cast("timestamp")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as UTC wall-clock time (without zone), whatever the session zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
 def month_start(c: Column) -> Column:

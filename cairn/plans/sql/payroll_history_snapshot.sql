@@ -1,5 +1,5 @@
 -- Payroll record versions: a batch opens a version when its modification instant beats every earlier batch.
-WITH r AS (SELECT *, CAST(try_cast(modified_at AS TIMESTAMPTZ) AS TIMESTAMP) AS vt FROM payroll_lines),
+WITH r AS (SELECT *, timezone('UTC', try_cast(modified_at AS TIMESTAMPTZ)) AS vt FROM payroll_lines),
 pb AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id, extracted_at
                                               ORDER BY vt DESC NULLS LAST, modified_at DESC NULLS LAST) AS rn FROM r)

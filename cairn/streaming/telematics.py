@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.dates import utc_instant, utc_wall_clock
 from cairn.functions.text import norm_id
 from cairn.sources.tables import RAW_SCHEMAS
 from cairn.streaming.sinks import BatchLog, KeyedAppend, stream_root
@@ -68,7 +69,7 @@ def accepted_odometer_readings(readings: DataFrame, lateness: str = LATENESS) ->
     """Readings received at most ``lateness`` after creation, with a positive odometer."""
     on_time = F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {lateness}")
     return readings.filter(on_time & (F.col("odometer_m") > 0)).select(
-        "vin", "created_at", F.col("created_at").cast("timestamp").alias("event_ts"), "odometer_m", "engine_hours"
+        "vin", "created_at", utc_instant(F.col("created_at")).alias("event_ts"), "odometer_m", "engine_hours"
     )
 
 
@@ -84,7 +85,7 @@ def daily_usage_aggregate(readings: DataFrame) -> DataFrame:
     km = F.round((F.col("_last") - F.col("_first")).cast("decimal(20,0)") / F.lit(1000), 2).cast("double")
     return g.select(
         "vin",
-        F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"),
+        F.to_date(utc_wall_clock(F.col("w.start"))).alias("day"),
         "readings",
         km.alias("km"),
         (F.col("_eh_max") - F.col("_eh_min")).alias("engine_hours"),

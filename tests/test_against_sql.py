@@ -24,3 +24,16 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     df = JOBS[name](spark, odd)
     problem = diff(df, sql_statement(name), odd)
     assert problem == "", problem
+
+
+@pytest.mark.parametrize(
+    "name", ["payroll_history_snapshot", "incident_dedup", "overtime_breaches", "stream_vehicle_daily_usage"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        problem = diff(JOBS[name](spark, sf001), sql_statement(name), sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert problem == "", problem
