@@ -128,43 +128,37 @@ def replay_full_extracts(
     an extract opens a version when it is new, returns after deletion, or any
     tracked value changed (NULL-safe).  A key missing from an extract while it
     has a live version is closed at that run time, and a tombstone carrying
-    its last values opens (``is_deleted``).  ``run_ts`` maps an extract value
-    to its run time.
-
-    With ``deletes="invalidate"`` a missing key's version is only closed at
-    that run time; no tombstone row is kept.
-
-    Each key is expanded over the extracts from its first appearance; the
-    list of extracts (one entry per run) is a scalar subquery.
+    its last values opens (``is_deleted``).  With ``deletes="invalidate"`` the
+    version is only closed; no tombstone row is kept.  ``run_ts`` maps an
+    extract value to its run time.
+
+    Only the rows present are processed: each row's position in the sorted
+    list of extracts (a scalar subquery, one entry per run) tells whether the
+    key skipped a run (it was deleted in between) and whether the next run
+    lacks it (a tombstone opens there), so the work grows with the rows, not
+    with keys times runs.
     """
     r = rows.dropDuplicates([*keys, extract_col, *tracked])
     r = latest_per_key(r, [*keys, extract_col], [F.lit(1)])
     runs = r.select(extract_col).distinct().agg(F.sort_array(F.collect_list(extract_col)).alias("a")).scalar()
-    first = r.groupBy(*_k(keys)).agg(F.min(extract_col).alias("_first"))
-    grid = first.select(*keys, "_first", F.explode(runs).alias(extract_col)).filter(
-        F.col(extract_col) >= F.col("_first")
-    ).drop("_first")
-    g = grid.alias("g").join(
-        r.alias("r"), _null_safe_on([*keys, extract_col], "g", "r"), "left"
-    ).select(*[F.col(f"g.{k}").alias(k) for k in [*keys, extract_col]],
-             F.col(f"r.{extract_col}").isNotNull().alias("_present"),
-             *[F.col(f"r.{c}").alias(c) for c in tracked])
-    w = Window.partitionBy(*_k(keys)).orderBy(extract_col)
+    r = r.withColumn("_idx", F.array_position(runs, F.col(extract_col)))
+    w = Window.partitionBy(*_k(keys)).orderBy("_idx")
     content = F.struct(*[F.col(c) for c in tracked])
-    prev_present = F.lag("_present").over(w)
-    prev_content = F.lag(content).over(w)
-    g = g.withColumn("_prev_present", prev_present).withColumn("_prev", prev_content)
-    live_open = F.col("_present") & (
-        F.col("_prev_present").isNull() | ~F.col("_prev_present") | ~content.eqNullSafe(F.col("_prev"))
+    r = (
+        r.withColumn("_prev_idx", F.lag("_idx").over(w))
+        .withColumn("_next_idx", F.lead("_idx").over(w))
+        .withColumn("_prev", F.lag(content).over(w))
+    )
+    returned = F.col("_prev_idx").isNull() | (F.col("_prev_idx") != F.col("_idx") - 1)
+    live = r.filter(returned | ~content.eqNullSafe(F.col("_prev"))).select(
+        *keys, *tracked, run_ts.alias("valid_from"), F.lit(False).alias("is_deleted")
     )
-    tomb_open = ~F.col("_present") & F.coalesce(F.col("_prev_present"), F.lit(False))
-    events = g.filter(live_open | tomb_open).select(
-        *keys,
-        *[F.when(F.col("_present"), F.col(c)).otherwise(F.col("_prev")[c]).alias(c) for c in tracked],
-        run_ts.alias("valid_from"),
-        (~F.col("_present")).alias("is_deleted"),
+    next_run = F.try_element_at(runs, (F.col("_idx") + 1).cast("int"))
+    vanishes = next_run.isNotNull() & (F.col("_next_idx").isNull() | (F.col("_next_idx") != F.col("_idx") + 1))
+    tomb = r.filter(vanishes).withColumn(extract_col, next_run).select(
+        *keys, *tracked, run_ts.alias("valid_from"), F.lit(True).alias("is_deleted")
     )
-    chained = _close_chain(events, keys)
+    chained = _close_chain(live.unionByName(tomb), keys)
     if deletes == "invalidate":
         return chained.filter(~F.col("is_deleted")).withColumn("is_current", F.col("valid_to").isNull())
     return chained

@@ -161,3 +161,50 @@ def test_weekly_extracts_applied_one_by_one_equal_replay(spark, sf001):
         store.apply(d.isoformat(), apply_full_extract(hist, batch, keys, tracked, F.lit(d).cast("timestamp_ntz")).select(*cols))
     got = sorted(map(tuple, HistoryStore(spark, root).latest().select(*cols).collect()), key=str)
     assert got == want
+
+
+def _simulate_full_extracts(extracts, deletes):
+    """Apply complete extracts one by one in plain Python: key -> list of (from, to, value, deleted)."""
+    hist = {}
+    for run, present in extracts:
+        for key in set(hist) | set(present):
+            versions = hist.setdefault(key, [])
+            cur = versions[-1] if versions and versions[-1][1] is None else None
+            live = cur is not None and not cur[3]
+            if key in present:
+                if not live or cur[2] != present[key]:
+                    if cur is not None:
+                        versions[-1] = (cur[0], run, cur[2], cur[3])
+                    versions.append((run, None, present[key], False))
+            elif live:
+                versions[-1] = (cur[0], run, cur[2], cur[3])
+                if deletes == "tombstone":
+                    versions.append((run, None, cur[2], True))
+    return {k: v for k, v in hist.items() if v}
+
+
+def test_full_extract_replay_matches_step_by_step_simulation(spark):
+    import random
+
+    rng = random.Random(7)
+    runs = [dt.datetime(2025, 1, 1) + dt.timedelta(days=7 * i) for i in range(8)]
+    extracts, rows = [], []
+    for run in runs:
+        present = {}
+        for key in ["a", "b", "c", "d", "e"]:
+            if rng.random() < 0.6:
+                present[key] = rng.choice([1, 2, None])
+                rows.append((key, run.date(), present[key]))
+                if rng.random() < 0.2:
+                    rows.append((key, run.date(), present[key]))  # an exact repeat in the extract
+        extracts.append((run, present))
+    # runs with no rows at all are not extracts the table can show
+    extracts = [(r, p) for r, p in extracts if p]
+    df = spark.createDataFrame(rows, "key string, ex date, amount int")
+    for deletes in ("tombstone", "invalidate"):
+        want = _simulate_full_extracts(extracts, deletes)
+        out = replay_full_extracts(df, ["key"], "ex", ["amount"], F.col("ex").cast("timestamp_ntz"), deletes=deletes)
+        got = {}
+        for r in out.collect():
+            got.setdefault(r.key, []).append((r.valid_from, r.valid_to, r.amount, r.is_deleted))
+        assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}, deletes
