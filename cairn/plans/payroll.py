@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import instant_utc, iso_date_prefix, month_range
-from cairn.functions.keys import fingerprint
 from cairn.functions.text import blank_to_null
 from cairn.operators.dedup import latest_per_key
 from cairn.operators.windows import rolling_days_sum, running_total_by_year
@@ -67,7 +66,11 @@ def current_records(payroll: DataFrame) -> DataFrame:
             F.col("extracted_at").desc(),
             instant_utc(F.col("modified_at")).desc_nulls_last(),
             F.col("modified_at").desc_nulls_last(),
-            fingerprint("employee_number", "company_id", "trans_date", "approved", "is_deleted", "lines"),
+            # Rows equal in record and modification time are copies; these cheap
+            # columns only make the choice deterministic if that ever fails.
+            F.col("employee_number").asc_nulls_last(),
+            F.col("trans_date").asc_nulls_last(),
+            F.size("lines").desc(),
         ],
     )
 

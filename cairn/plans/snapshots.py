@@ -44,7 +44,9 @@ def payroll_history(payroll: DataFrame) -> DataFrame:
         instant_utc(F.col("modified_at")),
         tie_break=[
             F.col("modified_at").desc_nulls_last(),
-            fingerprint("employee_number", "company_id", "trans_date", "approved", "is_deleted", "lines"),
+            F.col("employee_number").asc_nulls_last(),
+            F.col("trans_date").asc_nulls_last(),
+            F.size("lines").desc(),
         ],
     )
     return v.select(
@@ -171,7 +173,9 @@ def apply_payroll_batch(history: DataFrame | None, batch: DataFrame) -> DataFram
         instant_utc(F.col("modified_at")),
         tie_break=[
             F.col("modified_at").desc_nulls_last(),
-            fingerprint("employee_number", "company_id", "trans_date", "approved", "source_deleted", "lines"),
+            F.col("employee_number").asc_nulls_last(),
+            F.col("trans_date").asc_nulls_last(),
+            F.size("lines").desc(),
         ],
     ).select(*PAYROLL_HISTORY_COLUMNS)
 
