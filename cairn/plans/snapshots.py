@@ -4,7 +4,7 @@ Each job rebuilds the full history from the landed backlog with a bulk
 replay (``cairn.operators.history``).  The nightly form applies one new batch
 to the written history with the matching ``apply_*`` operator through a
 ``HistoryStore``, which resumes from the last committed batch:
-``apply_by_timestamp`` (payroll, ledger; see ``run_payroll_history``),
+``apply_by_timestamp`` (payroll, ledger; see ``run_payroll_history``, ``apply_ledger_batch``),
 ``apply_by_check`` (HR extracts, case staging) and ``apply_full_extract``
 (the weekly unpaid-invoice extracts, with tombstones).
 """
@@ -189,3 +189,27 @@ def run_payroll_history(batch: DataFrame, store, batch_id: str) -> DataFrame:
     if batch_id not in store.applied_batches():
         store.apply(batch_id, apply_payroll_batch(store.latest(), batch))
     return store.latest()
+
+
+LEDGER_HISTORY_COLUMNS = [*LEDGER_KEY, "amount_period", "amount_ytd", "amount_acc", "valid_from", "valid_to", "is_current"]
+
+
+def apply_ledger_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Apply one landed batch of ledger balances to the written history (timestamp strategy)."""
+    from cairn.operators.history import apply_by_timestamp
+
+    if history is None:
+        history = batch.sparkSession.createDataFrame([], batch.select(*LEDGER_HISTORY_COLUMNS[:-3]).schema).select(
+            "*",
+            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.lit(None).cast("boolean").alias("is_current"),
+        )
+    return apply_by_timestamp(
+        history.select(*LEDGER_HISTORY_COLUMNS),
+        batch,
+        LEDGER_KEY,
+        F.col("updated_at"),
+        tie_break=[F.col("amount_acc").desc_nulls_last(), F.col("amount_ytd").desc_nulls_last(),
+                   F.col("amount_period").desc_nulls_last()],
+    ).select(*LEDGER_HISTORY_COLUMNS)

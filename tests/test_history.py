@@ -208,3 +208,22 @@ def test_full_extract_replay_matches_step_by_step_simulation(spark):
         for r in out.collect():
             got.setdefault(r.key, []).append((r.valid_from, r.valid_to, r.amount, r.is_deleted))
         assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}, deletes
+
+
+def test_ledger_history_batch_by_batch_equals_replay(spark, sf001):
+    from cairn.plans import snapshots
+    from cairn.sources import read_table
+
+    ledger = read_table(spark, sf001, "ledger_balances").withColumn("batch", F.date_format("updated_at", "yyyy-MM"))
+    root = os.path.join(tempfile.mkdtemp(prefix="cairn-ledger-"), "history")
+    months = sorted(r[0] for r in ledger.select("batch").distinct().collect())
+    for m in months:
+        store = HistoryStore(spark, root)
+        store.apply(m, snapshots.apply_ledger_batch(store.latest(), ledger.filter(F.col("batch") == m).drop("batch")))
+    got = HistoryStore(spark, root).latest()
+    want = replay_by_timestamp(ledger, snapshots.LEDGER_KEY, "batch", F.col("updated_at"),
+                               tie_break=[F.col("amount_acc").desc_nulls_last()])
+    cols = [*snapshots.LEDGER_KEY, "valid_from", "valid_to"]
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(map(tuple, got.select(*cols).collect()), key=key) == sorted(map(tuple, want.select(*cols).collect()), key=key)
+    assert got.filter("valid_to is null").count() == got.select(*snapshots.LEDGER_KEY).distinct().count()
