@@ -63,7 +63,7 @@ def source_rules() -> list[Rule]:
     ]
 
 
-def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def source_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     names = {"payroll_lines", "vehicles", "receivables", "ledger_balances", "incidents", "work_order_lines",
              "vehicle_status", "delivery_log", "outbox_events"}
     return {n: read_table(spark, base_dir, n) for n in names}
@@ -71,4 +71,4 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def source_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation count of every declared rule on the raw tables."""
-    return run_checks(_tables(spark, base_dir), source_rules())
+    return run_checks(source_tables(spark, base_dir), source_rules())

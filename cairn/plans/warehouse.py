@@ -202,4 +202,11 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
             for name, table, row in pool.map(lambda n, lay=layer: build(lay, n), names):
                 written[name] = table
                 rows.append(row)
+            if layer == "staging":
+                # The violating rows of every declared data test are kept beside
+                # the counts; a violation never stops the build.
+                from cairn.operators.quality import write_violations
+                from cairn.plans.quality import source_rules, source_tables
+
+                write_violations(source_tables(spark, base_dir), source_rules(), os.path.join(root, "quality"))
     return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double")

@@ -21,6 +21,10 @@ def test_build_writes_every_table_and_reuses_daily_status(spark, sf0001):
     assert set(out) == set(names)
     for name in ("time_ledger", "headcount_metrics", "safety_report", "receivables_aging"):
         assert out[name].rows == JOBS[name](spark, sf0001).count()
+    quality = os.path.join(os.path.dirname(os.path.dirname(out["time_ledger"].path)), "quality")
+    assert sorted(os.listdir(quality)) == [f"rule_{i}" for i in range(1, 10)]
+    checks = {r.rule_id: r.violations for r in JOBS["source_quality_checks"](spark, sf0001).collect()}
+    assert spark.read.parquet(os.path.join(quality, "rule_5")).count() == checks[5]
     ledger = spark.read.parquet(out["time_ledger"].path)
     assert "month_key" in ledger.columns
     assert ledger.filter(F.date_format("work_date", "yyyy-MM") != F.col("month_key")).count() == 0
