@@ -227,3 +227,29 @@ def test_ledger_history_batch_by_batch_equals_replay(spark, sf001):
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     assert sorted(map(tuple, got.select(*cols).collect()), key=key) == sorted(map(tuple, want.select(*cols).collect()), key=key)
     assert got.filter("valid_to is null").count() == got.select(*snapshots.LEDGER_KEY).distinct().count()
+
+
+def test_hr_extracts_applied_one_by_one_equal_replay(spark, sf001):
+    from cairn.operators.history import apply_by_check
+    from cairn.plans import snapshots
+    from cairn.sources import read_table
+
+    emp = read_table(spark, sf001, "employees").withColumn("employee_id", F.trim("employee_id")).filter(
+        F.col("employee_id") != ""
+    )
+    tracked = snapshots.EMPLOYEE_TRACKED
+    cols = ["employee_id", *tracked, "valid_from", "valid_to", "is_current"]
+    root = os.path.join(tempfile.mkdtemp(prefix="cairn-hr-"), "history")
+    empty = spark.createDataFrame([], emp.select("employee_id", *tracked).schema).select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(None).cast("boolean").alias("is_current"))
+    stamps = sorted(r[0] for r in emp.select("extracted_at").distinct().collect())
+    for i, t in enumerate(stamps):
+        store = HistoryStore(spark, root)
+        hist = store.latest() if store.latest() is not None else empty
+        batch = emp.filter(F.col("extracted_at") == F.lit(t)).select("employee_id", *tracked)
+        store.apply(f"{i:06d}", apply_by_check(hist, batch, ["employee_id"], tracked, F.lit(t)).select(*cols))
+    got = HistoryStore(spark, root).latest().select("employee_id", "valid_from", "valid_to")
+    want = snapshots.employee_history(read_table(spark, sf001, "employees")).select("employee_id", "valid_from", "valid_to")
+    key = lambda r: (r[0], r[1], r[2] or dt.datetime.max)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
