@@ -232,3 +232,18 @@ def test_flatten_paths_types_and_missing(spark):
     # paths are case-sensitive: "$.amount" does not read "Amount"
     assert got == {1: (7, 2, "b", None), 2: (None, None, None, None), 3: (None, None, None, None),
                    4: (None, None, None, None)}
+
+
+def test_weigh_ticket_load_writes_accepted_and_quarantine(spark, data_root, tmp_path):
+    from cairn.plans import haulage
+
+    base = os.path.join(data_root, "sf0.01")
+    typed = haulage.weigh_ticket_load(spark, base)
+    result = haulage.load_weigh_tickets(spark, base, str(tmp_path / "tickets"), str(tmp_path / "rejected"))
+    assert result.accepted + result.rejected == typed.count()
+    assert spark.read.parquet(str(tmp_path / "tickets")).count() == result.accepted
+    assert "reject_reason" not in spark.read.parquet(str(tmp_path / "tickets")).columns
+    if result.rejected:
+        q = spark.read.parquet(str(tmp_path / "rejected"))
+        assert q.count() == result.rejected and q.filter("reject_reason is null").count() == 0
+    assert result.status in ("success", "partial")
