@@ -458,3 +458,22 @@ def payroll_current_records(spark: SparkSession, base_dir: str) -> DataFrame:
         "extracted_at",
         F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("line_count"),
     )
+
+
+def run_current_records(batch: DataFrame, store, batch_id: str) -> DataFrame:
+    """Nightly step: upsert one landed payroll extract into the kept current-records table.
+
+    Within the extract the latest modification per record wins; its rows
+    replace the stored rows of the same records and other records stay.  The
+    table lives in a ``HistoryStore``, so an applied extract is skipped and a
+    stopped run resumes from the last committed one.
+    """
+    from cairn.operators.history import upsert
+
+    if batch_id in store.applied_batches():
+        return store.latest()
+    latest = current_records(batch)
+    previous = store.latest()
+    merged = latest if previous is None else upsert(previous, latest.select(*previous.columns), ["record_id"])
+    store.apply(batch_id, merged)
+    return store.latest()

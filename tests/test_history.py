@@ -253,3 +253,21 @@ def test_hr_extracts_applied_one_by_one_equal_replay(spark, sf001):
     want = snapshots.employee_history(read_table(spark, sf001, "employees")).select("employee_id", "valid_from", "valid_to")
     key = lambda r: (r[0], r[1], r[2] or dt.datetime.max)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_current_records_upserted_per_extract_equal_bulk(spark, sf001):
+    from cairn.plans import payroll
+    from cairn.sources import read_table
+
+    raw = read_table(spark, sf001, "payroll_lines")
+    stamps = sorted(r[0] for r in raw.select(F.to_date("extracted_at")).distinct().collect())
+    cuts = [stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]]
+    day = F.to_date("extracted_at")
+    batches = [raw.filter(day <= cuts[0]), raw.filter((day > cuts[0]) & (day <= cuts[1])), raw.filter(day > cuts[1])]
+    root = os.path.join(tempfile.mkdtemp(prefix="cairn-current-"), "records")
+    for i, b in enumerate(batches):
+        payroll.run_current_records(b, HistoryStore(spark, root), f"{i:03d}")
+    payroll.run_current_records(batches[1], HistoryStore(spark, root), "001")  # replay: skipped
+    got = HistoryStore(spark, root).latest().select("record_id", "extracted_at", "modified_at")
+    want = payroll.current_records(raw).select("record_id", "extracted_at", "modified_at")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
