@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, simhash, substring_dedup
+from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,17 @@ def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataF
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones; the others are held out."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.fit(documents.where(~held_out))
+    return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of each document and whether it is kept."""
+    judged = quality.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path")
