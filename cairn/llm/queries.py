@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup
+from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of each document and whether it is kept."""
     judged = quality.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return wrappers.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
