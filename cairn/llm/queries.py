@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup, wrappers
+from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup, url_filter, warc, wrappers
+
+from cairn.llm.storage import new_folder
+
+#: Which web addresses a corpus takes pages from.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +60,16 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return wrappers.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or through its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, decision string")
+    return url_filter.judge(_table(spark, folder, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into web archives and list the records that the archives hold."""
+    archives = new_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
