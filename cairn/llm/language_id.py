@@ -195,13 +195,15 @@ def _improved(words: DataFrame, vocabulary: Vocabulary, languages: list[str], ch
     return expected / expected.sum(axis=0)
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give each document its most likely language.
 
     Takes rows with ``doc_id`` and ``text``; returns doc_id, lang_pred (``und``
     if the text is null or has no letter) and score: the language's posterior
-    probability, 0 for ``und``.  Repeated rows each get the same result.
+    probability, 0 for ``und``, and before them the columns named in keep.
+    Repeated rows each get the same result.
     """
+    carried = ["doc_id", *keep]
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -229,10 +231,11 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": rows.column("doc_id"),
+                        **{name: rows.column(name) for name in carried},
                         "lang_pred": [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best.tolist(), met.tolist())],
                         "score": np.where(met, score, 0.0),
                     }
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(predicted, "doc_id long, lang_pred string, score double")
+    columns = documents.select(carried).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)})
+    return documents.select("doc_id", "text", *[name for name in keep if name != "text"]).mapInArrow(predicted, columns.schema)

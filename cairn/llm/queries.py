@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, language_id, quality, simhash, substring_dedup, url_filter, warc, wrappers
+from cairn.llm import decontamination, language_id, mixing, quality, simhash, substring_dedup, url_filter, warc, wrappers
 
 from cairn.llm.storage import new_folder
 
 #: Which web addresses a corpus takes pages from.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
+#: Shares of the languages in a training corpus.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -73,3 +76,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = new_folder(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages' tokens meet their weights."""
+    documents = _table(spark, folder, "documents")
+    return mixing.mix(documents, documents.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS)

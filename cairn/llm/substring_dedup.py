@@ -36,12 +36,12 @@ def cover_for(window: int) -> tuple[int, list[int]]:
     return (max(periods), COVERS[max(periods)]) if periods else (1, [0])
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50, single_spaces: bool = False) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 50, single_spaces: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut each word that lies in a passage which a document with a smaller id holds too.
 
     Takes rows with ``doc_id`` (an integer) and ``text`` and returns for each
-    row doc_id, n_words, n_removed and text: what is left.  All passages are
-    judged on the texts as given, so the result does not depend on an order of
+    row doc_id, the columns named in keep, n_words, n_removed and text: what is
+    left.  All passages are judged on the texts as given, so the result does not depend on an order of
     removal.  single_spaces joins the kept words by single spaces; otherwise
     the white space between them stays as it is.
 
@@ -50,10 +50,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, single_spac
     each get the same result; rows that share an id but not a text are treated
     as documents of their own, none of which is smaller than the other.
     """
-    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    whole = documents.select("doc_id", *keep, "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = whole.select("doc_id", "text", "row_key")
     shared = written(_shared_anchors(rows, window), "anchors")
     near = written(_positions(_anchors(rows, window, True).join(shared.hint("shuffle_hash"), "hash"), "row_key"), "anchored")
-    return _without(rows, _repeated(rows, near, window), window, single_spaces)
+    return _without(whole, _repeated(rows, near, window), window, single_spaces)
 
 
 def _anchor_starts(words, window: int) -> tuple[np.ndarray, int]:
@@ -151,6 +152,8 @@ def _without(rows: DataFrame, repeated: DataFrame, window: int, single_spaces: b
                 text = words.kept(~covered, single_spaces)
                 if not single_spaces:
                     text = pa.compute.if_else(words.spread(batch.column("text")).is_valid(), text, None)
-                yield pa.RecordBatch.from_pydict({"doc_id": words.spread(batch.column("doc_id")), "n_words": words.counts, "n_removed": removed, "text": text})
+                new = {"n_words": words.counts, "n_removed": removed, "text": text}
+                yield pa.RecordBatch.from_pydict({name: new[name] if name in new else words.spread(batch.column(name)) for name in columns.names})
 
-    return rows.join(repeated, "row_key", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    columns = rows.drop("row_key", "text").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "text": F.lit("")}).schema
+    return rows.join(repeated, "row_key", "left").mapInArrow(cut, columns)
