@@ -140,7 +140,8 @@ def _repeated(rows: DataFrame, near: DataFrame, window: int) -> DataFrame:
 
     windows = written(rows.join(near, "row_key").mapInArrow(extended, "hash long, doc_id long, row_key long, place int"), "windows")
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
-    return _positions(windows.join(first.hint("shuffle_hash"), "hash").where("low < doc_id"), "row_key")
+    first = written(first, "first")  # joined as a table of its own, so that the rows of a frequent window can be split
+    return written(_positions(windows.join(first.hint("shuffle_hash"), "hash").where("low < doc_id"), "row_key"), "repeated")
 
 
 def _without(rows: DataFrame, repeated: DataFrame, window: int, single_spaces: bool) -> DataFrame:
