@@ -51,7 +51,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     groups = connected_components(_close_pairs(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = classes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = written(grouped.join(names, "component").select("fingerprint", "component_id"), "named")  # so that a frequent fingerprint can be split
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
@@ -115,7 +116,7 @@ def _close_pairs(classes: DataFrame, max_bits: int) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(k).alias("blocks"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value")) for k, mask in enumerate(block_masks(max_bits))])
     keyed = classes.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.blocks", "key.value")
     crowds = keyed.groupBy("blocks", "value").agg(F.count("*").alias("members")).where("members > 1")
-    keyed = written(keyed.join(crowds, ["blocks", "value"]), "blocks")
+    keyed = written(keyed.join(written(crowds, "crowds"), ["blocks", "value"]), "blocks")
     few = keyed.where(F.col("members") <= CROWD)
     other = few.select("blocks", "value", F.col("fingerprint").alias("other"))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits

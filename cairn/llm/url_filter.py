@@ -74,7 +74,7 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     links = written(links.select(_address("a").alias("a"), _address("b").alias("b")).where("a is not null and b is not null"), "redirects")
     host, path = host_and_path("url")
     judged = pages.select("page_id", "url").withColumns({"host": host, "path": path, "address": _address("url")})
-    judged = judged.join(_ruled(judged, rules), ["host", "path"], "left")
+    judged = judged.join(written(_ruled(judged, rules), "ruled"), ["host", "path"], "left")
 
     aliases = connected_components(links)
     aliases = written(aliases.unionByName(aliases.select(F.col("component").alias("node"), "component").distinct()), "aliases").withColumnRenamed("node", "url")
