@@ -138,7 +138,7 @@ def _repeated(rows: DataFrame, near: DataFrame, window: int) -> DataFrame:
                     }
                 )
 
-    windows = written(rows.join(near, "row_key").mapInArrow(extended, "hash long, doc_id long, row_key long, place int"), "windows")
+    windows = written(rows.join(near.hint("shuffle_hash"), "row_key").mapInArrow(extended, "hash long, doc_id long, row_key long, place int"), "windows")
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
     first = written(first, "first")  # joined as a table of its own, so that the rows of a frequent window can be split
     return written(_positions(windows.join(first.hint("shuffle_hash"), "hash").where("low < doc_id"), "row_key"), "repeated")
@@ -157,4 +157,4 @@ def _without(rows: DataFrame, repeated: DataFrame, window: int, single_spaces: b
                 yield pa.RecordBatch.from_pydict({name: new[name] if name in new else words.spread(batch.column(name)) for name in columns.names})
 
     columns = rows.drop("row_key", "text").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "text": F.lit("")}).schema
-    return rows.join(repeated, "row_key", "left").mapInArrow(cut, columns)
+    return rows.join(repeated.hint("shuffle_hash"), "row_key", "left").mapInArrow(cut, columns)
