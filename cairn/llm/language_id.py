@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.storage import written
+from cairn.llm.storage import carrying, written
 
 UNDETERMINED = "und"
 #: Runs of letters; longer runs, as in scripts without spaces, are cut so that no probability underflows.
@@ -237,5 +237,4 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
                     }
                 )
 
-    columns = documents.select(carried).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)})
-    return documents.select("doc_id", "text", *[name for name in keep if name != "text"]).mapInArrow(predicted, columns.schema)
+    return documents.select("doc_id", "text", *[name for name in keep if name != "text"]).mapInArrow(predicted, carrying(documents, carried, "lang_pred string, score double"))

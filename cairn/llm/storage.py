@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def carrying(frame: DataFrame, names: list[str], added: str) -> StructType:
+    """The schema of a result that carries columns of a frame along and adds some of its own."""
+    return StructType([StructField(name, frame.schema[name].dataType) for name in names] + StructType.fromDDL(added).fields)
+
+
 def written(frame: DataFrame, label: str) -> DataFrame:
     """Write the rows once and read them from there: later steps neither repeat the work nor lose it with an executor.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.storage import written
+from cairn.llm.storage import carrying, written
 from cairn.llm.words import SPACED, column_words, window_hashes
 
 #: Perfect difference covers: period and positions.
@@ -156,5 +156,5 @@ def _without(rows: DataFrame, repeated: DataFrame, window: int, single_spaces: b
                 new = {"n_words": words.counts, "n_removed": removed, "text": text}
                 yield pa.RecordBatch.from_pydict({name: new[name] if name in new else words.spread(batch.column(name)) for name in columns.names})
 
-    columns = rows.drop("row_key", "text").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "text": F.lit("")}).schema
+    columns = carrying(rows, [name for name in rows.columns if name not in ("row_key", "text")], "n_words long, n_removed long, text string")
     return rows.join(repeated.hint("shuffle_hash"), "row_key", "left").mapInArrow(cut, columns)
