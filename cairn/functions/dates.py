@@ -44,18 +44,19 @@ def instant_utc(c: Column) -> Column:
     """
     t = F.trim(c)
     zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
-    local = F.try_to_timestamp(zoned).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    return utc_wall_clock(F.try_to_timestamp(zoned))
 
 
 def utc_instant(wall_clock_utc: Column) -> Column:
     """A UTC wall-clock timestamp (without zone) as the instant it names, whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock_utc).cast("timestamp")
+    return F.concat(wall_clock_utc.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def utc_wall_clock(instant: Column) -> Column:
     """An instant as UTC wall-clock time (without zone), whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    # An hour that the session's clock shows twice would be lost on the way over its wall clock.
+    since = F.make_dt_interval(secs=(F.unix_micros(instant.cast("timestamp")).cast("decimal(18,0)") / 1000000).cast("decimal(18,6)"))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since
 
 
 def month_start(c: Column) -> Column:

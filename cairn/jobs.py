@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.streaming import outbox as outbox_stream
 from cairn.streaming import telematics
-from cairn.plans import finance, fleet, haulage, org, outbox, payroll, quality, reports, safety, snapshots, star, warehouse, workforce
+from cairn.plans import finance, fleet, haulage, office, org, outbox, payroll, quality, reports, safety, sales, snapshots, star, warehouse, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,6 +85,11 @@ JOBS: dict[str, Job] = {
     "replicate_source_tables": warehouse.replicate_source_tables,
     "warehouse_build": warehouse.warehouse_build,
     "erp_sync_star": star.erp_sync_star,
+    "net_sales": sales.net_sales,
+    "change_order_summary": office.change_order_summary,
+    "applicant_status": office.applicant_status,
+    "open_vacancies": office.open_vacancies,
+    "manual_inputs": office.manual_inputs,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }

@@ -171,7 +171,7 @@ def vehicle_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings of registered vehicles as position, status, trigger, door and alert events."""
     vins = registered_vins(read_table(spark, base_dir, "vehicles"))
     s = read_table(spark, base_dir, "vehicle_status").select(
-        "feed", "vin", "created_at", "trigger_type", "door_status", "tell_tales", "position"
+        "feed", F.upper(F.trim("vin")).alias("vin"), "created_at", "trigger_type", "door_status", "tell_tales", "position"
     )
     s = s.join(vins, s.vin == vins.vin, "left_semi").dropDuplicates(["vin", "created_at"])
     lat = F.col("position.latitude")

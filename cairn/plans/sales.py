@@ -9,12 +9,13 @@ lines and credit-note lines together with the credit amounts negated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.operators.fields import conform, map_fields
 from cairn.operators.loading import load_summary
+from cairn.sources import read_table
 
 # Workbook header -> target field, for both invoice and credit-note sheets.
 SALES_FIELDS = {
@@ -28,9 +29,9 @@ SALES_FIELDS = {
 }
 
 SALES_SCHEMA = T.StructType([
-    T.StructField("invoice_number", T.StringType(), False, {"maxLength": 40}),
-    T.StructField("line_number", T.StringType(), False, {"maxLength": 20}),
-    T.StructField("customer_code", T.StringType(), False, {"maxLength": 40}),
+    T.StructField("invoice_number", T.StringType(), False),
+    T.StructField("line_number", T.StringType(), False),
+    T.StructField("customer_code", T.StringType(), False),
     T.StructField("posted_date", T.DateType(), False),
     T.StructField("due_date", T.DateType(), True),
     T.StructField("line_total", T.DecimalType(20, 4), False),
@@ -58,23 +59,23 @@ def invoice_workbook_load(invoices: DataFrame, credits: DataFrame, max_error_rat
     return parts[0].unionByName(parts[1])
 
 
-def net_sales(typed: DataFrame) -> DataFrame:
-    """Net totals by year and customer from accepted invoice and credit lines (credits negated).
+def net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net amount and gross profit by year and by customer: invoice lines less credit-note lines.
 
-    Customers whose net total is zero are left out; the year rows
-    (``customer_code`` NULL) carry the net total of the year.
+    Lines that were landed twice count once and an unknown profit as 0.
+    Customers whose net amount is zero are left out; the year rows
+    (``customer_code`` NULL, ``level`` year) hold the totals of all lines.
     """
-    lines = typed.filter(F.col("reject_reason").isNull()).select(
-        F.year("posted_date").alias("year"),
-        "customer_code",
-        F.when(F.col("kind") == "credit", -F.col("line_total")).otherwise(F.col("line_total")).alias("amount"),
-        "kind",
-    )
+    lines = read_table(spark, base_dir, "sales_lines").select("line_id", "record_type", "posted_on", "customer_code", "line_total", "gross_profit").distinct()
+    credit = F.lower(F.trim("record_type")) == "credit"
+    signed = [F.when(credit, -F.col(name)).otherwise(F.col(name)).alias(name) for name in ("line_total", "gross_profit")]
+    lines = lines.select(F.year("posted_on").alias("year"), "customer_code", credit.alias("credit"), *signed)
     measures = [
-        F.sum("amount").cast("decimal(20,4)").alias("net_amount"),
-        F.count_if(F.col("kind") == "invoice").alias("invoice_lines"),
-        F.count_if(F.col("kind") == "credit").alias("credit_lines"),
+        F.sum("line_total").cast("decimal(20,4)").alias("net_amount"),
+        F.coalesce(F.sum("gross_profit"), F.lit(0)).cast("decimal(20,4)").alias("net_profit"),
+        F.count_if(~F.col("credit")).alias("invoice_lines"),
+        F.count_if("credit").alias("credit_lines"),
     ]
-    by_customer = lines.groupBy("year", "customer_code").agg(*measures).filter(F.col("net_amount") != 0)
-    by_year = lines.groupBy("year").agg(*measures).withColumn("customer_code", F.lit(None).cast("string"))
+    by_customer = lines.groupBy(F.lit("customer").alias("level"), "year", "customer_code").agg(*measures).where("net_amount <> 0")
+    by_year = lines.groupBy(F.lit("year").alias("level"), "year").agg(*measures).withColumn("customer_code", F.lit(None).cast("string"))
     return by_year.unionByName(by_customer)

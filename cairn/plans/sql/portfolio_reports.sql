@@ -9,12 +9,9 @@ WITH cur AS (
 ), m AS (
   SELECT company_id, project_number, measure, period, amount_ytd,
          CASE WHEN NOT ok THEN NULL
-              ELSE amount_ytd - coalesce((
-                SELECT p.amount_ytd FROM v p
-                WHERE p.ok AND p.company_id = v.company_id AND p.project_number IS NOT DISTINCT FROM v.project_number
-                  AND p.measure = v.measure AND p.yr = v.yr AND p.period < v.period
-                ORDER BY p.period DESC LIMIT 1), 0) END AS month_amount
-  FROM v
+              WHEN lag(period) OVER w IS NULL THEN amount_ytd
+              ELSE amount_ytd - lag(amount_ytd) OVER w END AS month_amount
+  FROM v WINDOW w AS (PARTITION BY company_id, project_number, measure, yr, ok ORDER BY period)
 ), w AS (
   SELECT company_id, project_number, period,
     max(CASE WHEN measure = 'income' THEN month_amount END) AS income,

@@ -1,7 +1,7 @@
 -- Position, status, trigger, door and alert events from readings of registered vehicles.
 WITH r AS (
-  SELECT DISTINCT ON (vin, created_at) * FROM vehicle_status
-  WHERE vin IN (SELECT upper(trim(vin)) FROM vehicles WHERE vin IS NOT NULL)
+  SELECT DISTINCT ON (upper(trim(vin)), created_at) * REPLACE (upper(trim(vin)) AS vin) FROM vehicle_status
+  WHERE upper(trim(vin)) IN (SELECT upper(trim(vin)) FROM vehicles WHERE vin IS NOT NULL)
 ), e AS (
   SELECT *, position IS NOT NULL AND position.latitude IS NOT NULL AND position.longitude IS NOT NULL AS hp,
          vin || '_' || strftime(created_at, '%Y-%m-%d %H:%M:%S.%f') AS event_id FROM r

@@ -81,6 +81,25 @@ RAW_SCHEMAS: dict[str, str] = {
         "processed_result string, processed_result_error string, integration_url string, "
         "integration_request_method string, integration_payload string"
     ),
+    "change_orders": (
+        "case_id bigint, case_number string, project_number string, case_type string, status string, title string, "
+        "created_at timestamp_ntz, modified_at timestamp_ntz, total_amount decimal(20,4), "
+        "accepted_amount decimal(20,4), declined_amount decimal(20,4), unhandled_amount decimal(20,4)"
+    ),
+    "office_records": (
+        "feed string, record_id bigint, recorded_at timestamp_ntz, valid_to timestamp_ntz, title string, "
+        "published_on date, deadline date, employee_id string, "
+        "layers array<struct<dimension: string, option_id: string, text: string>>, vacancy_id bigint, "
+        "applied_at timestamp_ntz, channel string, application_id bigint, status string, reason string, year int, "
+        "month string, department_id bigint, project_number string, rented_hours decimal(20,4), "
+        "subcontractor_hours decimal(20,4), rented_headcount decimal(20,4), injury_absence_days decimal(20,4), "
+        "residual_waste decimal(20,4), total_waste decimal(20,4)"
+    ),
+    "sales_lines": (
+        "line_id bigint, record_type string, document_number string, posted_on date, customer_code string, "
+        "customer_name string, item_code string, item_group string, quantity decimal(20,4), "
+        "line_total decimal(20,4), gross_profit decimal(20,4)"
+    ),
 }
 
 

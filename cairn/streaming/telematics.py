@@ -68,34 +68,41 @@ def latest_position_updates(readings: DataFrame) -> DataFrame:
 def accepted_odometer_readings(readings: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Readings received at most ``lateness`` after creation, with a positive odometer."""
     on_time = F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {lateness}")
+    # A clock that runs ahead must not move the watermark past the readings of other vehicles.
+    seen = F.least("created_at", "received_at")
     return readings.filter(on_time & (F.col("odometer_m") > 0)).select(
-        "vin", "created_at", utc_instant(F.col("created_at")).alias("event_ts"), "odometer_m", "engine_hours"
+        "vin", "created_at", utc_instant(seen).alias("event_ts"), "odometer_m", "engine_hours"
     )
 
 
-def daily_usage_aggregate(readings: DataFrame) -> DataFrame:
-    """Per vin and day: readings, km (last minus first odometer) and engine hours."""
-    g = readings.groupBy("vin", F.window("event_ts", "1 day").alias("w")).agg(
+def daily_usage_parts(readings: DataFrame) -> DataFrame:
+    """Per vin, day and day of arrival of early-dated readings: what the day's figures are made of."""
+    return readings.groupBy("vin", F.to_date("created_at").alias("day"), F.window("event_ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.max_by("odometer_m", "created_at").alias("_last"),
-        F.min_by("odometer_m", "created_at").alias("_first"),
-        F.max("engine_hours").alias("_eh_max"),
-        F.min("engine_hours").alias("_eh_min"),
+        F.max(F.struct("created_at", "odometer_m")).alias("last"),
+        F.min(F.struct("created_at", "odometer_m")).alias("first"),
+        F.max("engine_hours").alias("most_hours"),
+        F.min("engine_hours").alias("least_hours"),
     )
-    km = F.round((F.col("_last") - F.col("_first")).cast("decimal(20,0)") / F.lit(1000), 2).cast("double")
-    return g.select(
-        "vin",
-        F.to_date(utc_wall_clock(F.col("w.start"))).alias("day"),
-        "readings",
-        km.alias("km"),
-        (F.col("_eh_max") - F.col("_eh_min")).alias("engine_hours"),
+
+
+def daily_usage_totals(parts: DataFrame) -> DataFrame:
+    """Per vin and day: readings, km (last minus first odometer) and engine hours."""
+    g = parts.groupBy("vin", "day").agg(
+        F.sum("readings").alias("readings"),
+        F.max("last").alias("last"),
+        F.min("first").alias("first"),
+        (F.max("most_hours") - F.min("least_hours")).alias("engine_hours"),
     )
+    metres = F.col("last.odometer_m") - F.col("first.odometer_m")
+    km = F.round(metres.cast("decimal(20,0)") / F.lit(1000), 2).cast("double")
+    return g.select("vin", "day", "readings", km.alias("km"), "engine_hours")
 
 
 def daily_usage_batch(readings: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Batch twin of the streaming daily usage."""
     acc = accepted_odometer_readings(readings, lateness).dropDuplicates(["vin", "created_at"])
-    return daily_usage_aggregate(acc)
+    return daily_usage_totals(daily_usage_parts(acc))
 
 
 def start_latest_position(readings: DataFrame, state_dir: str, available_now: bool = True):
@@ -123,7 +130,7 @@ def start_daily_usage(readings: DataFrame, state_dir: str, lateness: str = LATEN
     )
     log = BatchLog(readings.sparkSession, os.path.join(state_dir, "updates"))
     q = (
-        daily_usage_aggregate(acc)
+        daily_usage_parts(acc)
         .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .foreachBatch(log.write)
@@ -134,8 +141,9 @@ def start_daily_usage(readings: DataFrame, state_dir: str, lateness: str = LATEN
 def daily_usage_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Final per vin and day rows: each group's row from its latest micro-batch."""
     updates = BatchLog(spark, os.path.join(state_dir, "updates")).read()
-    latest = updates.groupBy("vin", "day").agg(F.max_by(F.struct("readings", "km", "engine_hours"), "batch_id").alias("r"))
-    return latest.select("vin", "day", "r.*")
+    part = F.struct("readings", "last", "first", "most_hours", "least_hours")
+    latest = updates.groupBy("vin", "day", "w").agg(F.max_by(part, "batch_id").alias("r"))
+    return daily_usage_totals(latest.select("vin", "day", "r.*"))
 
 
 def start_status_history(readings: DataFrame, state_dir: str, available_now: bool = True):

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "org_units", "employees", "payroll_lines", "vehicles", "vehicle_status", "incidents",
     "receivables", "ledger_balances", "work_order_lines", "weigh_tickets", "outbox_events",
-    "delivery_log",
+    "delivery_log", "change_orders", "office_records", "sales_lines",
 ]
 
 
@@ -21,8 +21,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (decimal.Decimal, float)):
-        f = float(v)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() + 0
+    if isinstance(v, float):
+        f = v
         if f != f:
             return "nan"
         return round(f, 6) + 0.0

@@ -262,3 +262,36 @@ def test_department_segments_latest_start_wins_then_resumes(spark):
     got = sorted(map(tuple, hr.department_on_day(facts, "emp", "d", iv).collect()), key=str)
     assert got == sorted([("e", DAY(2024, 3, 15), 2, 20), ("e", DAY(2024, 3, 15), 2, 20), ("f", DAY(2024, 2, 1), None, None),
                           (None, DAY(2024, 1, 1), None, None)], key=str)
+
+
+def test_haulage_totals_keep_all_places(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from cairn.plans.haulage import line_margins
+    from cairn.sources.tables import RAW_SCHEMAS
+
+    amounts = [Decimal(x) for x in ("2.3457", "1.2345", "0.1111", "0.0003")]
+    row = (1, 1, "p", None, "a", 1, "x", "r", "t", *amounts, datetime(2025, 1, 1))
+    found = line_margins(spark.createDataFrame([row], RAW_SCHEMAS["work_order_lines"])).first()
+    quantity, price, settlement, disposal = amounts
+    assert found.total_price == price * quantity
+    assert found.total_margin == (price - (settlement + Decimal("1.1") * disposal)) * quantity
+
+
+def test_instants_in_the_hour_that_occurs_twice(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from cairn.functions.dates import instant_utc, utc_instant, utc_wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = spark.createDataFrame([("2024-11-03T05:30:00Z",), ("2024-11-03T06:30:00Z",), ("1969-12-31T23:59:59.5Z",)], "t string")
+        found = texts.select(instant_utc(F.col("t")).alias("t")).withColumn("back", utc_wall_clock(utc_instant(F.col("t")))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = [datetime(2024, 11, 3, 5, 30), datetime(2024, 11, 3, 6, 30), datetime(1969, 12, 31, 23, 59, 59, 500000)]
+    assert [row.t for row in found] == expected and [row.back for row in found] == expected

@@ -3,7 +3,9 @@ their batch twins."""
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from cairn.plans import fleet, outbox
 from cairn.sources import read_table
 from cairn.streaming import outbox as outbox_stream
+from cairn.sources.tables import RAW_SCHEMAS
 from cairn.streaming import telematics
 
 
@@ -101,3 +104,24 @@ def test_enqueue_stream_equals_batch_enqueue(spark, staged):
     got = outbox_stream.store_table(spark, state).select("event_id", "event_type", "event_created_at", "event_data")
     want = outbox.enqueue_events(spark, src).drop("batch_no")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_clock_that_runs_ahead_drops_no_other_reading(spark, tmp_path):
+    """Made-up readings: in the first micro-batch one vehicle's clock is 60 days ahead."""
+    start, rows = datetime(2025, 5, 1, 8), []
+    for day in range(4):
+        for hour in range(3):
+            at = start + timedelta(days=day, hours=hour)
+            rows.append(("N", at, at + timedelta(minutes=1), 1000 * (10 * day + hour + 1), float(10 * day + hour)))
+    ahead = [("F", start + timedelta(days=60), start + timedelta(minutes=2), 5000, 1.0), ("F", start + timedelta(days=60, hours=1), start + timedelta(days=2), 9000, 3.0)]
+    rows = sorted(rows + ahead, key=lambda row: row[2])
+    names = ["vin", "created_at", "received_at", "odometer_m", "engine_hours"]
+    for k, row in enumerate(rows):
+        table = pa.table({name: [value] for name, value in zip(names, row)})
+        pq.write_table(table, tmp_path / f"vehicle_status-{k:03d}.parquet")
+        os.utime(tmp_path / f"vehicle_status-{k:03d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    state = tempfile.mkdtemp(prefix="cairn-stream-")
+    telematics.start_daily_usage(telematics.read_readings(spark, str(tmp_path), 2), state).awaitTermination()
+    found = sorted(map(tuple, telematics.daily_usage_table(spark, state).collect()))
+    batch = telematics.daily_usage_batch(spark.read.schema(RAW_SCHEMAS["vehicle_status"]).parquet(str(tmp_path)))
+    assert found == sorted(map(tuple, batch.collect())) and len(found) == 5
