@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.streaming import outbox as outbox_stream
 from cairn.streaming import telematics
-from cairn.plans import finance, fleet, haulage, office, org, outbox, payroll, quality, reports, safety, sales, snapshots, star, warehouse, workforce
+from cairn.plans import erp, finance, fleet, haulage, office, org, outbox, payroll, quality, reports, safety, sales, snapshots, star, warehouse, workforce
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -90,6 +90,11 @@ JOBS: dict[str, Job] = {
     "applicant_status": office.applicant_status,
     "open_vacancies": office.open_vacancies,
     "manual_inputs": office.manual_inputs,
+    "customer_master": sales.customer_master,
+    "vehicle_trips": fleet.vehicle_trips,
+    "incident_create_payloads": safety.incident_create_payloads,
+    "project_scorecard": reports.project_scorecard,
+    "erp_project_ledger": erp.erp_project_ledger,
     "org_hierarchy": org.org_hierarchy,
     "resolve_external_ids": org.resolve_external_ids,
 }

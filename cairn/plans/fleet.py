@@ -267,3 +267,46 @@ def vehicle_reading_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "latitude",
         "longitude",
     )
+
+
+def vehicle_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips per vehicle, from ignition on to the next ignition off, with duration, distance and drivers.
+
+    Whether a trip is running at a reading depends on the ignition event before
+    it, however long ago.  What earlier days leave behind comes from a table
+    with one row per vehicle and day, so no task needs all readings of a
+    vehicle.  A trip that is never switched off has no end and runs to the
+    last reading.  Readings without a VIN belong to no trip.
+    """
+    ignition = F.when(F.col("trigger_type").isin("IGNITION_ON", "IGNITION_OFF"), F.col("trigger_type") == "IGNITION_ON")
+    day = Window.partitionBy("vin", "day").orderBy("created_at")
+    readings = (
+        read_table(spark, base_dir, "vehicle_status")
+        .select("vin", F.to_date("created_at").alias("day"), "created_at", ignition.alias("on"), "odometer_m", "driver_id")
+        .repartition("vin", "day")
+        .dropDuplicates(["vin", "day", "created_at"])
+        .withColumn("was_on", F.last("on", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+
+    days = readings.groupBy("vin", "day").agg(
+        F.max_by("on", F.when(F.col("on").isNotNull(), F.col("created_at"))).alias("left_on"),
+        F.max(F.when(F.col("on") & ~F.col("was_on"), F.col("created_at"))).alias("last_start"),
+        F.min(F.when(F.col("on") & F.col("was_on").isNull(), F.col("created_at"))).alias("first_on"),
+    )
+    before = Window.partitionBy("vin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("on_before", F.coalesce(F.last("left_on", ignorenulls=True).over(before), F.lit(False)))
+    days = days.withColumn("last_start", F.coalesce("last_start", F.when(~F.col("on_before"), F.col("first_on"))))
+    days = days.select("vin", "day", "on_before", F.last("last_start", ignorenulls=True).over(before).alias("start_before"))
+
+    readings = readings.join(days, ["vin", "day"]).withColumn("running", F.coalesce("was_on", "on_before"))
+    start = F.last(F.when(F.col("on") & ~F.col("running"), F.col("created_at")), ignorenulls=True)
+    trips = readings.withColumn("started_at", F.coalesce(start.over(day.rowsBetween(Window.unboundedPreceding, 0)), "start_before")).where("running or on")
+    driven = F.when(F.col("odometer_m") > 0, F.col("created_at"))
+    span = (F.max("created_at") - F.min("created_at")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return trips.groupBy("vin", "started_at").agg(
+        F.max(F.when(~F.col("on"), F.col("created_at"))).alias("ended_at"),
+        F.count("*").alias("readings"),
+        (span / 60).alias("minutes"),
+        ((F.max_by("odometer_m", driven) - F.min_by("odometer_m", driven)) / 1000).alias("km"),
+        F.count_distinct("driver_id").alias("drivers"),
+    )

@@ -7,6 +7,8 @@ aggregated before parts are stacked or aligned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cairn.functions.dates import period_is_valid, period_start
 from cairn.functions.keys import surrogate_key
 from cairn.functions.text import blank_to_null
 from cairn.operators.history import replay_by_check
-from cairn.plans import finance, hr, payroll, safety, workforce
+from cairn.plans import finance, haulage, hr, office, payroll, safety, workforce
 from cairn.plans.org import unit_levels
 from cairn.sources import read_table
 
@@ -301,3 +303,29 @@ def incident_return_sync(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("valid_from") == first, "new").otherwise("changed").alias("change"),
     )
 
+
+
+def project_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours, haulage margin, accepted change orders, EBIT and safety cases of each project and month.
+
+    The measures are stacked and then summed, so rows of one source never
+    multiply those of another.  Rows without a project or date are left out.
+    """
+
+    def measure(rows: DataFrame, day: str, name: str, amount: Column) -> DataFrame:
+        placed = rows.select(F.trim(F.col("project_number").cast("string")).alias("project_number"), F.trunc(day, "month").alias("month"), amount.alias(name))
+        return placed.where("project_number != '' and month is not null")
+
+    hours = payroll.project_daily_hours(spark, base_dir).where("category in ('Ordinary', 'Overtime')")
+    orders = office.change_order_summary(spark, base_dir).where("period_kind = 'month'")
+    cases = safety.incident_details(spark, base_dir).select("case_id", "project_number", "occurred_date").distinct()
+    parts = [
+        measure(hours, "work_date", "hours", F.col("hours")),
+        measure(haulage.load_profitability(spark, base_dir), "work_date", "haulage_margin", F.col("total_margin")),
+        measure(orders, "period", "accepted_amount", F.col("accepted_amount")),
+        measure(finance.portfolio_reports(spark, base_dir), "period_date", "ebit", F.col("ebit")),
+        measure(cases, "occurred_date", "incidents", F.lit(1)),
+    ]
+    types = {"hours": "decimal(20,4)", "haulage_margin": "decimal(38,10)", "accepted_amount": "decimal(20,4)", "ebit": "decimal(20,4)", "incidents": "bigint"}
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.groupBy("project_number", "month").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in types.items()])

@@ -79,3 +79,15 @@ def net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     by_customer = lines.groupBy(F.lit("customer").alias("level"), "year", "customer_code").agg(*measures).where("net_amount <> 0")
     by_year = lines.groupBy(F.lit("year").alias("level"), "year").agg(*measures).withColumn("customer_code", F.lit(None).cast("string"))
     return by_year.unionByName(by_customer)
+
+
+def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer of the receivables and sales feeds with a key, the latest name and the feeds that know it."""
+    billed = read_table(spark, base_dir, "receivables").select(F.trim("customer_id").alias("customer_id"), F.lit("receivables").alias("feed"))
+    name = F.nullif(F.trim("customer_name"), F.lit(""))
+    sold = read_table(spark, base_dir, "sales_lines").select(
+        F.trim("customer_code").alias("customer_id"), F.lit("sales").alias("feed"), F.when(name.isNotNull(), F.struct("posted_on", "line_id", name.alias("name"))).alias("named")
+    )
+    customers = billed.unionByName(sold, allowMissingColumns=True).where("customer_id != ''").groupBy("customer_id")
+    known = customers.agg(F.max("named").alias("latest"), *[F.bool_or(F.col("feed") == feed).alias(f"in_{feed}") for feed in ("receivables", "sales")])
+    return known.select("customer_id", F.md5("customer_id").alias("customer_key"), "latest.name", "in_receivables", "in_sales")

@@ -100,6 +100,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "customer_name string, item_code string, item_group string, quantity decimal(20,4), "
         "line_total decimal(20,4), gross_profit decimal(20,4)"
     ),
+    "erp_pages": "stream string, page_no int, fetched_at timestamp_ntz, parent_id string, body string",
 }
 
 
