@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,16 +46,20 @@ def clean_name(name: str) -> str:
 
 
 def clean_frame(df: DataFrame) -> DataFrame:
-    """Clean names, NaN to NULL in floating columns, impossible dates to NULL."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(~F.isnan(c), c)
-        elif isinstance(f.dataType, T.DateType):
-            c = F.when(c.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date")), c)
-        cols.append(c.alias(clean_name(f.name)))
-    return df.select(*cols)
+    """Clean names, NaN to NULL in floating values, impossible dates to NULL, also inside structs and arrays."""
+    return df.select(*[_clean_value(F.col(f"`{f.name}`"), f.dataType).alias(clean_name(f.name)) for f in df.schema.fields])
+
+
+def _clean_value(c: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(c), c)
+    if isinstance(kind, T.DateType):
+        return F.when(c.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date")), c)
+    if isinstance(kind, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_clean_value(c.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(c, lambda item: _clean_value(item, kind.elementType))
+    return c
 
 
 def replicate(
@@ -78,7 +82,7 @@ def replicate(
             target_rows = spark.read.parquet(path).count()
             status, error = ("success" if source_rows == target_rows else "count_mismatch"), None
         except Exception as exc:  # one failing table must not stop the others
-            source_rows, target_rows, status, error = None, None, "failed", f"{type(exc).__name__}: {exc}"[:500]
+            source_rows, target_rows, status, error = None, None, "failed", f"{type(exc).__name__}: {exc}"
         return (name, clean_name(name), status, source_rows, target_rows, error, round(time.time() - started, 3))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -176,7 +180,9 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
     Tables of one layer are independent, so up to ``parallelism`` of them are
     written at once (Spark schedules the concurrent jobs on the cluster).
     The employee daily status is written once in the mart layer and the
-    reports built on it read the written table.
+    reports built on it read the written table.  A table that fails keeps its
+    row, with the error, and the others go on; reports that would have read it
+    compute their input themselves.
     """
     from cairn.jobs import JOBS
 
@@ -186,21 +192,29 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
     def build(layer: str, name: str) -> tuple:
         started = time.time()
         path = os.path.join(root, layer, name)
+        try:
+            table = write(name, path)
+            return name, table, (layer, name, path, table.count(), round(time.time() - started, 3), None)
+        except Exception as exc:  # one failing table must not stop the others
+            return name, None, (layer, name, path, None, round(time.time() - started, 3), f"{type(exc).__name__}: {exc}")
+
+    def write(name: str, path: str) -> DataFrame:
         reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
         df = JOBS[name](spark, base_dir, **reuse)
         writer = df.write.mode("errorifexists")
         if name in MONTH_PARTITIONED:
             df = df.withColumn("month_key", F.date_format(F.col(MONTH_PARTITIONED[name]), "yyyy-MM"))
-            writer = df.repartition("month_key").write.mode("errorifexists").partitionBy("month_key")
+            # Adaptive execution splits the months that are large over several tasks.
+            writer = df.hint("rebalance", "month_key").write.mode("errorifexists").partitionBy("month_key")
         writer.parquet(path)
-        table = spark.read.parquet(path)
-        return name, table, (layer, name, path, table.count(), round(time.time() - started, 3))
+        return spark.read.parquet(path)
 
     rows = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for layer, names in build_order():
             for name, table, row in pool.map(lambda n, lay=layer: build(lay, n), names):
-                written[name] = table
+                if table is not None:
+                    written[name] = table
                 rows.append(row)
             if layer == "staging":
                 # The violating rows of every declared data test are kept beside
@@ -209,4 +223,4 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
                 from cairn.plans.quality import source_rules, source_tables
 
                 write_violations(source_tables(spark, base_dir), source_rules(), os.path.join(root, "quality"))
-    return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double")
+    return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint, seconds double, error string")

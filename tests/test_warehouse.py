@@ -74,3 +74,20 @@ def test_star_facts_reference_their_dimensions(spark, sf0001):
         key = df.columns[0]
         if name.startswith("dim_"):
             assert df.count() == df.select(key).distinct().count(), name
+
+
+def test_build_goes_on_after_a_failing_table(spark, sf0001, monkeypatch):
+    def broken(spark, landing):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(warehouse, "build_order", lambda: [("core", ["org_hierarchy", "vehicle_master"]), ("mart", ["vehicle_alerts"])])
+    monkeypatch.setitem(JOBS, "vehicle_master", broken)
+    out = {r.table_name: r for r in warehouse.warehouse_build(spark, sf0001).collect()}
+    assert "made up for the test" in out["vehicle_master"].error and out["vehicle_master"].rows is None
+    assert out["vehicle_alerts"].error is None and out["org_hierarchy"].rows > 0
+
+
+def test_cleaning_reaches_into_structs(spark):
+    rows = spark.sql("select named_struct('x', double('NaN'), 'y', array(double('NaN'), 1d)) as p union all select null")
+    found = {r.p and (r.p.x, tuple(r.p.y)) for r in warehouse.clean_frame(rows).collect()}
+    assert found == {None, (None, (None, 1.0))}
