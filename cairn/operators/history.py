@@ -2,9 +2,9 @@
 
 Two ways to build the same history:
 
-* ``apply_*`` functions take the written history and one new batch and
-  return the new history.  A nightly run calls one of them once, writes the
-  result to a fresh folder (``HistoryStore``) and so can resume after a stop.
+* ``apply_*`` functions take the written history, or only its open versions,
+  and one new batch and return them with the batch applied.  A nightly run
+  does so once through a ``HistoryStore`` and can resume after a stop.
 * ``replay_*`` functions take a whole backlog of batches and compute the
   versions that applying them one by one in order would give.  They are
   window computations partitioned by key, so a backfill over years of
@@ -16,11 +16,13 @@ never overlap (``valid_to`` of one is ``valid_from`` of the next).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.attempts import AttemptLog
 from cairn.operators.dedup import latest_per_key
 
 
@@ -172,36 +174,44 @@ def insert_new_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str], f
 
 
 class HistoryStore:
-    """A history table kept as one write-once folder per applied batch.
-
-    ``apply`` writes the new history as a new attempt folder and only then
-    commits it (``cairn.operators.attempts``); ``latest`` reads the newest
-    committed batch, so a run stopped mid-write resumes from the last
-    complete history, a batch already applied is skipped, and nothing
-    written earlier is replaced or deleted.  Batch ids must sort in applying
-    order (for example zero-padded numbers or ISO timestamps).
+    """A history table to which batches are applied one by one.
+
+    Each batch stores the versions that are open after it and those that it
+    closed; versions closed earlier stay where they are.  So a nightly run
+    reads and writes the open versions, not the whole history.  A table without
+    ``valid_to`` counts as open.
+
+    A batch is committed when complete (``cairn.operators.attempts``): a
+    stopped run resumes from the last complete history, and a batch already
+    applied is skipped.  Batch ids must sort in applying order (for example
+    zero-padded numbers or ISO timestamps).
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        from cairn.operators.attempts import AttemptLog
-
-        self.spark = spark
-        self.root = root
         self.log = AttemptLog(spark, root)
 
     def applied_batches(self) -> list[str]:
-        return sorted(u[len("batch="):] for u in self.log.committed() if u.startswith("batch="))
+        return sorted(u[len("batch="):] for u in self.log.committed())
 
-    def latest(self) -> DataFrame | None:
+    def open_versions(self) -> DataFrame | None:
+        """What the next batch is applied to; None before the first."""
         done = self.applied_batches()
-        if not done:
-            return None
-        return self.spark.read.parquet(self.log.committed()[f"batch={done[-1]}"])
+        return self.log.read("open", [f"batch={done[-1]}"]).drop("batch") if done else None
 
-    def apply(self, batch_id: str, new_history: DataFrame) -> None:
-        if batch_id in self.applied_batches():
-            return
-        self.log.write(f"batch={batch_id}", new_history)
+    def latest(self) -> DataFrame | None:
+        """The whole history; None before the first batch."""
+        current = self.open_versions()
+        return current.unionByName(self.log.read("closed").drop("batch")) if current is not None else None
+
+    def apply(self, batch_id: str, step: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Store what ``step`` makes of the open versions, unless the batch has been applied."""
+        if batch_id not in self.applied_batches():
+            rows = step(self.open_versions()).persist(StorageLevel.MEMORY_AND_DISK)
+            closed = F.col("valid_to").isNotNull() if "valid_to" in rows.columns else F.lit(False)
+            try:
+                self.log.write(f"batch={batch_id}", open=rows.filter(~closed), closed=rows.filter(closed))
+            finally:
+                rows.unpersist()
 
 
 def current_rows(history: DataFrame, drop_deleted: bool = True, deleted_col: str = "is_deleted") -> DataFrame:
@@ -277,6 +287,10 @@ def stage_changes(
     return upsert(state, out.select(*state.columns), [key])
 
 
+class IncompleteExtract(ValueError):
+    """Raised instead of applying deletions from an extract that lacks rows."""
+
+
 def apply_full_extract(
     history: DataFrame,
     extract: DataFrame,
@@ -284,6 +298,7 @@ def apply_full_extract(
     tracked: Sequence[str],
     run_ts: Column,
     deletes: str = "tombstone",
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Apply one complete extract to a history with ``is_deleted`` (check strategy).
 
@@ -291,9 +306,13 @@ def apply_full_extract(
     back after deletion, or a tracked value changed; the version it replaces
     closes at ``run_ts``.  A key with a live version that is missing from the
     extract closes at ``run_ts``; with ``deletes="tombstone"`` a deleted row
-    carrying its last values opens at the same time.  Call it only with a
-    complete extract: an empty one would close every key.
+    carrying its last values opens at the same time.  An extract that is empty
+    or has fewer rows than the source said (``expected_rows``) is incomplete:
+    it raises ``IncompleteExtract``, as it would close keys that still live.
     """
+    rows = extract.count()
+    if rows < max(1, expected_rows or 0):
+        raise IncompleteExtract(f"extract has {rows} rows, expected {expected_rows or 'some'}")
     ts = run_ts.cast("timestamp_ntz")
     b = latest_per_key(extract.dropDuplicates([*keys, *tracked]), keys, [F.lit(1)]).select(*keys, *tracked)
     cur = history.filter(F.col("valid_to").isNull())

@@ -18,9 +18,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.attempts import AttemptLog
+
 
 def reject_reasons(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule whose predicate holds (a failure), else NULL."""
@@ -61,15 +63,18 @@ class LoadResult:
 
 def load_with_budget(
     typed: DataFrame,
-    target_path: str,
-    quarantine_path: str,
+    folder: str,
+    load_id: str,
     reason_col: str = "reject_reason",
     max_error_rate: float = 0.5,
 ) -> LoadResult:
-    """Append accepted rows to the target and rejected rows (with reason) to quarantine.
+    """Add accepted rows, and rejected rows with their reason, to the tables kept in a folder.
 
+    Both are committed together, once per ``load_id``: a load that was stopped
+    can be repeated, and one that is repeated after its commit changes nothing.
     The status is computed first; an ``error`` load writes nothing and raises.
     """
+    log = AttemptLog(typed.sparkSession, folder)
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = load_summary(typed, reason_col, max_error_rate).first()
@@ -78,9 +83,15 @@ def load_with_budget(
             raise LoadFailed(
                 f"load rejected: {result.rejected} of {result.accepted + result.rejected} rows failed"
             )
-        typed.filter(F.col(reason_col).isNull()).drop(reason_col).write.mode("append").parquet(target_path)
-        if result.rejected:
-            typed.filter(F.col(reason_col).isNotNull()).write.mode("append").parquet(quarantine_path)
+        if f"load={load_id}" not in log.committed():
+            accepted = typed.filter(F.col(reason_col).isNull()).drop(reason_col)
+            log.write(f"load={load_id}", accepted=accepted, rejected=typed.filter(F.col(reason_col).isNotNull()))
         return result
     finally:
         typed.unpersist()
+
+
+def loaded_rows(spark: SparkSession, folder: str, table: str = "accepted") -> DataFrame | None:
+    """The accepted (or rejected) rows of all committed loads; None before the first."""
+    rows = AttemptLog(spark, folder).read(table)
+    return rows.drop("load") if rows is not None else None

@@ -460,7 +460,7 @@ def payroll_current_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def run_current_records(batch: DataFrame, store, batch_id: str) -> DataFrame:
+def run_current_records(batch: DataFrame, store, batch_id: str) -> None:
     """Nightly step: upsert one landed payroll extract into the kept current-records table.
 
     Within the extract the latest modification per record wins; its rows
@@ -470,10 +470,5 @@ def run_current_records(batch: DataFrame, store, batch_id: str) -> DataFrame:
     """
     from cairn.operators.history import upsert
 
-    if batch_id in store.applied_batches():
-        return store.latest()
     latest = current_records(batch)
-    previous = store.latest()
-    merged = latest if previous is None else upsert(previous, latest.select(*previous.columns), ["record_id"])
-    store.apply(batch_id, merged)
-    return store.latest()
+    store.apply(batch_id, lambda kept: latest if kept is None else upsert(kept, latest, ["record_id"]))

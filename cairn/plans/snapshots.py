@@ -1,22 +1,29 @@
 """History tables of the raw feeds and the outbound staging of safety cases.
 
 Each job rebuilds the full history from the landed backlog with a bulk
-replay (``cairn.operators.history``).  The nightly form applies one new batch
-to the written history with the matching ``apply_*`` operator through a
-``HistoryStore``, which resumes from the last committed batch:
-``apply_by_timestamp`` (payroll, ledger; see ``run_payroll_history``, ``apply_ledger_batch``),
-``apply_by_check`` (HR extracts, case staging) and ``apply_full_extract``
-(the weekly unpaid-invoice extracts, with tombstones).
+replay (``cairn.operators.history``).  The nightly form, ``run_*``, applies one
+new extract to the history kept in a ``HistoryStore``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import instant_utc
 from cairn.functions.keys import fingerprint
-from cairn.operators.history import replay_by_check, replay_by_timestamp, replay_full_extracts
+from cairn.operators.dedup import latest_per_key
+from cairn.operators.history import (
+    HistoryStore,
+    apply_by_check,
+    apply_by_timestamp,
+    apply_full_extract,
+    replay_by_check,
+    replay_by_timestamp,
+    replay_full_extracts,
+)
 from cairn.sources import read_table
 
 PAYROLL_KEY = ["record_id"]
@@ -35,6 +42,22 @@ LEDGER_KEY = ["feed", "company_id", "unit_id", "project_number", "task_number",
 CASE_CONTENT = ["status", "description", "case_type_id", "project_id", "actions"]
 
 
+# Of rows with the same key and time, the first in these orders counts.
+
+
+def _payroll_order() -> list[Column]:
+    return [
+        F.col("modified_at").desc_nulls_last(),
+        F.col("employee_number").asc_nulls_last(),
+        F.col("trans_date").asc_nulls_last(),
+        F.size("lines").desc(),
+    ]
+
+
+def _ledger_order() -> list[Column]:
+    return [F.col(name).desc_nulls_last() for name in ("amount_acc", "amount_ytd", "amount_period")]
+
+
 def payroll_history(payroll: DataFrame) -> DataFrame:
     """Versions of payroll records: a strictly later modification time opens a version."""
     v = replay_by_timestamp(
@@ -42,12 +65,7 @@ def payroll_history(payroll: DataFrame) -> DataFrame:
         PAYROLL_KEY,
         "extracted_at",
         instant_utc(F.col("modified_at")),
-        tie_break=[
-            F.col("modified_at").desc_nulls_last(),
-            F.col("employee_number").asc_nulls_last(),
-            F.col("trans_date").asc_nulls_last(),
-            F.size("lines").desc(),
-        ],
+        tie_break=_payroll_order(),
     )
     return v.select(
         "record_id",
@@ -68,10 +86,13 @@ def payroll_history_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return payroll_history(read_table(spark, base_dir, "payroll_lines"))
 
 
+def _identified(employees: DataFrame) -> DataFrame:
+    return employees.withColumn("employee_id", F.trim("employee_id")).filter(F.col("employee_id") != "")
+
+
 def employee_history(employees: DataFrame) -> DataFrame:
     """Versions of HR extracts: any change of a tracked attribute opens a version."""
-    e = employees.withColumn("employee_id", F.trim("employee_id")).filter(F.col("employee_id") != "")
-    v = replay_by_check(e, ["employee_id"], "extracted_at", EMPLOYEE_TRACKED, tie_break=[fingerprint(*EMPLOYEE_TRACKED)])
+    v = replay_by_check(_identified(employees), ["employee_id"], "extracted_at", EMPLOYEE_TRACKED, tie_break=[fingerprint(*EMPLOYEE_TRACKED)])
     return v.select("employee_id", *EMPLOYEE_TRACKED, "valid_from", "valid_to", "is_current")
 
 
@@ -101,11 +122,7 @@ def ledger_history(ledger: DataFrame) -> DataFrame:
         LEDGER_KEY,
         "updated_at",
         F.col("updated_at"),
-        tie_break=[
-            F.col("amount_acc").desc_nulls_last(),
-            F.col("amount_ytd").desc_nulls_last(),
-            F.col("amount_period").desc_nulls_last(),
-        ],
+        tie_break=_ledger_order(),
     )
     return v.select(*LEDGER_KEY, "amount_period", "amount_ytd", "amount_acc", "valid_from", "valid_to", "is_current")
 
@@ -115,13 +132,8 @@ def ledger_balance_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger_history(read_table(spark, base_dir, "ledger_balances"))
 
 
-def case_changes(incidents: DataFrame) -> DataFrame:
-    """Emissions of safety cases for an outbound integration (new or changed content).
-
-    An emission keeps the case's first insert time; unchanged re-extracts emit
-    nothing, so replaying a batch emits nothing.
-    """
-    c = incidents.select(
+def _case_content(incidents: DataFrame) -> DataFrame:
+    return incidents.select(
         "case_id",
         "status",
         "description",
@@ -130,6 +142,15 @@ def case_changes(incidents: DataFrame) -> DataFrame:
         "actions",
         "extracted_at",
     )
+
+
+def case_changes(incidents: DataFrame) -> DataFrame:
+    """Emissions of safety cases for an outbound integration (new or changed content).
+
+    An emission keeps the case's first insert time; unchanged re-extracts emit
+    nothing, so replaying a batch emits nothing.
+    """
+    c = _case_content(incidents)
     v = replay_by_check(c, ["case_id"], "extracted_at", CASE_CONTENT, tie_break=[fingerprint(*CASE_CONTENT)])
     v = v.withColumn("inserted_at", F.min("valid_from").over(Window.partitionBy("case_id")))
     return v.select(
@@ -147,69 +168,78 @@ def incident_change_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_changes(read_table(spark, base_dir, "incidents"))
 
 
-PAYROLL_HISTORY_COLUMNS = [
-    "record_id", "employee_number", "company_id", "trans_date", "approved", "source_deleted", "lines",
-    "valid_from", "valid_to", "is_current",
-]
+def _no_versions(batch: DataFrame, columns: list[str], flag: str) -> DataFrame:
+    """The empty history that a first batch is applied to."""
+    none = F.lit(None).cast("timestamp_ntz")
+    return batch.select(*columns).filter(F.lit(False)).select("*", none.alias("valid_from"), none.alias("valid_to"), F.lit(None).cast("boolean").alias(flag))
+
+
+PAYROLL_COLUMNS = ["record_id", "employee_number", "company_id", "trans_date", "approved", "source_deleted", "lines"]
 
 
 def apply_payroll_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Apply one landed payroll extract to the written payroll history (timestamp strategy)."""
-    from cairn.operators.history import apply_by_timestamp
-
     rows = batch.withColumnRenamed("is_deleted", "source_deleted")
+    columns = [*PAYROLL_COLUMNS, "valid_from", "valid_to", "is_current"]
     if history is None:
-        schema = rows.select(*PAYROLL_HISTORY_COLUMNS[:7]).schema
-        history = rows.sparkSession.createDataFrame([], schema).select(
-            "*",
-            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(None).cast("boolean").alias("is_current"),
-        )
+        history = _no_versions(rows, PAYROLL_COLUMNS, "is_current")
     return apply_by_timestamp(
-        history.select(*PAYROLL_HISTORY_COLUMNS),
-        rows,
-        PAYROLL_KEY,
-        instant_utc(F.col("modified_at")),
-        tie_break=[
-            F.col("modified_at").desc_nulls_last(),
-            F.col("employee_number").asc_nulls_last(),
-            F.col("trans_date").asc_nulls_last(),
-            F.size("lines").desc(),
-        ],
-    ).select(*PAYROLL_HISTORY_COLUMNS)
+        history.select(*columns), rows, PAYROLL_KEY, instant_utc(F.col("modified_at")), tie_break=_payroll_order()
+    ).select(*columns)
 
 
-def run_payroll_history(batch: DataFrame, store, batch_id: str) -> DataFrame:
-    """Nightly step: apply one extract to the history kept in a ``HistoryStore`` and return it.
-
-    A batch already applied is skipped, and a run stopped before its marker
-    was written is redone from the last complete history.
-    """
-    if batch_id not in store.applied_batches():
-        store.apply(batch_id, apply_payroll_batch(store.latest(), batch))
-    return store.latest()
-
-
-LEDGER_HISTORY_COLUMNS = [*LEDGER_KEY, "amount_period", "amount_ytd", "amount_acc", "valid_from", "valid_to", "is_current"]
+LEDGER_COLUMNS = [*LEDGER_KEY, "amount_period", "amount_ytd", "amount_acc"]
 
 
 def apply_ledger_batch(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Apply one landed batch of ledger balances to the written history (timestamp strategy)."""
-    from cairn.operators.history import apply_by_timestamp
-
+    columns = [*LEDGER_COLUMNS, "valid_from", "valid_to", "is_current"]
     if history is None:
-        history = batch.sparkSession.createDataFrame([], batch.select(*LEDGER_HISTORY_COLUMNS[:-3]).schema).select(
-            "*",
-            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(None).cast("boolean").alias("is_current"),
-        )
+        history = _no_versions(batch, LEDGER_COLUMNS, "is_current")
     return apply_by_timestamp(
-        history.select(*LEDGER_HISTORY_COLUMNS),
-        batch,
-        LEDGER_KEY,
-        F.col("updated_at"),
-        tie_break=[F.col("amount_acc").desc_nulls_last(), F.col("amount_ytd").desc_nulls_last(),
-                   F.col("amount_period").desc_nulls_last()],
-    ).select(*LEDGER_HISTORY_COLUMNS)
+        history.select(*columns), batch, LEDGER_KEY, F.col("updated_at"), tie_break=_ledger_order()
+    ).select(*columns)
+
+
+# Nightly steps: each applies one extract to the history kept in a store.  An
+# extract that was applied before is skipped, and a stopped run is redone from
+# the last complete history.
+
+
+def run_payroll_history(batch: DataFrame, store: HistoryStore, batch_id: str) -> None:
+    store.apply(batch_id, lambda history: apply_payroll_batch(history, batch))
+
+
+def run_ledger_history(batch: DataFrame, store: HistoryStore, batch_id: str) -> None:
+    store.apply(batch_id, lambda history: apply_ledger_batch(history, batch))
+
+
+def run_employee_history(extract: DataFrame, store: HistoryStore, extracted_at: datetime) -> None:
+    """``extract`` holds the employees extracted at that time."""
+    _run_by_check(_identified(extract), store, "employee_id", EMPLOYEE_TRACKED, extracted_at)
+
+
+def run_case_history(extract: DataFrame, store: HistoryStore, extracted_at: datetime) -> None:
+    """``extract`` holds the safety cases extracted at that time."""
+    _run_by_check(_case_content(extract), store, "case_id", CASE_CONTENT, extracted_at)
+
+
+def _run_by_check(extract: DataFrame, store: HistoryStore, key: str, tracked: list[str], extracted_at: datetime) -> None:
+    one = latest_per_key(extract, [key], [fingerprint(*tracked)]).select(key, *tracked)
+
+    def step(history: DataFrame | None) -> DataFrame:
+        known = history if history is not None else _no_versions(one, [key, *tracked], "is_current")
+        return apply_by_check(known, one, [key], tracked, F.lit(extracted_at)).select(known.columns)
+
+    store.apply(extracted_at.strftime("%Y%m%dT%H%M%S.%f"), step)  # no colons in file names
+
+
+def run_unpaid_invoice_history(extract: DataFrame, store: HistoryStore, extract_date: date, expected_rows: int | None = None) -> None:
+    """``extract`` is the whole list of unpaid invoices of that date; one with fewer rows than expected is refused."""
+
+    def step(history: DataFrame | None) -> DataFrame:
+        known = history if history is not None else _no_versions(extract, [*INVOICE_KEY, *INVOICE_TRACKED], "is_deleted")
+        run_ts = F.lit(extract_date).cast("timestamp_ntz")
+        return apply_full_extract(known, extract, INVOICE_KEY, INVOICE_TRACKED, run_ts, expected_rows=expected_rows).select(known.columns)
+
+    store.apply(extract_date.isoformat(), step)

@@ -8,8 +8,8 @@ row counts.  Each run copies into a new target folder, which replaces the
 previous copy for readers; existing data is never deleted.  A failing table does not stop the
 others; the run is ``partial_success`` then.
 
-Outputs go under a run folder of the shared build location: the cluster's
-``spark.checkpoint.dir`` when set, else the SQL warehouse directory.
+Outputs go under a run folder of the shared build location
+(``cairn.operators.attempts.shared_root``).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.operators.attempts import shared_root
 from cairn.operators.quality import compare_counts
 from cairn.sources.tables import RAW_SCHEMAS, read_table
 
@@ -34,10 +35,7 @@ LATEST_DATE = "9999-12-31"
 
 
 def build_root(spark: SparkSession) -> str:
-    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if conf:
-        return os.path.join(conf, "cairn-build")
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "cairn-build")
+    return shared_root(spark, "cairn-build")
 
 
 def clean_name(name: str) -> str:

@@ -105,8 +105,15 @@ def daily_usage_batch(readings: DataFrame, lateness: str = LATENESS) -> DataFram
     return daily_usage_totals(daily_usage_parts(acc))
 
 
+def _position_log(spark: SparkSession, state_dir: str) -> BatchLog:
+    def newest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy("vin").agg(F.max("r").alias("r"), F.max("batch_id").alias("batch_id"))
+
+    return BatchLog(spark, os.path.join(state_dir, "updates"), newest)
+
+
 def start_latest_position(readings: DataFrame, state_dir: str, available_now: bool = True):
-    log = BatchLog(readings.sparkSession, os.path.join(state_dir, "updates"))
+    log = _position_log(readings.sparkSession, state_dir)
     q = (
         latest_position_updates(readings)
         .writeStream.outputMode("update")
@@ -118,8 +125,16 @@ def start_latest_position(readings: DataFrame, state_dir: str, available_now: bo
 
 def latest_position_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current latest positions from the per-batch updates (newest wins)."""
-    updates = BatchLog(spark, os.path.join(state_dir, "updates")).read()
-    return updates.groupBy("vin").agg(F.max("r").alias("r")).select("vin", "r.*")
+    return _position_log(spark, state_dir).read().select("vin", "r.*")
+
+
+def _usage_log(spark: SparkSession, state_dir: str) -> BatchLog:
+    def newest(updates: DataFrame) -> DataFrame:
+        part = F.struct("readings", "last", "first", "most_hours", "least_hours")
+        latest = updates.groupBy("vin", "day", "w").agg(F.max_by(part, "batch_id").alias("r"), F.max("batch_id").alias("batch_id"))
+        return latest.select("vin", "day", "w", "r.*", "batch_id")
+
+    return BatchLog(spark, os.path.join(state_dir, "updates"), newest)
 
 
 def start_daily_usage(readings: DataFrame, state_dir: str, lateness: str = LATENESS, available_now: bool = True):
@@ -128,7 +143,7 @@ def start_daily_usage(readings: DataFrame, state_dir: str, lateness: str = LATEN
         .withWatermark("event_ts", lateness)
         .dropDuplicatesWithinWatermark(["vin", "created_at"])
     )
-    log = BatchLog(readings.sparkSession, os.path.join(state_dir, "updates"))
+    log = _usage_log(readings.sparkSession, state_dir)
     q = (
         daily_usage_parts(acc)
         .writeStream.outputMode("update")
@@ -140,10 +155,7 @@ def start_daily_usage(readings: DataFrame, state_dir: str, lateness: str = LATEN
 
 def daily_usage_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Final per vin and day rows: each group's row from its latest micro-batch."""
-    updates = BatchLog(spark, os.path.join(state_dir, "updates")).read()
-    part = F.struct("readings", "last", "first", "most_hours", "least_hours")
-    latest = updates.groupBy("vin", "day", "w").agg(F.max_by(part, "batch_id").alias("r"))
-    return daily_usage_totals(latest.select("vin", "day", "r.*"))
+    return daily_usage_totals(_usage_log(spark, state_dir).read())
 
 
 def start_status_history(readings: DataFrame, state_dir: str, available_now: bool = True):
@@ -159,7 +171,7 @@ def start_status_history(readings: DataFrame, state_dir: str, available_now: boo
         "wheel_speed",
         F.col("received_at").alias("valid_from"),
     )
-    sink = KeyedAppend(readings.sparkSession, os.path.join(state_dir, "history"), ["vin", "created_at"], "valid_from")
+    sink = KeyedAppend(readings.sparkSession, os.path.join(state_dir, "history"), ["vin", "created_at"], "valid_from", ranged="created_at")
     q = values.writeStream.option("checkpointLocation", os.path.join(state_dir, "checkpoint")).foreachBatch(sink.write)
     return (q.trigger(availableNow=True) if available_now else q).start()
 

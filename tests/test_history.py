@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.history import (
@@ -93,13 +94,12 @@ def test_history_store_resumes_and_skips_applied_batches(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="cairn-hist-"), "store")
     store = HistoryStore(spark, root)
     assert store.latest() is None
-    one = spark.createDataFrame([("a", 1)], "k string, v int")
-    store.apply("0001", one)
+    store.apply("0001", lambda kept: spark.createDataFrame([("a", 1)], "k string, v int"))
     # a second writer for the same batch is skipped
-    store.apply("0001", spark.createDataFrame([("zzz", 9)], "k string, v int"))
+    store.apply("0001", lambda kept: spark.createDataFrame([("zzz", 9)], "k string, v int"))
     assert [tuple(r) for r in store.latest().collect()] == [("a", 1)]
     # a folder without its marker (a stopped run) is ignored on resume
-    spark.createDataFrame([("half", 0)], "k string, v int").write.parquet(os.path.join(root, "batch=0002", "attempt=stopped"))
+    spark.createDataFrame([("half", 0)], "k string, v int").write.parquet(os.path.join(root, "batch=0002", "attempt=stopped", "table=open"))
     fresh = HistoryStore(spark, root)
     assert fresh.applied_batches() == ["0001"]
     assert [tuple(r) for r in fresh.latest().collect()] == [("a", 1)]
@@ -121,11 +121,12 @@ def test_nightly_payroll_history_resumes_and_equals_replay(spark, sf001):
 
     snapshots.run_payroll_history(batch(1), HistoryStore(spark, root), "1")
     # a stopped run: batch 2's folder is written without its marker, then the job restarts
-    half = snapshots.apply_payroll_batch(HistoryStore(spark, root).latest(), batch(2))
-    half.write.parquet(os.path.join(root, "batch=2", "attempt=stopped"))
+    half = snapshots.apply_payroll_batch(HistoryStore(spark, root).open_versions(), batch(2))
+    half.write.parquet(os.path.join(root, "batch=2", "attempt=stopped", "table=open"))
     snapshots.run_payroll_history(batch(2), HistoryStore(spark, root), "2")
     snapshots.run_payroll_history(batch(2), HistoryStore(spark, root), "2")
-    final = snapshots.run_payroll_history(batch(3), HistoryStore(spark, root), "3")
+    snapshots.run_payroll_history(batch(3), HistoryStore(spark, root), "3")
+    final = HistoryStore(spark, root).latest()
     # replaying an applied batch changes nothing
     again = snapshots.apply_payroll_batch(final, batch(2))
     want = replay_by_timestamp(
@@ -140,27 +141,48 @@ def test_nightly_payroll_history_resumes_and_equals_replay(spark, sf001):
 
 
 def test_weekly_extracts_applied_one_by_one_equal_replay(spark, sf001):
-    from cairn.operators.history import apply_full_extract
     from cairn.plans import snapshots
     from cairn.sources import read_table
 
     unpaid = read_table(spark, sf001, "receivables").filter("feed = 'unpaid'")
-    keys, tracked = snapshots.INVOICE_KEY, snapshots.INVOICE_TRACKED
-    want = sorted(map(tuple, snapshots.unpaid_invoice_history(read_table(spark, sf001, "receivables")).collect()), key=str)
+    replayed = snapshots.unpaid_invoice_history(read_table(spark, sf001, "receivables"))
     root = os.path.join(tempfile.mkdtemp(prefix="cairn-unpaid-"), "history")
-    cols = [*keys, *tracked, "valid_from", "valid_to", "is_deleted"]
-    schema = unpaid.select(*keys, *tracked).schema
-    empty = spark.createDataFrame([], schema).select(
-        "*", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(None).cast("boolean").alias("is_deleted"))
-    dates = sorted(r[0] for r in unpaid.select("extract_date").distinct().collect())
-    for d in dates:
-        store = HistoryStore(spark, root)
-        hist = store.latest() if store.latest() is not None else empty
-        batch = unpaid.filter(F.col("extract_date") == F.lit(d))
-        store.apply(d.isoformat(), apply_full_extract(hist, batch, keys, tracked, F.lit(d).cast("timestamp_ntz")).select(*cols))
-    got = sorted(map(tuple, HistoryStore(spark, root).latest().select(*cols).collect()), key=str)
-    assert got == want
+    for day in sorted(r[0] for r in unpaid.select("extract_date").distinct().collect()):
+        snapshots.run_unpaid_invoice_history(unpaid.filter(F.col("extract_date") == F.lit(day)), HistoryStore(spark, root), day)
+    got = HistoryStore(spark, root).latest().select(*replayed.columns)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, replayed.collect()), key=str)
+
+
+def test_incomplete_extract_deletes_nothing(spark, tmp_path):
+    from cairn.operators.history import IncompleteExtract
+    from cairn.plans import snapshots
+
+    row = {"transaction_number": "t", "customer_id": "c", "currency": "EUR"}
+    schema = """transaction_number string, sequence_number string, customer_id string, invoice_date date, due_date date,
+                payment_period int, amount decimal(20,4), remaining_amount decimal(20,4), currency string"""
+    full = spark.createDataFrame([{**row, "sequence_number": str(n)} for n in range(3)], schema)
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    snapshots.run_unpaid_invoice_history(full, store, dt.date(2025, 1, 6), expected_rows=3)
+    for short, expected in ((full.limit(0), None), (full.limit(2), 3)):
+        with pytest.raises(IncompleteExtract):
+            snapshots.run_unpaid_invoice_history(short, store, dt.date(2025, 1, 13), expected_rows=expected)
+    assert store.applied_batches() == ["2025-01-06"]
+    snapshots.run_unpaid_invoice_history(full.limit(2), store, dt.date(2025, 1, 13), expected_rows=2)
+    assert store.latest().filter("is_deleted").count() == 1
+
+
+def test_a_batch_writes_only_open_and_newly_closed_versions(spark, tmp_path):
+    from cairn.operators.history import apply_by_check
+
+    schema = "k string, v int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    for day in (1, 2, 3):
+        batch = spark.createDataFrame([("changes", day), ("stays", 0)], "k string, v int")
+        store.apply(str(day), lambda kept: apply_by_check(kept or spark.createDataFrame([], schema), batch, ["k"], ["v"], F.lit(ts(day))))
+    written = [spark.read.parquet(os.path.join(path, f"table={part}")).count() for path in store.log.committed().values() for part in ("open", "closed")]
+    assert written == [2, 0, 2, 1, 2, 1]
+    history = store.latest().filter("k = 'changes'").orderBy("valid_from").select("v", "valid_from", "valid_to").collect()
+    assert [tuple(r) for r in history] == [(1, ts(1), ts(2)), (2, ts(2), ts(3)), (3, ts(3), None)]
 
 
 def _simulate_full_extracts(extracts, deletes):
@@ -218,8 +240,7 @@ def test_ledger_history_batch_by_batch_equals_replay(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="cairn-ledger-"), "history")
     months = sorted(r[0] for r in ledger.select("batch").distinct().collect())
     for m in months:
-        store = HistoryStore(spark, root)
-        store.apply(m, snapshots.apply_ledger_batch(store.latest(), ledger.filter(F.col("batch") == m).drop("batch")))
+        snapshots.run_ledger_history(ledger.filter(F.col("batch") == m).drop("batch"), HistoryStore(spark, root), m)
     got = HistoryStore(spark, root).latest()
     want = replay_by_timestamp(ledger, snapshots.LEDGER_KEY, "batch", F.col("updated_at"),
                                tie_break=[F.col("amount_acc").desc_nulls_last()])
@@ -230,27 +251,15 @@ def test_ledger_history_batch_by_batch_equals_replay(spark, sf001):
 
 
 def test_hr_extracts_applied_one_by_one_equal_replay(spark, sf001):
-    from cairn.operators.history import apply_by_check
     from cairn.plans import snapshots
     from cairn.sources import read_table
 
-    emp = read_table(spark, sf001, "employees").withColumn("employee_id", F.trim("employee_id")).filter(
-        F.col("employee_id") != ""
-    )
-    tracked = snapshots.EMPLOYEE_TRACKED
-    cols = ["employee_id", *tracked, "valid_from", "valid_to", "is_current"]
+    employees = read_table(spark, sf001, "employees")
     root = os.path.join(tempfile.mkdtemp(prefix="cairn-hr-"), "history")
-    empty = spark.createDataFrame([], emp.select("employee_id", *tracked).schema).select(
-        "*", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(None).cast("boolean").alias("is_current"))
-    stamps = sorted(r[0] for r in emp.select("extracted_at").distinct().collect())
-    for i, t in enumerate(stamps):
-        store = HistoryStore(spark, root)
-        hist = store.latest() if store.latest() is not None else empty
-        batch = emp.filter(F.col("extracted_at") == F.lit(t)).select("employee_id", *tracked)
-        store.apply(f"{i:06d}", apply_by_check(hist, batch, ["employee_id"], tracked, F.lit(t)).select(*cols))
+    for at in sorted(r[0] for r in employees.select("extracted_at").distinct().collect()):
+        snapshots.run_employee_history(employees.filter(F.col("extracted_at") == F.lit(at)), HistoryStore(spark, root), at)
     got = HistoryStore(spark, root).latest().select("employee_id", "valid_from", "valid_to")
-    want = snapshots.employee_history(read_table(spark, sf001, "employees")).select("employee_id", "valid_from", "valid_to")
+    want = snapshots.employee_history(employees).select("employee_id", "valid_from", "valid_to")
     key = lambda r: (r[0], r[1], r[2] or dt.datetime.max)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 

@@ -202,20 +202,26 @@ def test_stage_changes_keep_and_reset(spark):
     assert keep[2].updated_at == t0 and reset[2].updated_at == t0
 
 
-def test_load_with_budget_writes_both_sides_or_fails(spark, tmp_path):
+def test_load_with_budget_commits_both_sides_once_or_fails(spark, tmp_path):
     import pytest
 
-    from cairn.operators.loading import LoadFailed, load_with_budget
+    from cairn.operators.loading import LoadFailed, load_with_budget, loaded_rows
 
+    folder = str(tmp_path / "tickets")
     rows = spark.createDataFrame([(1, None), (2, None), (3, "bad_date")], "id int, reject_reason string")
-    result = load_with_budget(rows, str(tmp_path / "ok"), str(tmp_path / "quarantine"))
-    assert (result.accepted, result.rejected, result.status) == (2, 1, "partial")
-    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "ok")).collect()) == [1, 2]
-    assert [r.reject_reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["bad_date"]
+    # a load that stopped after its first table, then two runs of it
+    rows.filter("id < 3").drop("reject_reason").write.parquet(f"{folder}/load=1/attempt=stopped/table=accepted")
+    for _ in range(2):
+        result = load_with_budget(rows, folder, "1")
+        assert (result.accepted, result.rejected, result.status) == (2, 1, "partial")
+    assert sorted(r.id for r in loaded_rows(spark, folder).collect()) == [1, 2]
+    assert [r.reject_reason for r in loaded_rows(spark, folder, "rejected").collect()] == ["bad_date"]
+    load_with_budget(rows.filter("id = 1"), folder, "2")
+    assert sorted(r.id for r in loaded_rows(spark, folder).collect()) == [1, 1, 2]
     worse = spark.createDataFrame([(1, None), (2, "x"), (3, "y")], "id int, reject_reason string")
     with pytest.raises(LoadFailed):
-        load_with_budget(worse, str(tmp_path / "ok2"), str(tmp_path / "q2"))
-    assert not os.path.exists(tmp_path / "ok2")
+        load_with_budget(worse, str(tmp_path / "other"), "1")
+    assert not os.path.exists(tmp_path / "other")
 
 
 def test_flatten_paths_types_and_missing(spark):
@@ -235,15 +241,15 @@ def test_flatten_paths_types_and_missing(spark):
 
 
 def test_weigh_ticket_load_writes_accepted_and_quarantine(spark, data_root, tmp_path):
+    from cairn.operators.loading import loaded_rows
     from cairn.plans import haulage
 
     base = os.path.join(data_root, "sf0.01")
     typed = haulage.weigh_ticket_load(spark, base)
-    result = haulage.load_weigh_tickets(spark, base, str(tmp_path / "tickets"), str(tmp_path / "rejected"))
+    folder = str(tmp_path / "tickets")
+    result = haulage.load_weigh_tickets(spark, base, folder, "2025-06-30")
     assert result.accepted + result.rejected == typed.count()
-    assert spark.read.parquet(str(tmp_path / "tickets")).count() == result.accepted
-    assert "reject_reason" not in spark.read.parquet(str(tmp_path / "tickets")).columns
-    if result.rejected:
-        q = spark.read.parquet(str(tmp_path / "rejected"))
-        assert q.count() == result.rejected and q.filter("reject_reason is null").count() == 0
+    accepted, rejected = loaded_rows(spark, folder), loaded_rows(spark, folder, "rejected")
+    assert accepted.count() == result.accepted and "reject_reason" not in accepted.columns
+    assert rejected.count() == result.rejected and rejected.filter("reject_reason is null").count() == 0
     assert result.status in ("success", "partial")

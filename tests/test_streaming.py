@@ -125,3 +125,33 @@ def test_a_clock_that_runs_ahead_drops_no_other_reading(spark, tmp_path):
     found = sorted(map(tuple, telematics.daily_usage_table(spark, state).collect()))
     batch = telematics.daily_usage_batch(spark.read.schema(RAW_SCHEMAS["vehicle_status"]).parquet(str(tmp_path)))
     assert found == sorted(map(tuple, batch.collect())) and len(found) == 5
+
+
+def test_merged_updates_make_older_ones_needless(spark, tmp_path):
+    from cairn.streaming.sinks import BatchLog
+
+    def newest(updates):
+        return updates.groupBy("k").agg(F.max_by("v", "batch_id").alias("v"), F.max("batch_id").alias("batch_id"))
+
+    log = BatchLog(spark, str(tmp_path / "log"), newest, merge_every=3)
+    for batch_id in range(8):
+        log.write(spark.createDataFrame([("each", batch_id), (f"only {batch_id}", 1)], "k string, v int"), batch_id)
+    log.write(spark.createDataFrame([("each", 6), ("only 6", 1)], "k string, v int"), 6)  # repeated after a failure
+    got = {r.k: r.v for r in log.read().collect()}
+    assert got == {"each": 7, **{f"only {n}": 1 for n in range(8)}}
+    read = {path.split("written=")[1][0] for path in log._since_merge().inputFiles()}
+    assert read == {"6", "7"}
+
+
+def test_stored_keys_are_looked_up_in_the_range_of_the_batch(spark, tmp_path):
+    from cairn.streaming.sinks import KeyedAppend
+
+    store = KeyedAppend(spark, str(tmp_path / "store"), ["k", "at"], "v", ranged="at")
+    schema = "k string, at timestamp_ntz, v int"
+    day = datetime(2025, 1, 1)
+    store.write(spark.createDataFrame([("a", day, 1), ("b", day, 1)], schema), 0)
+    store.write(spark.createDataFrame([("a", day + timedelta(1), 2)], schema), 1)
+    third = spark.createDataFrame([("a", day + timedelta(1), 3), ("c", day + timedelta(1), 3)], schema)
+    assert [tuple(r) for r in store.earlier_keys(third, 2).collect()] == [("a", day + timedelta(1))]
+    store.write(third, 2)
+    assert sorted((r.k, r.v) for r in store.read().collect()) == [("a", 1), ("a", 2), ("b", 1), ("c", 3)]
