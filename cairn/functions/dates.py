@@ -86,11 +86,6 @@ def period_index(period: Column) -> Column:
     return (period / 100).cast("int") * 12 + period_month(period) - 1
 
 
-def date_range_days(start: str, end: str) -> Column:
-    """One array of every day from start to end inclusive (literals)."""
-    return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("interval 1 day"))
-
-
 def month_range(start: str, end: str) -> Column:
     """Array of the first days of every month from start to end inclusive."""
     return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("interval 1 month"))

@@ -20,7 +20,3 @@ def norm_id(c: Column | str) -> Column:
 def squash_upper(c: Column | str) -> Column:
     """Remove all white space and fold to upper case (plates, article names)."""
     return F.upper(F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\s+", ""))
-
-
-def is_digits(c: Column) -> Column:
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))

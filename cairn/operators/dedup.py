@@ -26,8 +26,3 @@ def latest_per_key(
     """First row per key under ``order`` (give it a total order for determinism)."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats count once."""
-    return df.dropDuplicates()

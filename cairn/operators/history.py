@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.functions.keys import fingerprint
 from cairn.operators.attempts import AttemptLog
 from cairn.operators.dedup import latest_per_key
 
@@ -140,9 +141,8 @@ def replay_full_extracts(
     lacks it (a tombstone opens there), so the work grows with the rows, not
     with keys times runs.
     """
-    r = rows.dropDuplicates([*keys, extract_col, *tracked])
-    r = latest_per_key(r, [*keys, extract_col], [F.lit(1)])
-    runs = r.select(extract_col).distinct().agg(F.sort_array(F.collect_list(extract_col)).alias("a")).scalar()
+    r = latest_per_key(rows, [*keys, extract_col], [fingerprint(*tracked)])
+    runs = rows.select(extract_col).distinct().agg(F.sort_array(F.collect_list(extract_col)).alias("a")).scalar()
     r = r.withColumn("_idx", F.array_position(runs, F.col(extract_col)))
     w = Window.partitionBy(*_k(keys)).orderBy("_idx")
     content = F.struct(*[F.col(c) for c in tracked])
@@ -262,8 +262,6 @@ def stage_changes(
     are cleared so it is delivered again.  Unchanged keys stay as they are.
     Returns the new state.
     """
-    from cairn.functions.keys import fingerprint
-
     b = batch.select(key, *content).dropDuplicates([key]).withColumn("content_hash", fingerprint(*content))
     cur = state.select(
         F.col(key).alias("_k"), F.col("content_hash").alias("_h"), F.col("inserted_at").alias("_ins"),
@@ -314,7 +312,7 @@ def apply_full_extract(
     if rows < max(1, expected_rows or 0):
         raise IncompleteExtract(f"extract has {rows} rows, expected {expected_rows or 'some'}")
     ts = run_ts.cast("timestamp_ntz")
-    b = latest_per_key(extract.dropDuplicates([*keys, *tracked]), keys, [F.lit(1)]).select(*keys, *tracked)
+    b = latest_per_key(extract, keys, [fingerprint(*tracked)]).select(*keys, *tracked)
     cur = history.filter(F.col("valid_to").isNull())
     j = b.alias("b").join(cur.alias("c"), _null_safe_on(keys, "b", "c"), "full")
     in_b = F.coalesce(*[F.when(F.col(f"b.{k}").isNotNull(), F.lit(True)) for k in keys], F.lit(False))

@@ -43,11 +43,6 @@ def calendar(spark: SparkSession, start: str, end: str, fiscal_start_month: int
     )
 
 
-def has_column(df: DataFrame, name: str) -> bool:
-    """Case-insensitive column test."""
-    return name.lower() in (c.lower() for c in df.columns)
-
-
 def unpivot_known(df: DataFrame, ids: Sequence[str], catalog: Sequence[str], name: str = "measure",
                   value: str = "value") -> DataFrame:
     """Wide to long for the catalogued measures present as columns (any case); NULL values dropped."""
@@ -92,18 +87,6 @@ def union_with_fallback(primary: DataFrame, fallback: DataFrame, key: str, lates
     return primary.unionByName(latest_per_key(missing, [key], [latest_by]).select(*primary.columns))
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = 10_000) -> list:
-    """Distinct non-NULL values of a small lookup column, for building columns of a plan.
-
-    Raises when there are more than ``limit`` values: this helper is for
-    catalogues, never for fact columns.
-    """
-    vals = df.select(col).filter(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values")
-    return sorted(r[0] for r in vals)
-
-
 def stack(frames: dict[str, DataFrame], tag_col: str = "source") -> DataFrame:
     """UNION ALL of differently shaped frames, padded with NULLs and tagged by origin."""
     parts = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]

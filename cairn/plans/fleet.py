@@ -52,6 +52,8 @@ def vehicle_master(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     feeds = (
         status.filter(F.col("vin").isNotNull() & (F.col("vin") != ""))
+        .groupBy("vin", "feed")
+        .agg(F.max("created_at").alias("created_at"))
         .groupBy("vin")
         .agg(
             F.max_by(

@@ -122,14 +122,17 @@ def payroll_lines_of(spark: SparkSession, base_dir: str, types: list[str] | None
     return lines
 
 
-def with_organisation(spark: SparkSession, base_dir: str, facts: DataFrame) -> DataFrame:
-    """Attach department_id and division_id as of each row's work_date (keyed by ``employee``)."""
-    return hr.department_on_day(facts, "employee", "work_date", _hr_intervals(spark, base_dir))
+def with_organisation(spark: SparkSession, base_dir: str, facts: DataFrame, summed: bool = True) -> DataFrame:
+    """Attach department_id and division_id as of each row's work_date (keyed by ``employee``).
+
+    ``summed`` facts have a few rows per employee and day, other than raw lines.
+    """
+    return hr.department_on_day(facts, "employee", "work_date", _hr_intervals(spark, base_dir), unique_days=summed)
 
 
 def ledger_lines(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
     """Live payroll lines with the employee's department and division on the work date."""
-    return with_organisation(spark, base_dir, payroll_lines_of(spark, base_dir, types))
+    return with_organisation(spark, base_dir, payroll_lines_of(spark, base_dir, types), summed=False)
 
 
 def time_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

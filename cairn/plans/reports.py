@@ -27,7 +27,8 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
     """Monthly headcount metrics per division and employee, long form.
 
     Closing counts anyone employed on any day of the month in the division
-    (a mover counts in both); opening is the previous month's closing.
+    (a mover counts in both); opening is the previous month's closing, and in
+    the first month of the report those employed before its first day.
     Joiners count in the month they join and leavers in the month after
     their last day.  Gender, collar, apprentice and temporary splits use the
     last employed day of the month in the division; permanent is closing
@@ -47,6 +48,7 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
         last.alias("l"),
         F.bool_or("is_joiner_day").alias("joined"),
         F.bool_or("is_leaver_day").alias("left"),
+        F.bool_or((F.col("day") == F.lit(workforce.REPORT_START).cast("date")) & ~F.col("is_joiner_day")).alias("at_start"),
         F.max("day").alias("last_day"),
     )
     per = per_all.filter(F.col("division_id").isNotNull())
@@ -74,6 +76,7 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
             metric("apprentices", flag(apprentice)),
             metric("temporaries", flag(temporary)),
             metric("permanent", F.lit(1) - flag(apprentice) - flag(temporary)),
+            metric("opening", flag(F.col("at_start"))),
             metric("opening", F.lit(1), 1),
             metric("leavers", flag(F.col("left")), 1),
         ),
@@ -82,6 +85,7 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
     counted = per.select("employee_id", "month", "division_id", F.inline(metrics)).select(
         "employee_id", F.add_months("month", F.col("shift")).alias("month"), "division_id", "metric", "value"
     )
+    counted = counted.filter(F.col("month") <= F.lit(workforce.REPORT_END).cast("date"))
     month_end = (
         per_all.groupBy("employee_id", "month")
         .agg(F.max_by("division_id", "last_day").alias("division_id"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
             "amount_period", "amount_ytd", "amount_acc", "updated_at",
         ),
         "fct_work_orders": lines.join(registry, lines.vehicle_id == registry._vid, "left").select(
-            F.when(F.col("_vin").isNotNull(), surrogate_key("_vin")).alias("vehicle_key"),
+            _key("vehicle_key", "_vin"),
             _key("article_key", squash_upper(F.col("article"))),
             "line_id", "work_order_id", "project_number", "work_date", "article", "vehicle_id", "route", "unit",
             "quantity", "price", "settlement", "disposal_cost", "modified_at",
@@ -104,23 +105,61 @@ def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {**dims, **facts}
 
 
+# What facts know of the members of a dimension: dimension -> (key, its natural columns, fact -> that fact's columns).
+FACT_MEMBERS = {
+    "dim_employee": ("employee_key", ["employee_id"], {"fct_hours": ["employee_number"]}),
+    "dim_customer": ("customer_key", ["customer_id"], {"fct_invoices": ["customer_id"]}),
+    "dim_project": (
+        "project_key",
+        ["company_id", "project_number"],
+        {"fct_hours": ["company_id", "project_number"], "fct_vouchers": ["company_id", "project_number"]},
+    ),
+    "dim_task": ("task_key", ["company_id", "task_number"], {"fct_hours": ["company_id", "task_number"]}),
+    "dim_account": ("account_key", ["company_id", "account"], {"fct_vouchers": ["company_id", "account"]}),
+    "dim_vehicle": ("vehicle_key", [], {"fct_work_orders": []}),
+    "dim_time_code": ("time_code_key", ["type_id", "time_code"], {"fct_hours": ["type_id", "time_code"]}),
+}
+
+
+def missing_members(dimension: DataFrame, key: str, natural: list[str], facts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Members that only facts mention, NULL keys included, with what the facts tell of them."""
+    seen = [
+        fact.select(key, *[F.col(own).cast(dimension.schema[name].dataType).alias(name) for name, own in zip(natural, columns)])
+        for fact, columns in facts
+    ]
+    members = reduce(DataFrame.unionByName, seen).groupBy(key).agg(F.count(F.lit(1)).alias("_facts"), *[F.min(name).alias(name) for name in natural])
+    new = members.drop("_facts").join(dimension.select(key), key, "left_anti")
+    return dimension.filter(F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
 def erp_sync_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Publish the star under a fresh folder of the build location; one row per table.
 
     The tables are independent (keys are digests, not lookups), so up to
-    ``parallelism`` of them are written at once.
+    ``parallelism`` of them are written at once.  Members that only the facts
+    mention are then added to their dimensions, so every key of a fact is found.
     """
     root = os.path.join(build_root(spark), f"star-{uuid.uuid4().hex[:12]}")
 
-    def publish(item):
-        name, df = item
-        path = os.path.join(root, name)
-        df.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        key = written.columns[0]
-        counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
-        return (name, "dimension" if name.startswith("dim_") else "fact", path, counts["n"], counts["k"])
+    def path(name: str) -> str:
+        return os.path.join(root, name)
+
+    def publish(item: tuple[str, DataFrame]) -> None:
+        item[1].write.mode("errorifexists").parquet(path(item[0]))
+
+    def complete(name: str) -> None:
+        key, natural, facts = FACT_MEMBERS[name]
+        known = [(spark.read.parquet(path(fact)), columns) for fact, columns in facts.items()]
+        missing_members(spark.read.parquet(path(name)), key, natural, known).write.mode("append").parquet(path(name))
+
+    def summary(name: str) -> tuple:
+        written = spark.read.parquet(path(name))
+        counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(written.columns[0]).alias("k")).first()
+        return (name, "dimension" if name.startswith("dim_") else "fact", path(name), counts["n"], counts["k"])
 
+    tables = star_tables(spark, base_dir)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(publish, star_tables(spark, base_dir).items()))
+        for step, items in ((publish, tables.items()), (complete, FACT_MEMBERS)):
+            list(pool.map(step, items))
+        rows = list(pool.map(summary, tables))
     return spark.createDataFrame(rows, "table_name string, kind string, path string, rows bigint, distinct_keys bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cairn.functions.dates import parse_iso_date
 from cairn.functions.keys import surrogate_key
 from cairn.functions.text import blank_to_null, norm_id
+from cairn.operators.intervals import merge_intervals
 from cairn.plans import hr
 from cairn.plans.org import department_lookup
 from cairn.plans.payroll import current_records, live_lines
@@ -25,7 +26,6 @@ REPORT_START = "2024-01-01"
 REPORT_END = "2025-06-30"
 FOREIGN_CREW = "Foreign crew"
 WORKDAYS_PER_MONTH = 22
-OPEN_END = "9999-12-31"
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,23 +104,6 @@ def employee_name_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 ATTRIBUTES = {hr.DEPARTMENT: "department", hr.GROUP: "group", hr.CONTRACT_TYPE: "contract_type"}
 
 
-def merge_intervals(df: DataFrame, keys: list[str], start: str = "valid_from", end: str = "valid_to") -> DataFrame:
-    """Merge inclusive intervals of the same key that share at least a day.
-
-    Sorted by start, a row opens a new group only when its start is later
-    than every earlier end (a running maximum, so a nested interval never
-    splits a group).  A NULL end is open and later than any date.
-    """
-    far = F.lit(OPEN_END).cast("date")
-    e = F.coalesce(F.col(end), far)
-    w = Window.partitionBy(*keys).orderBy(F.col(start), e)
-    prev_max = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn("_new", F.when(prev_max.isNull() | (F.col(start) > prev_max), 1).otherwise(0))
-    df = df.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = df.groupBy(*keys, "_grp").agg(F.min(start).alias(start), F.max(e).alias(end))
-    return merged.withColumn(end, F.when(F.col(end) != far, F.col(end))).drop("_grp")
-
-
 def org_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged department, group and contract-type intervals per employee with their status."""
     cur = _current(spark, base_dir)

@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.dates import utc_instant, utc_wall_clock
+from cairn.functions.dates import utc_instant
 from cairn.functions.text import norm_id
 from cairn.sources.tables import RAW_SCHEMAS
 from cairn.streaming.sinks import BatchLog, KeyedAppend, stream_root

@@ -53,4 +53,9 @@ def test_headcount_laws(spark, data_root):
     for (m, d), v in closing.items():
         nxt = (m.replace(year=m.year + 1, month=1) if m.month == 12 else m.replace(month=m.month + 1), d)
         shifted[nxt] = v
-    assert opening == shifted
+    first, last = min(m for m, _ in closing), max(m for m, _ in closing)
+    assert {k: v for k, v in opening.items() if k[0] != first} == {k: v for k, v in shifted.items() if k[0] <= last}
+    # the first month opens with those who were employed before it
+    before = daily.filter((F.col("day") == F.lit(first)) & ~F.col("is_joiner_day") & F.col("division_id").isNotNull())
+    assert {d: v for (m, d), v in opening.items() if m == first} == {r.division_id: r["count"] for r in before.groupBy("division_id").count().collect()}
+    assert hc.agg(F.max("month")).first()[0] == last
