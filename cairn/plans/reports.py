@@ -177,47 +177,51 @@ def safety_report(spark: SparkSession, base_dir: str, capacity: DataFrame | None
 
 
 def earnings_and_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """EBIT beside liquidity and interim spend per organisation unit and period.
+    """EBIT and cost beside liquidity and interim balances and their period spend, at the level of each balance.
 
-    Liquidity and interim balances are stacked with the level of their unit
-    (project when a project number is present, else the unit's level); the
-    period spend of each series is the movement of its accumulated balance.
-    Project series are summed to their unit only here, beside that unit's
-    EBIT for the period; the balances themselves are never rolled up.
+    Project rows and those of organisation units stand under one another and
+    are never rolled up.  Projects have EBIT and cost from the portfolio, units
+    EBIT from their own feed.  A project's ``unit_id`` is the latest one that
+    the ledger gives it.
     """
     ledger = read_table(spark, base_dir, "ledger_balances")
-    org = read_table(spark, base_dir, "org_units").select(F.col("unit_id").alias("_u"), F.col("level").alias("_lvl"))
     moves = finance.liquidity_period_change(spark, base_dir)
-    moves = moves.join(org, F.col("unit_id") == F.col("_u"), "left").withColumn(
-        "level", F.when(F.col("project_number").isNotNull(), "project").otherwise(F.coalesce(F.col("_lvl"), F.lit("unknown")))
-    )
-    spend = moves.groupBy("company_id", "unit_id", "period").agg(
-        F.sum(F.when(F.col("feed") == "liquidity", F.col("amount_acc"))).cast(DEC).alias("liquidity_acc"),
-        F.sum(F.when(F.col("feed") == "liquidity", F.col("movement"))).cast(DEC).alias("liquidity_spend"),
-        F.sum(F.when(F.col("feed") == "interim", F.col("amount_acc"))).cast(DEC).alias("interim_acc"),
-        F.sum(F.when(F.col("feed") == "interim", F.col("movement"))).cast(DEC).alias("interim_spend"),
-        F.max(F.when(F.col("feed") == "liquidity", F.col("level"))).alias("liquidity_level"),
-    )
-    ebit = (
+    balances = [
+        moves.filter(F.col("feed") == feed).select(
+            "company_id", "unit_id", "project_number", "period", F.col("amount_acc").alias(f"{feed}_acc"), F.col("movement").alias(f"{feed}_spend")
+        )
+        for feed in ("liquidity", "interim")
+    ]
+    units = (
         finance.current_balances(ledger, ["ebit"], ["company_id", "unit_id", "period"])
         .filter(period_is_valid(F.col("period")))
         .select("company_id", "unit_id", "period", F.col("amount_period").alias("ebit_period"), F.col("amount_ytd").alias("ebit_ytd"))
     )
-    keys = ["company_id", "unit_id", "period"]
-    cond = None
-    for k in keys:
-        t = F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
-        cond = t if cond is None else cond & t
-    j = ebit.alias("a").join(spend.alias("b"), cond, "full")
-    return j.select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
-        period_start(F.coalesce(F.col("a.period"), F.col("b.period"))).alias("period_date"),
-        "ebit_period",
-        "ebit_ytd",
-        "liquidity_acc",
-        "liquidity_spend",
-        "interim_acc",
-        "interim_spend",
+    projects = finance.portfolio_reports(spark, base_dir).filter(F.col("period_date").isNotNull()).select(
+        "company_id", "project_number", "period", F.col("ebit").alias("ebit_period"), "ebit_ytd", F.col("cost").alias("cost_period"), "cost_ytd"
+    )
+    amounts = ["ebit_period", "ebit_ytd", "cost_period", "cost_ytd", "liquidity_acc", "liquidity_spend", "interim_acc", "interim_spend"]
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [*balances, units, projects])
+    project = blank_to_null(F.col("project_number"))
+    rows = (
+        stacked.withColumn("project_number", project)
+        .withColumn("unit_id", F.when(project.isNull(), F.col("unit_id")))
+        .groupBy("company_id", "unit_id", "project_number", "period")
+        .agg(*[F.sum(name).cast(DEC).alias(name) for name in amounts])
+    )
+    levels = read_table(spark, base_dir, "org_units").groupBy(F.col("unit_id").alias("_unit")).agg(F.min("level").alias("_level"))
+    homes = ledger.filter(project.isNotNull()).groupBy(F.col("company_id").alias("_company"), project.alias("_project")).agg(F.max_by("unit_id", "updated_at").alias("_home"))
+    rows = rows.join(levels, F.col("unit_id") == F.col("_unit"), "left").join(
+        homes, F.col("company_id").eqNullSafe(F.col("_company")) & (F.col("project_number") == F.col("_project")), "left"
+    )
+    return rows.select(
+        F.when(F.col("project_number").isNotNull(), "project").otherwise(F.coalesce("_level", F.lit("unknown"))).alias("level"),
+        "company_id",
+        F.coalesce("unit_id", "_home").alias("unit_id"),
+        "project_number",
+        "period",
+        period_start(F.col("period")).alias("period_date"),
+        *amounts,
         (F.col("ebit_period") - F.col("liquidity_spend")).cast(DEC).alias("ebit_less_liquidity_spend"),
     )
 

@@ -13,7 +13,7 @@ SKIP = {"warehouse_build"}
 UNIQUE_KEYS = {
     "headcount_metrics": ["employee_id", "month", "division_id", "metric"],
     "safety_report": ["month", "department_id"],
-    "earnings_and_liquidity": ["company_id", "unit_id", "period"],
+    "earnings_and_liquidity": ["company_id", "unit_id", "project_number", "period"],
     "project_master": ["company_id", "project_number"],
     "incident_return_sync": ["case_id", "inserted_at"],
     "event_hash": ["submission_id"],
@@ -59,3 +59,20 @@ def test_headcount_laws(spark, data_root):
     before = daily.filter((F.col("day") == F.lit(first)) & ~F.col("is_joiner_day") & F.col("division_id").isNotNull())
     assert {d: v for (m, d), v in opening.items() if m == first} == {r.division_id: r["count"] for r in before.groupBy("division_id").count().collect()}
     assert hc.agg(F.max("month")).first()[0] == last
+
+
+def test_earnings_stand_beside_liquidity_and_cost_of_the_same_project(spark, data_root):
+    from cairn.plans import finance, reports
+
+    base = os.path.join(data_root, "sf0.01")
+    rows = reports.earnings_and_liquidity(spark, base).collect()
+    projects = {(r.company_id, r.project_number, r.period): r for r in rows if r.level == "project"}
+    portfolio = finance.portfolio_reports(spark, base).filter("period_date is not null").collect()
+    for r in portfolio:
+        got = projects[r.company_id, r.project_number.strip(), r.period]
+        assert (got.ebit_period, got.cost_period, got.cost_ytd) == (r.ebit, r.cost, r.cost_ytd)
+    moves = finance.liquidity_period_change(spark, base).collect()
+    for feed in ("liquidity", "interim"):
+        assert sum(r[f"{feed}_acc"] or 0 for r in rows) == sum(r.amount_acc or 0 for r in moves if r.feed == feed)
+    assert any(r.ebit_period is not None and r.liquidity_acc is not None for r in projects.values())
+    assert {r.level for r in rows} > {"project"}
