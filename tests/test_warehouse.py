@@ -57,18 +57,17 @@ def test_copy_count_check_matches(spark, sf0001):
 def test_star_facts_reference_their_dimensions(spark, sf0001):
     from cairn.plans import star
 
-    t = star.star_tables(spark, sf0001)
+    t = {r.table_name: spark.read.parquet(r.path) for r in star.erp_sync_star(spark, sf0001).collect()}
     checks = [
-        ("fct_invoices", "customer_key", "dim_customer", None),
-        ("fct_vouchers", "account_key", "dim_account", None),
-        ("fct_hours", "time_code_key", "dim_time_code", None),
-        ("fct_hours", "task_key", "dim_task", "task_number"),
-        ("fct_work_orders", "article_key", "dim_article", None),
-        ("fct_work_orders", "vehicle_key", "dim_vehicle", "vehicle_key"),
+        ("fct_invoices", "customer_key", "dim_customer"),
+        ("fct_vouchers", "account_key", "dim_account"),
+        ("fct_hours", "time_code_key", "dim_time_code"),
+        ("fct_hours", "task_key", "dim_task"),
+        ("fct_work_orders", "article_key", "dim_article"),
+        ("fct_work_orders", "vehicle_key", "dim_vehicle"),
     ]
-    for fact, key, dim, present in checks:
-        f = t[fact] if present is None else t[fact].filter(F.col(present).isNotNull())
-        missing = f.select(key).distinct().join(t[dim].select(key), key, "left_anti").count()
+    for fact, key, dim in checks:  # rows without a task or vehicle have the unknown member
+        missing = t[fact].select(key).distinct().join(t[dim].select(key), key, "left_anti").count()
         assert missing == 0, (fact, key)
     for name, df in t.items():
         key = df.columns[0]
