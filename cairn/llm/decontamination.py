@@ -24,7 +24,7 @@ BLOCK_BYTES = 4 << 20
 #: One in so many text positions is kept with its place in the suffix order.
 SAMPLE_STEP = 16
 
-_END, _OTHER, _FIRST = 0, 1, 2
+_END, _OTHER, _FIRST = 1, 2, 3
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -73,9 +73,14 @@ class _Bits:
 
 
 class FmIndex:
-    """Counts and finds phrases in a sequence of small integers."""
+    """Counts and finds phrases in a sequence of small positive integers.
+
+    A zero closes the sequence.  Only with a smallest symbol that occurs once
+    do steps back keep the order of the suffixes.
+    """
 
     def __init__(self, symbols: np.ndarray) -> None:
+        symbols = np.append(symbols, 0)
         order = _suffix_order(symbols)
         counts = np.bincount(symbols)
         self.size, self.highest = len(symbols), len(counts) - 1

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -91,6 +92,25 @@ def test_benchmark_passages(spark, documents, texts, monkeypatch, block_bytes):
         assert len(lower(row.text)) == row.n_words - len(inside(row.spans))
 
 
+def test_index_places_passages_at_the_start_of_texts():
+    pick = np.random.default_rng(3)
+    texts = [pick.integers(2, 6, n).tolist() for n in [*pick.integers(0, 30, 60), 0]]
+    symbols = np.array([symbol for text in texts for symbol in [*text, 1]])  # 1 ends each text, the last one is empty
+    index = decontamination.FmIndex(symbols)
+    phrases = np.unique([text[:3] for text in texts if len(text) > 2], axis=0)
+    which, low, high = index.search(phrases)
+    assert which.tolist() == list(range(len(phrases)))
+    for phrase, first, end in zip(phrases, low, high):
+        expected = [k for k in range(len(symbols) - 2) if (symbols[k : k + 3] == phrase).all()]
+        assert sorted(index.locate(np.arange(first, end)).tolist()) == expected
+
+
+def test_benchmark_passages_that_open_a_document(spark):
+    rows = [(1, "b"), (2, "a x"), (3, "c a"), (4, "")]
+    found = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), spark.createDataFrame([(7, "a x")], "item_id long, text string"))
+    assert {row.doc_id: row["items"] for row in found.collect()} == {1: [], 2: ["7"], 3: [], 4: []}
+
+
 def _groups(prints, max_bits):
     label = list(range(len(prints)))
     for a in range(len(prints)):
