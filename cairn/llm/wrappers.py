@@ -3,18 +3,20 @@
 Pages of one host come from few templates.  Aligning their element streams one
 after another gives a union-free regular expression, the wrapper: what some
 pages lack becomes optional, what occurs several times in a row becomes a
-repeated group, and text that differs becomes a slot.  The wrapper also sums up
-how much text its slots hold, which shows where the host keeps its articles.
-Pages are then read by that.
+repeated group, and text becomes a slot.  Slots are compared between the pages by
+the path of their element: one that holds the same text on all of them belongs
+to the template, and pages are read by the slots that vary.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,9 +38,9 @@ _NAME_PART = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no part of an article.
-APART = frozenset("head nav header footer aside form button select dialog menu object canvas".split())
+APART = frozenset("head nav header footer aside button select dialog menu object canvas".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-#: Parts of class names and ids with which sites mark what doesn't belong to an article.
+#: Parts of class names and ids with which sites mark what doesn't belong to an article, unless most of their text is there.
 APART_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disclaimer discussion footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo
@@ -48,20 +50,43 @@ _NEVER_APART = frozenset("html body main article".split())
 #: An element ends where another of its kind, or of those named, begins beside it.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _LONGEST_GROUP = 4
+#: Text is the template's if it is equal on so many different pages at least; two may share it by chance.
+TEMPLATE_PAGES = 3
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element with its class and id, and whether it stands apart from the article."""
+    """The element with its class and id, and whether it stands apart from any article."""
     if "=" not in attributes and "hidden" not in attributes:
         return tag, tag in APART
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
     names = _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")
     hidden = re.search(r"(?<![\w-])hidden(?![\w-])", _ATTRIBUTE.sub("", attributes)) or "display:none" in values.get("style", "").replace(" ", "")
-    apart = tag in APART or values.get("role") in APART_ROLES or bool(APART_NAMES.intersection(names)) or bool(hidden)
+    apart = tag in APART or values.get("role") in APART_ROLES or bool(hidden)
     label = "main" if values.get("role") == "main" else tag
     return ".".join([label, *dict.fromkeys(names)]), apart and label not in _NEVER_APART
 
 
+@lru_cache(100_000)
+def _signs(label: str) -> frozenset[str]:
+    """What in the names of an element says that it may stand apart."""
+    tag, *names = label.split(".")
+    return frozenset() if tag in _NEVER_APART else APART_NAMES.intersection(names) | {"form"}.intersection([tag])
+
+
+@lru_cache(100_000)
+def _named_apart(path: str) -> tuple[str, ...]:
+    """The elements on a path that may stand apart by their names."""
+    parts = path.split("/")
+    return tuple("/".join(parts[: k + 1]) for k, part in enumerate(parts) if _signs(part))
+
+
+@lru_cache(100_000)
+def _article(path: str, tag: str) -> str:
+    """The outermost element of a kind on a path, or nothing."""
+    parts = path.split("/")
+    return next(("/".join(parts[: k + 1]) for k, part in enumerate(parts) if part.split(".")[0] == tag), "")
+
+
 def blocks(page: str) -> tuple[list[tuple[str, bool, str]], list]:
     """The text blocks of a page (path of the element, whether it stands apart, raw text) and its tree of elements."""
     found: list[tuple[str, bool, str]] = []
@@ -98,7 +123,7 @@ def blocks(page: str) -> tuple[list[tuple[str, bool, str]], list]:
                     break
         else:
             label, apart = _label(tag, token["attributes"])
-            if tag in INLINE and not apart:
+            if tag in INLINE and not apart and not _signs(label):
                 continue
             finish()
             if stack[-1][0] == "p" and tag not in INLINE or stack[-1][0] in _ENDED_BY and tag in _ENDED_BY[stack[-1][0]]:
@@ -167,42 +192,66 @@ def expression(wrapper: list) -> str:
     return text + ("*" if len(mark) > 1 else mark)
 
 
+def _slots(found: list[tuple[str, bool, str]]) -> dict[str, list]:
+    """For each path of a page a digest of its text, the page and the characters.
+
+    A page goes by its titles and its longest slot, so that versions of one article count as one page.
+    """
+    texts: dict[str, list[str]] = {}
+    for path, apart, text in found:
+        if not apart:
+            texts.setdefault(path, []).append(text)
+    digests = {path: hashlib.blake2b("\0".join(own).encode("utf-8", "replace"), digest_size=8).hexdigest() for path, own in texts.items()}
+    characters = {path: sum(map(len, own)) for path, own in texts.items()}
+    longest = max(texts, key=lambda path: (not _named_apart(path), characters[path], path), default="")
+    page = "".join(digest for path, digest in digests.items() if path == longest or re.search(r"/h1[^/]*\Z", path))
+    page = hashlib.blake2b(page.encode(), digest_size=8).hexdigest()
+    return {path: [digests[path], [page], characters[path]] for path in texts}
+
+
 class _Host:
-    """The wrapper of the pages seen so far and the characters of text under each path."""
+    """The wrapper of the pages seen so far and its slots: their text while it is equal, some of the pages, and the characters."""
 
     def __init__(self) -> None:
         self.wrapper: list | None = None
         self.seen: set[str] = set()
-        self.characters: dict[str, int] = {}
-
-    def add(self, wrapper: list, characters: dict[str, int]) -> None:
-        for path, n in characters.items():
-            self.characters[path] = self.characters.get(path, 0) + n
+        self.slots: dict[str, list] = {}
+
+    def add(self, wrapper: list, slots: dict[str, list]) -> None:
+        for path, (text, pages, n) in slots.items():
+            own = self.slots.setdefault(path, [text, pages, 0])
+            own[0] = text if own[0] == text else None
+            if own[1] != pages:
+                own[1] = sorted({*own[1], *pages})[:TEMPLATE_PAGES]
+            own[2] += n
         if (form := json.dumps(wrapper)) not in self.seen:
             if len(self.seen) < 1000:  # spares alignments; the result is the same without
                 self.seen.add(form)
             self.wrapper = wrapper if self.wrapper is None else _merged(self.wrapper, wrapper)
 
     def row(self, host: str) -> dict[str, str]:
-        return {"host": host, "wrapper": json.dumps(self.wrapper), "characters": json.dumps(self.characters)}
+        return {"host": host, "wrapper": json.dumps(self.wrapper), "slots": json.dumps(self.slots)}
 
+    def template(self) -> list[str]:
+        """The slots with the same text on all pages."""
+        return sorted(path for path, (text, pages, _) in self.slots.items() if text is not None and len(pages) == TEMPLATE_PAGES)
+
+    def apart(self) -> list[str]:
+        template = set(self.template())
+        return _apart({path: n for path, (_, _, n) in self.slots.items() if path not in template})
+
+
+def _within(path: str, top: str) -> bool:
+    return path == top or path.startswith(top + "/")
 
-def _main_paths(characters: dict[str, int]) -> list[str]:
-    """The elements that hold a host's articles: those that say so, else the innermost one with most of the text."""
-    for tag in ("article", "main"):
-        found = {m[0] for path in characters if (m := re.match(rf".*?/{tag}(?=[./]|\Z)[^/]*", path))}
-        if found:
-            return sorted(found)
-    inside: dict[str, int] = {}
-    for path, n in characters.items():
-        parts = path.split("/")
-        for k in range(1, len(parts) + 1):
-            inside["/".join(parts[:k])] = inside.get("/".join(parts[:k]), 0) + n
-    most = [path for path, n in inside.items() if 2 * n > sum(characters.values()) and not re.search(r"/(p|h\d|li|td|blockquote|pre)[^/]*\Z", path)]
-    return [max(most, key=lambda path: (path.count("/"), path), default="")]
 
+def _apart(characters: dict[str, int]) -> list[str]:
+    """The elements that stand apart by their names."""
+    return sorted({top for path in characters for top in _named_apart(path)})
 
-_WRAPPERS = "host string, wrapper string, characters string"
+
+_WRAPPERS = "host string, wrapper string, slots string"
+_READ_BY = "host string, wrapper string, template array<string>, apart array<string>"
 
 
 def _host() -> F.Column:
@@ -210,7 +259,11 @@ def _host() -> F.Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper (an expression over elements and text slots) and main (the paths that hold articles) for each host of the pages.
+    """The wrapper of each host of the pages.
+
+    Returns host, wrapper (an expression over elements and text slots), template
+    (the paths of slots with the same text on all pages) and apart (the paths of
+    elements that stand apart by their names).
 
     Each task first aligns its own pages of a host, so of a host with very many
     pages only one wrapper per task is shuffled.
@@ -221,11 +274,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 found, tree = blocks(page or "")
-                characters: dict[str, int] = {}
-                for path, apart, text in found:
-                    if not apart:
-                        characters[path] = characters.get(path, 0) + len(text)
-                hosts.setdefault(host, _Host()).add(wrapper_of(tree), characters)
+                hosts.setdefault(host, _Host()).add(wrapper_of(tree), _slots(found))
             if len(hosts) > 10_000:
                 yield pa.RecordBatch.from_pylist([own.row(host) for host, own in hosts.items()])
                 hosts = {}
@@ -234,7 +283,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"host": [host], "wrapper": [expression(own.wrapper)], "main": [_main_paths(own.characters)]}, schema=pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("main", pa.list_(pa.string()))]))
+            paths = pa.list_(pa.string())
+            return pa.RecordBatch.from_pydict({"host": [host], "wrapper": [expression(own.wrapper)], "template": pa.array([own.template()], paths), "apart": pa.array([own.apart()], paths)})
 
         host, own = None, _Host()
         for batch in batches:
@@ -243,25 +293,34 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                     yield done()
                     own = _Host()
                 host = row["host"]
-                own.add(json.loads(row["wrapper"]), json.loads(row["characters"]))
+                own.add(json.loads(row["wrapper"]), json.loads(row["slots"]))
         if host is not None:
             yield done()
 
     parts = pages.select(_host().alias("host"), "html").mapInArrow(aligned, _WRAPPERS)
-    return parts.repartition("host").sortWithinPartitions("host", "wrapper", "characters").mapInArrow(united, "host string, wrapper string, main array<string>")
+    return parts.repartition("host").sortWithinPartitions("host", "wrapper", "slots").mapInArrow(united, _READ_BY)
+
 
+def main_text(page: str, template: list[str], apart: list[str]) -> str:
+    """The blocks of a page in the slots that vary on its host, with an empty line between them.
 
-def main_text(page: str, main: list[str]) -> str:
-    """The blocks of a page inside its host's article elements, with an empty line between them."""
-    found = [(path, text) for path, apart, text in blocks(page)[0] if not apart]
-    inside = [text for path, text in found if any(path == top or path.startswith(top + "/") for top in main)]
-    if not inside and found:  # a page of another form than its host's others
+    Where there are article elements (or else a main one), only theirs.
+    """
+    fixed, away = set(template), set(apart)
+    varying = [(path, text) for path, aside, text in blocks(page)[0] if not aside and path not in fixed]
+    found = [(path, text) for path, text in varying if away.isdisjoint(_named_apart(path))]
+    if not found and varying:  # a page of another form than its host's others
         own: dict[str, int] = {}
-        for path, text in found:
+        for path, text in varying:
             own[path] = own.get(path, 0) + len(text)
-        tops = _main_paths(own)
-        inside = [text for path, text in found if any(path == top or path.startswith(top + "/") for top in tops)]
-    plain = (" ".join(html.unescape(text).split()) for text in inside)
+        away = set(_apart(own))
+        found = [(path, text) for path, text in varying if away.isdisjoint(_named_apart(path))]
+    for tag in ("article", "main"):
+        inside = [(path, text) for path, text in found if _article(path, tag)]
+        if inside:
+            found = inside
+            break
+    plain = (" ".join(html.unescape(text).split()) for _, text in found)
     return "\n\n".join(text for text in plain if text)
 
 
@@ -272,13 +331,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     their url are treated as those of one host, and null html as empty.
     Repeated rows each get the same text.
     """
-    wrappers = written(infer_wrappers(pages), "wrappers").select("host", "main")
+    wrappers = written(infer_wrappers(pages), "wrappers").select("host", "template", "apart")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                text = [main_text(page or "", main) for page, main in zip(rows.column("html").to_pylist(), rows.column("main").to_pylist())]
+                text = [main_text(page or "", *paths) for page, *paths in zip(*(rows.column(name).to_pylist() for name in ("html", "template", "apart")))]
                 yield pa.RecordBatch.from_pydict({"page_id": rows.column("page_id"), "url": rows.column("url"), "text": pa.array(text, pa.string())})
 
-    return pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host").select("page_id", "url", "html", "main").mapInArrow(extracted, "page_id long, url string, text string")
+    return pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host").select("page_id", "url", "html", "template", "apart").mapInArrow(extracted, "page_id long, url string, text string")

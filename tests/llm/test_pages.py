@@ -36,6 +36,19 @@ def test_pages_without_an_article_element(spark):
     assert found[2] == ("Long text number 2 " * 9).strip() + "\n\nSecond"
 
 
+def _texts(spark, pages):
+    rows = [(k, f"http://d.example/{k}", page, None) for k, page in enumerate(pages)]
+    found = {row.page_id: row.text.split("\n\n") for row in wrappers.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    return [found[k] for k in range(len(pages))]
+
+
+def test_text_of_the_template_inside_articles(spark):
+    page = "<article><h1>Title {0}</h1><p>Text of {0}</p><div>Readers like you pay for this site</div><p>End of {0}</p></article>{1}"
+    assert _texts(spark, [page.format(k, "") for k in range(5)]) == [[f"Title {k}", f"Text of {k}", f"End of {k}"] for k in range(5)]
+    versions = _texts(spark, [page.format(7, f"<div>{k}</div>") for k in range(5)])  # of one article, so nothing tells its text from the template
+    assert all({"Title 7", "Text of 7", "End of 7"} <= set(text) for text in versions)
+
+
 def test_alignment_makes_groups_and_options():
     first, second = (wrappers.wrapper_of(wrappers.blocks(page)[1]) for page in ("<h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p>", "<h1>a</h1><h2>b</h2><p>c</p><table><tr><td>x</table>"))
     assert wrappers.expression(first) == "[h1[#] (h2[#] p[#])+]"
