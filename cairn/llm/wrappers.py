@@ -246,8 +246,29 @@ def _within(path: str, top: str) -> bool:
 
 
 def _apart(characters: dict[str, int]) -> list[str]:
-    """The elements that stand apart by their names."""
-    return sorted({top for path in characters for top in _named_apart(path)})
+    """The elements that stand apart by their names, given the characters of text that varies under each path.
+
+    Names such as has-sidebar or widget are also given to what holds the
+    article.  So an element with an article inside is none of them, nor is one
+    with most of the text, or a like one beside it, if no article is elsewhere.
+    """
+    total, inside, articles = sum(characters.values()), {}, {}
+    for path, n in characters.items():
+        for top in _named_apart(path):
+            inside[top] = inside.get(top, 0) + n
+        if top := _article(path, "article") or _article(path, "main"):
+            articles[top] = articles.get(top, 0) + n
+    largest = max(articles.values(), default=0)  # the others may be teasers or comments
+    articles = {top: n for top, n in articles.items() if 2 * n >= largest and 10 * n >= total}
+    spared = {top for top in inside if any(_within(article, top) for article in articles)}
+    most = set()
+    for top, n in inside.items():
+        around = [own for article, own in articles.items() if _within(top, article)]
+        if 2 * n > (around[0] if around else total) and (around or not articles):
+            most.add(top)
+    label = lambda top: _signs(top.rpartition("/")[2])
+    alike = {top for top in inside if any(label(top) <= label(other) and not _within(top, other) for other in most)}
+    return sorted(inside.keys() - spared - most - alike)
 
 
 _WRAPPERS = "host string, wrapper string, slots string"

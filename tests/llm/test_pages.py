@@ -49,6 +49,20 @@ def test_text_of_the_template_inside_articles(spark):
     assert all({"Title 7", "Text of 7", "End of 7"} <= set(text) for text in versions)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'><article><h1>Title {0}</h1><p>{1}</p></article><div class=sidebar>Links {0}</div></div>",
+        "<div class='layout has-sidebar'><div><h1>Title {0}</h1><p>{1}</p></div><div class=sidebar>Links {0}</div></div>",
+        "<div class='widget title'><h1>Title {0}</h1></div><div class='widget text'><p>{1}</p></div><div class=related>Next {0}</div>",
+        "<form id=page><h1>Title {0}</h1><p>{1}</p><div class=comments>First {0}</div></form>",
+        "<div class=widget><article><h1>Title {0}</h1><p>{1}</p></article></div><div class=related><article>Next {0}</article></div>",
+    ],
+)
+def test_names_that_are_also_given_to_what_holds_the_article(spark, page):
+    assert _texts(spark, [page.format(k, f"Text {k} " * 9) for k in range(4)]) == [[f"Title {k}", (f"Text {k} " * 9).strip()] for k in range(4)]
+
+
 def test_alignment_makes_groups_and_options():
     first, second = (wrappers.wrapper_of(wrappers.blocks(page)[1]) for page in ("<h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p>", "<h1>a</h1><h2>b</h2><p>c</p><table><tr><td>x</table>"))
     assert wrappers.expression(first) == "[h1[#] (h2[#] p[#])+]"
