@@ -325,7 +325,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str, template: list[str], apart: list[str]) -> str:
     """The blocks of a page in the slots that vary on its host, with an empty line between them.
 
-    Where there are article elements (or else a main one), only theirs.
+    Where article elements (or else the main one) hold most of that text, only theirs.
     """
     fixed, away = set(template), set(apart)
     varying = [(path, text) for path, aside, text in blocks(page)[0] if not aside and path not in fixed]
@@ -336,9 +336,10 @@ def main_text(page: str, template: list[str], apart: list[str]) -> str:
             own[path] = own.get(path, 0) + len(text)
         away = set(_apart(own))
         found = [(path, text) for path, text in varying if away.isdisjoint(_named_apart(path))]
+    size = sum(len(text) for _, text in found)
     for tag in ("article", "main"):
         inside = [(path, text) for path, text in found if _article(path, tag)]
-        if inside:
+        if 2 * sum(len(text) for _, text in inside) > size:
             found = inside
             break
     plain = (" ".join(html.unescape(text).split()) for _, text in found)

@@ -63,6 +63,14 @@ def test_names_that_are_also_given_to_what_holds_the_article(spark, page):
     assert _texts(spark, [page.format(k, f"Text {k} " * 9) for k in range(4)]) == [[f"Title {k}", (f"Text {k} " * 9).strip()] for k in range(4)]
 
 
+def test_all_parts_of_an_article_without_its_element(spark):
+    page = "<div class=top>Home</div><div class=post><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body>{1}</div></div>"
+    pages = [page.format(k, f"Text {k} " * 9) for k in range(4)]
+    pages[3] += "<article>Teaser</article>"
+    whole = [[f"Title {k}", f"Lead {k}", (f"Text {k} " * 9).strip()] for k in range(4)]
+    assert _texts(spark, pages) == [*whole[:3], [*whole[3], "Teaser"]]
+
+
 def test_alignment_makes_groups_and_options():
     first, second = (wrappers.wrapper_of(wrappers.blocks(page)[1]) for page in ("<h1>a</h1><h2>b</h2><p>c</p><h2>d</h2><p>e</p>", "<h1>a</h1><h2>b</h2><p>c</p><table><tr><td>x</table>"))
     assert wrappers.expression(first) == "[h1[#] (h2[#] p[#])+]"
