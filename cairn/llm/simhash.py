@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
-from cairn.llm.storage import written
+from cairn.llm.storage import carrying, written
 from cairn.llm.words import SPACED, Words, column_words
 
 HASH_SEED = 42
@@ -31,13 +31,14 @@ CROWD = 48
 _LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").copy().view(np.uint64).ravel()
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give each document its fingerprint and the group of near copies it belongs to.
 
-    Takes rows with ``doc_id`` (an integer) and ``text``; returns doc_id,
-    fingerprint (a 64-bit integer) and component_id: the smallest doc_id that
-    can be reached over pairs of fingerprints with at most max_bits (0 to 3)
-    differing bits.
+    Takes rows with ``doc_id`` (an integer) and ``text``; returns doc_id, the
+    columns named in keep, fingerprint (a 64-bit integer), component (a
+    fingerprint that stands for the group) and component_id: the smallest doc_id
+    that can be reached over pairs of fingerprints with at most max_bits (0 to
+    3) differing bits.
 
     A text of fewer words than a shingle is one shingle; a null text or one
     without words has fingerprint 0 and is linked like any other.  Repeated
@@ -46,24 +47,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits has to be 0, 1, 2 or 3")
-    prints = written(fingerprints(documents, shingle), "fingerprints")
+    prints = written(fingerprints(documents, shingle, keep), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(_close_pairs(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = classes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = written(grouped.join(names, "component").select("fingerprint", "component_id"), "named")  # so that a frequent fingerprint can be split
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = written(grouped.join(names, "component").select("fingerprint", "component", "component_id"), "named")  # so that a frequent fingerprint can be split
+    return prints.join(named, "fingerprint").select("doc_id", *keep, "fingerprint", "component", "component_id")
 
 
-def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint of each row; A-Z count as lower case."""
+def fingerprints(documents: DataFrame, shingle: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns named in keep and fingerprint of each row; A-Z count as lower case."""
+    rows = documents.select(F.col("doc_id").cast("long"), *keep, "text")
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in column_words(batch.column("text"), SPACED, lower=True):
-                yield pa.RecordBatch.from_pydict({"doc_id": words.spread(batch.column("doc_id")), "fingerprint": _fingerprints(words, shingle)})
+                yield pa.RecordBatch.from_pydict({name: words.spread(batch.column(name)) for name in ("doc_id", *keep)} | {"fingerprint": _fingerprints(words, shingle)})
 
-    return documents.select("doc_id", "text").mapInArrow(printed, "doc_id long, fingerprint long")
+    return rows.mapInArrow(printed, carrying(rows, ["doc_id", *keep], "fingerprint long"))
 
 
 def _fingerprints(words: Words, shingle: int) -> np.ndarray:

@@ -30,13 +30,16 @@ def in_known_language(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = written(simhash.near_duplicates(documents, shingle=3, max_bits=2), "groups")
-    rows = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    kept = rows.where("doc_id = component_id or doc_id is null")
-    joined = documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"])).select(*[documents[name] for name in COLUMNS], "rows")
+    """Keep the document with the smallest id of each group of near copies; different texts under one id are treated apart."""
+    documents = documents.withColumn("text_hash", F.xxhash64("text"))
+    groups = written(simhash.near_duplicates(documents, shingle=3, max_bits=2, keep=("text_hash",)), "groups")
+    texts = groups.where("doc_id = component_id or doc_id is null").groupBy("doc_id", "component", "text_hash").agg(F.count("*").alias("rows"))
+    first = texts.where("doc_id is not null").groupBy("doc_id", "component").agg(F.min(F.struct("text_hash", "rows")).alias("text"))
+    kept = first.select("doc_id", "text.text_hash", "text.rows").unionByName(texts.where("doc_id is null").select("doc_id", "text_hash", "rows"))
+    same = documents["doc_id"].eqNullSafe(kept["doc_id"]) & (documents["text_hash"] == kept["text_hash"])
+    joined = documents.join(kept, same).select(*[documents[name] for name in COLUMNS], kept["text_hash"], "rows")
     once = joined.where("rows = 1 or doc_id is null")
-    return once.unionByName(joined.where("rows > 1").dropDuplicates(["doc_id"]).where("doc_id is not null")).select(COLUMNS)
+    return once.unionByName(joined.where("rows > 1").dropDuplicates(["doc_id", "text_hash"]).where("doc_id is not null")).select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
