@@ -23,10 +23,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones have; the others are null, without letters or unclear."""
+    """Keep documents in a language that the labelled ones have; the others are null or without letters."""
     model = language_id.fit(documents)
     found = language_id.identify(documents, model, keep=("text", "lang", "source", "n_chars"))
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(COLUMNS)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(COLUMNS)
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
