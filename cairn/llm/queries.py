@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, language_id, mixing, quality, simhash, substring_dedup, url_filter, warc, wrappers
-
-from cairn.llm.storage import new_folder
+from cairn.llm import decontamination, language_id, mixing, quality, simhash, substring_dedup, token_alignment, url_filter, warc, wrappers
+from cairn.llm.storage import new_folder, written
 
 #: Which web addresses a corpus takes pages from.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -82,3 +81,14 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that the languages' tokens meet their weights."""
     documents = _table(spark, folder, "documents")
     return mixing.mix(documents, documents.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS)
+
+
+def document_token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer align in each document, and how usual the links are."""
+    vocabularies = token_alignment.Vocabularies.read()
+    aligned = token_alignment.align(_table(spark, folder, "documents"), vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = written(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return token_alignment.rate_links(aligned, vocabularies).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
