@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, language_id, mixing, quality, simhash, substring_dedup, token_alignment, url_filter, warc, wrappers
+from cairn.llm import decontamination, language_id, mixing, quality, simhash, substring_dedup, token_alignment, toxicity, url_filter, warc, wrappers
 from cairn.llm.storage import new_folder, written
 
 #: Which web addresses a corpus takes pages from.
@@ -92,3 +92,12 @@ def document_token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.rate_links(aligned, vocabularies).select(
         "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones; the others are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = _table(spark, folder, "documents")
+    model = toxicity.fit(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
