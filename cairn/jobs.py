@@ -84,11 +84,15 @@ JOBS: dict[str, Job] = {
     "copy_count_check": warehouse.copy_count_check,
     "replicate_source_tables": warehouse.replicate_source_tables,
     "warehouse_build": warehouse.warehouse_build,
-    "erp_sync_star": star.erp_sync_star,
+    "group_star": star.group_star,
+    "erp_sync_star": erp.erp_sync_star,
+    "erp_unbilled_work": erp.erp_unbilled_work,
+    "land_api_records": erp.land_api_records,
     "net_sales": sales.net_sales,
     "change_order_summary": office.change_order_summary,
     "applicant_status": office.applicant_status,
     "open_vacancies": office.open_vacancies,
+    "vacancy_outcomes": office.vacancy_outcomes,
     "manual_inputs": office.manual_inputs,
     "customer_master": sales.customer_master,
     "vehicle_trips": fleet.vehicle_trips,

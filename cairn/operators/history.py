@@ -103,6 +103,22 @@ def replay_by_check(
     return _close_chain(opened.withColumn("valid_from", F.col(order_col)), keys)
 
 
+def apply_backlog(
+    current: DataFrame | None, rows: DataFrame, keys: Sequence[str], order_col: str, tracked: Sequence[str], tie_break: Sequence[Column] = ()
+) -> DataFrame:
+    """Apply a batch that may hold several versions of a key, with the check strategy.
+
+    ``current`` holds the open versions, or is None before the first batch.
+    Rows that are not later than the open version of their key add nothing, so
+    a batch that is delivered again changes nothing.
+    """
+    if current is None:
+        return replay_by_check(rows, keys, order_col, tracked, tie_break)
+    since = current.select(*keys, F.col("valid_from").alias("_since")).alias("c")
+    newer = rows.alias("b").join(since, _null_safe_on(keys, "b", "c"), "left").filter(F.col("_since").isNull() | (F.col(f"b.{order_col}") > F.col("_since")))
+    return replay_by_check(current.select(rows.columns).unionByName(newer.select("b.*")), keys, order_col, tracked, tie_break)
+
+
 def apply_by_check(history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str], run_ts: Column) -> DataFrame:
     """Apply one batch with the check strategy: a changed or new key opens a version at ``run_ts``."""
     cur = history.filter(F.col("valid_to").isNull())

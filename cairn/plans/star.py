@@ -132,7 +132,7 @@ def missing_members(dimension: DataFrame, key: str, natural: list[str], facts: l
     return dimension.filter(F.lit(False)).unionByName(new, allowMissingColumns=True)
 
 
-def erp_sync_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
+def group_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Publish the star under a fresh folder of the build location; one row per table.
 
     The tables are independent (keys are digests, not lookups), so up to

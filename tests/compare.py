@@ -9,11 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "org_units", "employees", "payroll_lines", "vehicles", "vehicle_status", "incidents",
-    "receivables", "ledger_balances", "work_order_lines", "weigh_tickets", "outbox_events",
-    "delivery_log", "change_orders", "office_records", "sales_lines",
-]
+from cairn.sources.tables import RAW_SCHEMAS
+
+TABLES = list(RAW_SCHEMAS)
 
 
 def _norm(v):

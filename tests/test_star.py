@@ -6,7 +6,7 @@ from cairn.plans import star
 
 
 def test_fact_keys_are_in_their_dimensions(spark, data_root):
-    tables = {r.table_name: r for r in star.erp_sync_star(spark, os.path.join(data_root, "sf0.01")).collect()}
+    tables = {r.table_name: r for r in star.group_star(spark, os.path.join(data_root, "sf0.01")).collect()}
     read = {name: spark.read.parquet(r.path) for name, r in tables.items()}
     for dimension, (key, _, facts) in star.FACT_MEMBERS.items():
         assert tables[dimension].rows == tables[dimension].distinct_keys, dimension

@@ -57,7 +57,7 @@ def test_copy_count_check_matches(spark, sf0001):
 def test_star_facts_reference_their_dimensions(spark, sf0001):
     from cairn.plans import star
 
-    t = {r.table_name: spark.read.parquet(r.path) for r in star.erp_sync_star(spark, sf0001).collect()}
+    t = {r.table_name: spark.read.parquet(r.path) for r in star.group_star(spark, sf0001).collect()}
     checks = [
         ("fct_invoices", "customer_key", "dim_customer"),
         ("fct_vouchers", "account_key", "dim_account"),
