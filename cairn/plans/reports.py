@@ -16,7 +16,7 @@ from cairn.functions.dates import period_is_valid, period_start
 from cairn.functions.keys import surrogate_key
 from cairn.functions.text import blank_to_null
 from cairn.operators.history import replay_by_check
-from cairn.plans import finance, haulage, hr, office, payroll, safety, workforce
+from cairn.plans import finance, haulage, office, payroll, safety, workforce
 from cairn.plans.org import unit_levels
 from cairn.sources import read_table
 
@@ -33,9 +33,9 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
     their last day.  Gender, collar, apprentice and temporary splits use the
     last employed day of the month in the division; permanent is closing
     minus apprentices and temporaries.  Moves are the signed division moves.
-    Leaver kinds by reason (voluntary, retired, other voluntary,
-    involuntary) need a termination reason, which the HR extract does not
-    carry, so only all leavers are reported.
+    Voluntary leavers are those whose exit form says so, either retired or
+    other voluntary ones; all others, also those without a form, are
+    involuntary.
 
     The employed days are aggregated once per (employee, month, division);
     both the metrics and the month-end division for moves come from that
@@ -50,8 +50,10 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
         F.bool_or("is_leaver_day").alias("left"),
         F.bool_or((F.col("day") == F.lit(workforce.REPORT_START).cast("date")) & ~F.col("is_joiner_day")).alias("at_start"),
         F.max("day").alias("last_day"),
+        F.max(F.when(F.col("is_leaver_day"), F.col("day"))).alias("left_on"),
     )
-    per = per_all.filter(F.col("division_id").isNotNull())
+    reasons = office.voluntary_leavers(spark, base_dir).select(F.col("employee_id").alias("_leaver"), F.col("end_date").alias("_left_on"), "kind")
+    per = per_all.filter(F.col("division_id").isNotNull()).join(reasons, (F.col("employee_id") == F.col("_leaver")) & (F.col("left_on") == F.col("_left_on")), "left")
     g, c = F.col("l.gender"), F.col("l.collar")
     women, men = g == "F", g == "M"
     apprentice, temporary = F.col("l.is_apprentice"), F.col("l.is_temporary")
@@ -79,6 +81,10 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
             metric("opening", flag(F.col("at_start"))),
             metric("opening", F.lit(1), 1),
             metric("leavers", flag(F.col("left")), 1),
+            metric("voluntary_leavers", flag(F.col("left") & F.col("kind").isNotNull()), 1),
+            metric("retired_leavers", flag(F.col("left") & (F.col("kind") == "retired")), 1),
+            metric("other_voluntary_leavers", flag(F.col("left") & (F.col("kind") == "other_voluntary")), 1),
+            metric("involuntary_leavers", flag(F.col("left") & F.col("kind").isNull()), 1),
         ),
         lambda m: m["value"] != 0,
     )
@@ -98,10 +104,10 @@ def headcount_metrics(spark: SparkSession, base_dir: str, daily: DataFrame | Non
 
 
 def workforce_scorecard(spark: SparkSession, base_dir: str, daily: DataFrame | None = None) -> DataFrame:
-    """Monthly division scorecard: headcount sums and lost-time injuries, with hour categories appended.
+    """Monthly division scorecard: headcount sums, hand-entered figures, open roles, lost-time injuries and hours by category.
 
-    Lost-time injuries are cases tagged with the injury-with-absence KPI, by
-    the division of the case's department.
+    Figures of departments count for the division they belong to.  Lost-time
+    injuries are cases tagged with the injury-with-absence KPI.
     """
     hc = (
         headcount_metrics(spark, base_dir, daily=daily)
@@ -119,61 +125,48 @@ def workforce_scorecard(spark: SparkSession, base_dir: str, daily: DataFrame | N
         .agg(F.count_distinct("case_id").cast(DEC).alias("value"))
         .withColumn("metric", F.lit("lost_time_injuries"))
     )
+
+    def by_division(rows: DataFrame, metric: Column, value: Column) -> DataFrame:
+        placed = rows.join(divisions, F.col("department_id") == F.col("_u"), "left")
+        return placed.groupBy("month", F.col("_div").alias("division_id"), metric.alias("metric")).agg(F.sum(value).cast(DEC).alias("value"))
+
+    inputs = by_division(office.manual_inputs(spark, base_dir), F.col("measure"), F.col("value"))
+    roles = by_division(office.open_vacancies(spark, base_dir), F.lit("open_roles"), F.col("open"))
     hours = payroll.hours_by_category(spark, base_dir).select(
         "month",
         "division_id",
         F.concat(F.lit("hours_"), F.lower(F.regexp_replace("category", " ", "_"))).alias("metric"),
         F.col("hours").cast(DEC).alias("value"),
     )
-    return hc.unionByName(lti).unionByName(hours)
+    return reduce(DataFrame.unionByName, [hc, inputs, roles, lti, hours])
+
+
+SAFETY_FIGURES = ["total_waste", "residual_waste", "rented_hours", "subcontractor_hours", "injury_absence_days"]
 
 
 def safety_report(spark: SparkSession, base_dir: str, capacity: DataFrame | None = None) -> DataFrame:
-    """Monthly safety report per department: KPI counts beside hired hours, lost-time cases and capacity.
+    """Monthly safety report per department: KPI counts beside waste, hired hours, injury absence days and capacity.
 
-    Parts are aggregated to (month, department) first and aligned with full
-    outer joins on coalesced keys, so a department with only one kind of
-    figure still appears.  Hired hours are hours booked by staff who are not
-    in HR (external), attributed to no department.  No frequency rate is
-    derived.
+    Waste, absence days and the hours of hired people are the hand-entered
+    figures of the department; hired hours are those of rented staff and of
+    subcontractors.  Each part has one row per month and department before
+    they are put side by side, so a department with only one kind of figure
+    still appears and none is counted twice.
     """
     grid = safety.incident_grid(spark, base_dir)
     kpis = grid.groupBy("month", "department_id").agg(
         *[F.sum(F.when(F.col("metric") == m, F.col("cases")).otherwise(0)).alias(m.lower()) for m in safety.KPI_CLASSES]
     )
     capacity = capacity if capacity is not None else workforce.capacity_by_level(spark, base_dir)
-    cap = capacity.filter(F.col("level") == "department").select(
-        "month", F.col("unit").cast("int").alias("department_id"), "possible_workdays"
-    )
-    hr_ids = hr.current_extracts(read_table(spark, base_dir, "employees")).select(
-        F.col("employee_id").alias("employee")
-    )
-    lines = payroll.live_lines(payroll.current_records(read_table(spark, base_dir, "payroll_lines")))
-    hired = (
-        lines.join(hr_ids, "employee", "left_anti")
-        .groupBy(F.trunc("work_date", "month").alias("month"))
-        .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast(DEC).alias("hired_hours"))
-        .withColumn("department_id", F.lit(None).cast("int"))
-    )
-    keys = ["month", "department_id"]
-
-    def align(a: DataFrame, b: DataFrame) -> DataFrame:
-        cond = (a.month == b.month) & a.department_id.eqNullSafe(b.department_id)
-        j = a.alias("a").join(b.alias("b"), cond, "full")
-        rest = [F.col(f"a.{c}") for c in a.columns if c not in keys] + [F.col(f"b.{c}") for c in b.columns if c not in keys]
-        return j.select(
-            F.coalesce("a.month", "b.month").alias("month"),
-            F.coalesce("a.department_id", "b.department_id").alias("department_id"),
-            *rest,
-        )
-
-    out = align(align(kpis, cap), hired)
-    return out.select(
-        *keys,
-        *[F.coalesce(F.col(m.lower()), F.lit(0)).cast("bigint").alias(m.lower()) for m in safety.KPI_CLASSES],
-        F.coalesce(F.col("possible_workdays"), F.lit(0)).cast("bigint").alias("possible_workdays"),
-        F.coalesce(F.col("hired_hours"), F.lit(0).cast(DEC)).alias("hired_hours"),
+    workdays = capacity.filter(F.col("level") == "department").select("month", F.col("unit").cast("int").alias("department_id"), "possible_workdays")
+    figures = office.monthly_figures(spark, base_dir, SAFETY_FIGURES).withColumn("department_id", F.col("department_id").cast("int"))
+    counts = [m.lower() for m in safety.KPI_CLASSES] + ["possible_workdays"]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [kpis, workdays, figures])
+    sums = stacked.groupBy("month", "department_id").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in counts], *[F.coalesce(F.sum(name), F.lit(0)).cast(DEC).alias(name) for name in SAFETY_FIGURES]
     )
+    hired = (F.col("rented_hours") + F.col("subcontractor_hours")).cast(DEC).alias("hired_hours")
+    return sums.select("month", "department_id", *counts, hired, "injury_absence_days", "total_waste", "residual_waste")
 
 
 def earnings_and_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
