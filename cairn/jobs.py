@@ -80,7 +80,6 @@ JOBS: dict[str, Job] = {
     "safety_report": reports.safety_report,
     "earnings_and_liquidity": reports.earnings_and_liquidity,
     "project_master": reports.project_master,
-    "incident_return_sync": reports.incident_return_sync,
     "copy_count_check": warehouse.copy_count_check,
     "replicate_source_tables": warehouse.replicate_source_tables,
     "warehouse_build": warehouse.warehouse_build,
@@ -90,6 +89,7 @@ JOBS: dict[str, Job] = {
     "land_api_records": erp.land_api_records,
     "net_sales": sales.net_sales,
     "change_order_summary": office.change_order_summary,
+    "change_order_report": office.change_order_report,
     "applicant_status": office.applicant_status,
     "open_vacancies": office.open_vacancies,
     "vacancy_outcomes": office.vacancy_outcomes,

@@ -15,7 +15,6 @@ UNIQUE_KEYS = {
     "safety_report": ["month", "department_id"],
     "earnings_and_liquidity": ["company_id", "unit_id", "project_number", "period"],
     "project_master": ["company_id", "project_number"],
-    "incident_return_sync": ["case_id", "inserted_at"],
     "event_hash": ["submission_id"],
     "enqueue_events": ["event_id"],
     "enqueue_batch_summary": ["batch_no"],
