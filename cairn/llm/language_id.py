@@ -152,14 +152,15 @@ def fit(labelled: DataFrame, vocabulary_path: str | None = None, texts_per_langu
 
     Of each language about texts_per_language texts are used, picked by a hash
     of the text; the shares of the languages come from all labelled rows.  Rows
-    without text or language are left out.
+    without text or language are left out; if none are left, the model knows no
+    language and finds every text undetermined.
     """
     vocabulary = Vocabulary.read(vocabulary_path or default_vocabulary())
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     rows = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not rows:
-        raise ValueError("no labelled texts to learn languages from")
     languages = sorted(rows)
+    if not languages:
+        return LanguageModel(vocabulary, [], np.zeros((len(vocabulary.pieces), 0)), np.zeros(0))
     share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / rows[lang]))]), F.col("lang"))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
@@ -204,6 +205,8 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
     Repeated rows each get the same result.
     """
     carried = ["doc_id", *keep]
+    if not model.languages:
+        return documents.select(*carried, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}

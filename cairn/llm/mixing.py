@@ -9,6 +9,7 @@ its target.  Everything is written in DataFrame functions.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -87,7 +88,8 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], ke
 
     The fit is a projected gradient descent on the squared relative errors of
     the domains' tokens.  It ends when all errors are below tolerance, or
-    after most_steps, for targets that no mix of the documents can meet.
+    after most_steps, for targets that no mix of the documents can meet; the
+    share of tokens in the wrong domain is then logged as a warning.
 
     Null and empty texts have no tokens and equal shares; they get a rate but
     don't count.  Repeated rows each get the same rate.
@@ -110,5 +112,8 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], ke
         # with errors relative to what a domain has, a step of 1 is the longest that always converges
         steps.append([(x - y) / z for x, y, z in zip(now, wanted, scale)])
         now = expected(steps)
+    if steps and any(abs(x - y) > tolerance * max(y, 1) for x, y in zip(now, wanted)):
+        missed = sum(abs(x - y) for x, y in zip(now, wanted)) / 2 / max(sum(wanted), 1)
+        logging.getLogger(__name__).warning("the weights are missed by %.2f %% of all tokens", 100 * missed)
     names = F.array(*map(F.lit, domains))
     return shared.select("doc_id", *keep, "tokens", F.map_from_arrays(names, "posterior").alias("shares"), _rate(steps).alias("rate"))

@@ -169,14 +169,14 @@ def fit(counted: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Qua
     """Grow the forest on a sample of the counted documents and set its threshold by ``labels`` (doc_id, quality 0 or 1).
 
     At most about sample_rows documents and as many labelled ones are used,
-    picked by a hash of their id.  Half of the good ones give the usual ranges;
+    picked by a hash of their id and counts.  Half of the good ones give the usual ranges;
     the other half and the bad ones give the path length that tells most of
     them apart.  Without labels of both kinds there is no model.
     """
 
     def sampled(frame: DataFrame) -> dict[str, np.ndarray]:
         share = min(1.0, sample_rows / max(1, frame.count()))
-        rows = frame.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", *COUNTS).toArrow()
+        rows = frame.where(F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", *COUNTS).toArrow()
         return {name: rows[name].to_numpy() for name in rows.column_names}
 
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))

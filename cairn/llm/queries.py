@@ -80,7 +80,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that the languages' tokens meet their weights."""
     documents = _table(spark, folder, "documents")
-    return mixing.mix(documents, documents.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS)
+    return mixing.mix(documents, documents.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
 
 
 def document_token_alignments(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1)
     tag = pages.select("url", F.explode(tags).alias("tag")).where(r"tag rlike '(?i)\\brel\\s*=\\s*[\"\']?canonical\\b|http-equiv\\s*=\\s*[\"\']?refresh\\b'")
     target = F.trim(F.regexp_extract("tag", r"""(?i)\b(?:href\s*=\s*|url\s*=\s*)["']?([^"'\s>]+)""", 1))
+    target = F.regexp_replace(target, "(?i)&(?:amp|#0*38|#x0*26);", "&")
     origin, folder = F.regexp_extract("url", "^[^/?#]*://[^/?#]*", 0), F.regexp_extract("url", "^([^/?#]*://[^/?#]*(?:/[^?#]*/|/)?)[^?#]*", 1)
     whole = (
         F.when(target.contains("://"), target)
@@ -35,12 +36,23 @@ def page_links(pages: DataFrame) -> DataFrame:
         .when(target.startswith("/"), F.concat(origin, target))
         .otherwise(F.concat(F.when(folder == origin, F.concat(origin, F.lit("/"))).otherwise(folder), target))
     )
-    return tag.where((target != "") & (origin != "")).select(F.col("url").alias("a"), whole.alias("b"))
+    return tag.where((target != "") & (origin != "")).select(F.col("url").alias("a"), _without_dots(whole).alias("b"))
+
+
+def _without_dots(url: F.Column) -> F.Column:
+    """Follow the steps ``.`` and ``..`` in the path of a url."""
+    origin, path, rest = (F.regexp_extract(url, r"^([^/?#]*://[^/?#]*)([^?#]*)(.*)$", k) for k in (1, 2, 3))
+    steps = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    left = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(origin, F.array_join(left, "/"), rest)).otherwise(url)
 
 
 def _address(url: str) -> F.Column:
-    """A fragment names a place in a page, not another address."""
-    return F.substring_index(F.col(url), "#", 1)
+    """The url with its host in lower case; a fragment names a place in a page, not another address."""
+    whole = F.substring_index(F.col(url), "#", 1)
+    origin = F.regexp_extract(whole, "^[^/?#]*://[^/?#]*", 0)
+    return F.concat(F.translate(origin, _CAPITALS, _SMALL), whole.substr(F.length(origin) + 1, F.length(whole)))
 
 
 def _ruled(addresses: DataFrame, rules: DataFrame) -> DataFrame:

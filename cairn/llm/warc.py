@@ -43,12 +43,13 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, sha
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     size = F.octet_length("html")
-    shared = pages.where((size >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    shared = written(shared.where("copies > 1").drop("copies"), "payloads")
+    shared = pages.where((size >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies"))
+    shared = written(shared.where("copies > 1").select("digest", F.col("first.page_id").alias("first"), F.col("first.url").alias("first_url")), "payloads")
     rows, total = pages.agg(F.count("*"), F.sum(size)).first()
     shards = max(least_shards, (total or 0) // shard_bytes + 1)
     bounds = _bounds(pages.select("page_id"), rows, shards)
-    shard = F.coalesce(F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= F.col("page_id"))), F.lit(0)) if bounds else F.lit(0)
+    by_id = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= F.col("page_id"))) if bounds else F.lit(0)
+    shard = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("digest", "url"), F.lit(shards)).cast("int")).otherwise(by_id)
     dealt = pages.join(shared, "digest", "left").withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", "url")
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ class _Writer:
         self.file_bytes, self.date = file_bytes, date
         self.files: list[dict] = []
         self.shard, self.number, self.out = None, 0, None
-        self.last, self.repeats, self.last_digest = object(), 0, None
+        self.last, self.repeats = None, 0
 
     def add(self, row: dict) -> None:
         if row["shard"] != self.shard:
@@ -91,12 +92,13 @@ class _Writer:
             self.shard, self.number = row["shard"], 0
         if not self.out:
             self._open()
-        self.repeats = self.repeats + 1 if row["page_id"] == self.last else 0
-        again = self.repeats and row["digest"] == self.last_digest
-        revisit = row["first"] is not None and row["page_id"] is not None and (row["first"] != row["page_id"] or again)
-        self.last, self.last_digest = row["page_id"], row["digest"]
-        name = f"{'none' if row['page_id'] is None else row['page_id']}:{self.shard}-{self.repeats}"
-        self._put(record(name, row["url"], row["html"].encode(), row["digest"], row["first"] if revisit else None, self.date))
+        page = row["page_id"], row["digest"]
+        self.repeats = self.repeats + 1 if page == self.last else 0
+        self.last = page
+        revisit = row["first"] is not None and row["page_id"] is not None and (row["first"] != row["page_id"] or self.repeats > 0)
+        place = f"{self.shard}-{self.repeats}" if row["page_id"] is None else self.repeats
+        first = (record_name(row["first"], row["digest"], 0), row["first_url"]) if revisit else None
+        self._put(record(record_name(row["page_id"], row["digest"], place), row["url"], row["html"].encode(), row["digest"], first, self.date))
         self.files[-1]["records"] += 1
         if self.files[-1]["bytes"] >= self.file_bytes:
             self.close()
@@ -128,21 +130,30 @@ def _framed(headers: dict[str, str], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
-def record(name: str, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
-    """A response, or a revisit of the page first: its HTTP headers without the payload."""
+def record_name(page_id: int | None, digest: str, place: int | str) -> str:
+    """Names a record by its page and payload, and tells repeated rows apart."""
+    return f"urn:x-page:{'none' if page_id is None else page_id}:{digest[:32]}-{place}"
+
+
+def _target(name: str, url: str | None) -> str:
+    return quote(url, safe=_PRINTABLE) if url else name
+
+
+def record(name: str, url: str | None, payload: bytes, digest: str, first: tuple[str, str | None] | None, date: str) -> bytes:
+    """A response, or a revisit of the record first (its name and url): the HTTP headers without the payload."""
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = answer if first is not None else answer + payload
     headers = {
         "WARC-Type": "response" if first is None else "revisit",
-        "WARC-Record-ID": f"<urn:x-page:{name}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url, safe=_PRINTABLE) if url else f"urn:x-page:{name}",
+        "WARC-Target-URI": _target(name, url),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
     }
     if first is not None:
-        headers |= {"WARC-Profile": _REVISIT, "WARC-Refers-To": f"<urn:x-page:{first}>"}
+        headers |= {"WARC-Profile": _REVISIT, "WARC-Refers-To": f"<{first[0]}>", "WARC-Refers-To-Target-URI": _target(*first), "WARC-Refers-To-Date": date}
     return _framed(headers, block)
 
 

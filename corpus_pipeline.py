@@ -23,8 +23,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones have; the others are null or without letters."""
+    """Keep documents in a language that the labelled ones have; the others are null or without letters.
+
+    Where no document has a language, none can be told, and all are kept.
+    """
     model = language_id.fit(documents)
+    if not model.languages:
+        return documents.select(COLUMNS)
     found = language_id.identify(documents, model, keep=("text", "lang", "source", "n_chars"))
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(COLUMNS)
 
@@ -58,7 +63,7 @@ def without_benchmark_passages(spark: SparkSession, documents: DataFrame, folder
 
 def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Give each document the rate at which the languages meet their weights."""
-    labelled = documents.withColumnRenamed("lang", "domain")
+    labelled = documents.select("text", F.col("lang").alias("domain"))
     return mixing.mix(documents, labelled, LANGUAGE_WEIGHTS, keep=("text", "lang", "source", "n_chars"))
 
 

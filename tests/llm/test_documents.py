@@ -216,7 +216,9 @@ def test_empty_tables(spark):
     assert decontamination.benchmark_passages(none, items).count() == 0
     assert quality.judge(none, labels).count() == 0
     assert mixing.mix(none, none.withColumnRenamed("extra", "domain"), {"en": 1}).count() == 0
-    with pytest.raises(ValueError):
-        language_id.fit(none.withColumnRenamed("extra", "lang"))
+    model = language_id.fit(none.withColumnRenamed("extra", "lang"))
+    assert language_id.identify(none, model).count() == 0
+    unlabelled = spark.createDataFrame([(1, "a text"), (None, None)], "doc_id long, text string")
+    assert [tuple(row) for row in language_id.identify(unlabelled, model, keep=("text",)).collect()] == [(1, "a text", "und", 0.0), (None, None, "und", 0.0)]
     some = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert decontamination.benchmark_passages(some, items).first().spans == []

@@ -1,7 +1,9 @@
 """Operators on web pages and token files; all pages and addresses are made up."""
 
+import gzip
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -91,6 +93,11 @@ def test_archives_return_what_was_written(spark, file_bytes):
     assert all(row.html is None if row.record_type == "revisit" else digest(row.html) == row.payload_digest for row in found)
     assert sorted((row.page_id, row.refers_to) for row in found if row.record_type == "revisit") == [(60, 60), (61, 60)]
     contents = [{name: open(os.path.join(path, name), "rb").read() for name in os.listdir(path) if name.endswith(".gz")} for path in (folder.removeprefix("file://") for folder in folders)]
+    heads = [part for data in contents[0].values() for part in gzip.decompress(data).decode().split("WARC/1.1\r\n")]
+    names = {re.search("WARC-Record-ID: (.*)\r", part)[1] for part in heads if part}
+    assert len(names) == len([part for part in heads if part])
+    targets = [re.search("WARC-Refers-To: (.*)\r", part)[1] for part in heads if "WARC-Refers-To: " in part]
+    assert len(targets) == 2 and set(targets) <= names
     assert contents[0] == contents[1] and (len(contents[0]) > 3) == (file_bytes < 10_000)
 
 
@@ -105,11 +112,15 @@ def test_block_spreads_over_aliases_unless_one_is_allowed(spark):
         (6, None, None),
         (7, "no address", "<p>"),
         (8, "http://sub.bad.test/", None),
+        (9, "http://D.example/a/b", canonical("http://bad.test/s?x=1&amp;y=2")),
+        (10, "http://e.example/", canonical("http://Bad.test/s?x=1&y=2")),
+        (11, "http://f.example/one/two/", canonical("../.././g")),
+        (12, "http://F.example/g", canonical("http://d.example/a/b")),
     ]
     pages = spark.createDataFrame([(*row, None) for row in rows], PAGES)
     rules = spark.createDataFrame([("bad.test/", "block"), ("c.example/ok", "allow"), ("test/", "allow")], "rule string, decision string")
     found = {row.page_id: (row.rule, row.verdict) for row in url_filter.judge(pages, rules).collect()}
-    assert found == {1: (None, "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: ("c.example/ok", "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: ("bad.test/", "block")}
+    assert found == {1: (None, "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: ("c.example/ok", "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: ("bad.test/", "block"), **dict.fromkeys(range(9, 13), (None, "block"))}
 
 
 def test_empty_tables(spark):
