@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,11 +57,14 @@ class AttemptLog:
             out.setdefault(unit, os.path.join(self.root, unit, f"attempt={attempt}"))
         return out
 
-    def write(self, unit: str, **tables: DataFrame) -> None:
-        """Write the named tables of a unit and commit them together."""
+    def write(self, unit: str, partition_by: Mapping[str, str] | None = None, **tables: DataFrame) -> None:
+        """Write the named tables of a unit, some in a folder for each value of a column, and commit them together."""
         attempt = uuid.uuid4().hex
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(os.path.join(self.root, unit, f"attempt={attempt}", f"table={name}"))
+            writer = df.write.mode("errorifexists")
+            if name in (partition_by or {}):
+                writer = writer.partitionBy(partition_by[name])
+            writer.parquet(os.path.join(self.root, unit, f"attempt={attempt}", f"table={name}"))
         fs, marker = self._fs(os.path.join(self.root, COMMITTED, f"{unit}~{attempt}"))
         fs.create(marker, False).close()
 

@@ -63,7 +63,10 @@ def _clean_value(c: Column, kind: T.DataType) -> Column:
 def replicate(
     sources: Mapping[str, Callable[[], DataFrame]], target_dir: str, spark: SparkSession, parallelism: int = 4
 ) -> DataFrame:
-    """Copy each source to ``target_dir/<name>`` (replacing it) and return one status row per table.
+    """Copy each source to a new ``target_dir/<name>`` and return one status row per table.
+
+    A target that exists already is left as it is and its copy fails; a new run
+    takes a new folder.
 
     Tables are copied up to ``parallelism`` at a time; a failing table is
     recorded and the others go on.
@@ -125,30 +128,46 @@ def copy_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare_counts(source, copied)
 
 
+#: Jobs that later layers build on; every other job is a report.
+EARLY_LAYERS = {
+    "snapshot": ["payroll_history_snapshot", "employee_history_snapshot", "unpaid_invoice_snapshot",
+                 "ledger_balance_snapshot", "vehicle_reading_history", "incident_change_staging"],
+    "staging": ["payroll_current_records", "weigh_ticket_load", "incident_dedup", "event_hash",
+                "source_quality_checks", "land_api_records"],
+    "core": ["org_hierarchy", "resolve_external_ids", "employee_master", "employee_name_parts",
+             "employee_org_intervals", "employment_periods", "time_ledger", "task_project_resolution",
+             "vehicle_master", "incident_details", "enqueue_events", "project_master", "customer_master",
+             "employee_group_dimension"],
+    "mart": ["employee_daily_status", "org_intervals_with_periods", "vehicle_daily_usage",
+             "vehicle_idle_time", "latest_position", "vehicle_alerts", "vehicle_trips", "load_profitability",
+             "invoice_payment_status", "incident_grid", "pending_events", "archive_completed",
+             "enqueue_batch_summary"],
+    "measure": ["capacity_by_level"],
+}
+#: Jobs that copy or build whole stores themselves, or run on streams.
+OWN_RUNS = {"warehouse_build", "copy_count_check", "replicate_source_tables"}
+
+
 def build_order() -> list[tuple[str, list[str]]]:
-    """Layers of the nightly build, each a list of job names, in dependency order."""
-    return [
-        ("snapshot", ["payroll_history_snapshot", "employee_history_snapshot", "unpaid_invoice_snapshot",
-                      "ledger_balance_snapshot", "vehicle_reading_history", "incident_change_staging"]),
-        ("staging", ["payroll_current_records", "weigh_ticket_load", "incident_dedup", "event_hash",
-                     "source_quality_checks"]),
-        ("core", ["org_hierarchy", "resolve_external_ids", "employee_master", "employee_name_parts",
-                  "employee_org_intervals", "employment_periods", "time_ledger", "task_project_resolution",
-                  "vehicle_master", "incident_details", "enqueue_events", "project_master",
-                  "employee_group_dimension"]),
-        ("mart", ["employee_daily_status", "org_intervals_with_periods", "vehicle_daily_usage",
-                  "vehicle_idle_time", "latest_position", "vehicle_alerts", "load_profitability",
-                  "invoice_payment_status", "incident_grid", "pending_events", "archive_completed",
-                  "enqueue_batch_summary"]),
-        ("report", ["overtime_breaches", "project_overtime_breaches", "hours_by_category", "project_daily_hours",
-                    "sick_leave_by_type", "absence_by_gender", "absence_by_weekday", "division_moves",
-                    "capacity_by_level", "headcount_metrics", "workforce_scorecard",
-                    "portfolio_reports", "portfolio_month_matrix", "account_three_month_change",
-                    "task_income_cost_net", "liquidity_period_change", "earnings_and_liquidity",
-                    "receivables_aging", "profitability_by_route", "profitability_by_vehicle",
-                    "ticket_reconciliation", "incident_return_sync"]),
-        ("report", ["safety_report"]),
-    ]
+    """Layers of the nightly build, each a list of job names, in dependency order; no job is left out."""
+    from cairn.jobs import JOBS
+
+    placed = {name for names in EARLY_LAYERS.values() for name in names}
+    reports = [name for name in JOBS if name not in placed | OWN_RUNS and not name.startswith("stream_")]
+    return [*EARLY_LAYERS.items(), ("report", reports)]
+
+
+def lookup_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The code tables that jobs translate with, for readers of the warehouse."""
+    from cairn.plans import office, payroll, returns, safety
+
+    hour_types = spark.createDataFrame([(name,) for name in ["102", "133", "134", *payroll.SICK_TYPES, "401", "520"]], "type_id string")
+    return {
+        "hour_types": hour_types.withColumn("category", payroll.hour_category(F.col("type_id"))),
+        "safety_kpis": spark.createDataFrame(list(safety.KPI_CLASSES.items()), "kpi string, kpi_id string"),
+        "case_status_codes": spark.createDataFrame(list(returns.STATUS_CODES.items()), "status string, code int"),
+        "voluntary_leaving_reasons": spark.createDataFrame(list(office.VOLUNTARY_REASONS.items()), "reason string, kind string"),
+    }
 
 
 # Large facts are written partitioned by month of their business date, so
@@ -173,7 +192,7 @@ BUILT_INPUTS: dict[str, dict[str, str]] = {
 
 
 def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
-    """Nightly full build: every job's table written layer by layer; one status row per table.
+    """Nightly full build: raw tables and lookups, then every job's table, layer by layer; one status row per table.
 
     Tables of one layer are independent, so up to ``parallelism`` of them are
     written at once (Spark schedules the concurrent jobs on the cluster).
@@ -185,6 +204,8 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
     from cairn.jobs import JOBS
 
     root = os.path.join(build_root(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
+    lookups = lookup_tables(spark)
+    given = {name: read_table(spark, base_dir, name) for name in RAW_TABLES} | lookups
     written: dict[str, DataFrame] = {}
 
     def build(layer: str, name: str) -> tuple:
@@ -197,6 +218,9 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
             return name, None, (layer, name, path, None, round(time.time() - started, 3), f"{type(exc).__name__}: {exc}")
 
     def write(name: str, path: str) -> DataFrame:
+        if name in given:
+            given[name].write.mode("errorifexists").parquet(path)
+            return spark.read.parquet(path)
         reuse = {arg: written[table] for arg, table in BUILT_INPUTS.get(name, {}).items() if table in written}
         df = JOBS[name](spark, base_dir, **reuse)
         writer = df.write.mode("errorifexists")
@@ -209,7 +233,7 @@ def warehouse_build(spark: SparkSession, base_dir: str, parallelism: int = 4) ->
 
     rows = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for layer, names in build_order():
+        for layer, names in [("raw", RAW_TABLES), ("lookup", list(lookups)), *build_order()]:
             for name, table, row in pool.map(lambda n, lay=layer: build(lay, n), names):
                 if table is not None:
                     written[name] = table

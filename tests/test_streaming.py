@@ -155,3 +155,22 @@ def test_stored_keys_are_looked_up_in_the_range_of_the_batch(spark, tmp_path):
     assert [tuple(r) for r in store.earlier_keys(third, 2).collect()] == [("a", day + timedelta(1))]
     store.write(third, 2)
     assert sorted((r.k, r.v) for r in store.read().collect()) == [("a", 1), ("a", 2), ("b", 1), ("c", 3)]
+
+
+def test_hashed_keys_are_looked_up_in_their_folders(spark, tmp_path):
+    from hashlib import sha256
+
+    from cairn.streaming.sinks import KeyedAppend
+
+    digest = lambda k: sha256(str(k).encode()).hexdigest()
+    rows = lambda *ks: spark.createDataFrame([(digest(k), n) for n, k in enumerate(ks)], "event_hash string, event_id int")
+    batches = [rows(*range(40)), rows(3, 50, 50, 51), rows(50, 1, 60), rows(60, 61, 2), rows(*range(62))]
+    store = lambda: KeyedAppend(spark, str(tmp_path / "store"), ["event_hash"], "event_id", hashed="event_hash", merge_every=2)
+    for number, batch in enumerate(batches):
+        store().write(batch, number)
+        store().write(batch, number)  # the same micro-batch again, as after a restart
+    stored = [row.event_hash for row in store().read().collect()]
+    assert sorted(stored) == sorted(map(digest, range(62)))
+    looked_up = [row.event_hash for row in store().earlier_keys(rows(7, 61), 5).collect()]
+    assert {digest(7), digest(61)} <= set(looked_up) == {x for x in stored if x[:2] in (digest(7)[:2], digest(61)[:2])}
+    assert "PartitionFilters: [isnotnull(folder" in store().index(5, ["h" + digest(7)[:2]])._jdf.queryExecution().toString()

@@ -18,7 +18,11 @@ def sf0001(data_root):
 def test_build_writes_every_table_and_reuses_daily_status(spark, sf0001):
     out = {r.table_name: r for r in warehouse.warehouse_build(spark, sf0001).collect()}
     names = [n for _, layer in warehouse.build_order() for n in layer]
-    assert set(out) == set(names)
+    assert set(out) == set(names) | set(RAW_SCHEMAS) | set(warehouse.lookup_tables(spark))
+    assert set(JOBS) - set(names) == {name for name in JOBS if name in warehouse.OWN_RUNS or name.startswith("stream_")}
+    assert {name: row.error for name, row in out.items() if row.error} == {}
+    categories = {row.type_id: row.category for row in spark.read.parquet(out["hour_types"].path).collect()}
+    assert (categories["102"], categories["133"], categories["301"]) == ("Ordinary", "Overtime", "Sick Leave")
     for name in ("time_ledger", "headcount_metrics", "safety_report", "receivables_aging"):
         assert out[name].rows == JOBS[name](spark, sf0001).count()
     quality = os.path.join(os.path.dirname(os.path.dirname(out["time_ledger"].path)), "quality")
