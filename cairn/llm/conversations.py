@@ -101,10 +101,10 @@ def find_edits(conversations: DataFrame) -> DataFrame:
     """For each conversation its faults and the cheapest edits that repair it.
 
     Takes rows with ``conv_id``, ``turn``, ``role`` and ``text``, ordered by
-    turn, nulls first, and within a turn by role and text; a null role or text
-    counts as an empty one.  A row counts once,
-    as blank (null or white space only), duplicate (role and text as in an
-    earlier row) or truncated (the last character isn't ``.``, ``!`` or ``?``).
+    turn, nulls first, and within a turn by role and text.  A null role or text
+    counts as an empty one.  Each row has one fault at most: it is blank (white
+    space only), duplicate (role and text as in an earlier row) or truncated
+    (the last character isn't ``.``, ``!`` or ``?``).
 
     Returns conv_id, gaps (missing numbers between the first and the last
     turn), blank, duplicate, truncated, illegal (neighbours whose roles don't
