@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "project_overtime_breaches": payroll.project_overtime_breaches,
     "time_ledger": payroll.time_ledger,
     "payroll_current_records": payroll.payroll_current_records,
+    "double_booked_time": payroll.double_booked_time,
     "task_project_resolution": payroll.task_project_resolution,
     "hours_by_category": payroll.hours_by_category,
     "project_daily_hours": payroll.project_daily_hours,
@@ -37,6 +38,7 @@ JOBS: dict[str, Job] = {
     "vehicle_alerts": fleet.vehicle_alerts,
     "vehicle_reading_history": fleet.vehicle_reading_history,
     "load_profitability": haulage.load_profitability,
+    "haulage_drive_check": haulage.haulage_drive_check,
     "profitability_by_route": haulage.profitability_by_route,
     "profitability_by_vehicle": haulage.profitability_by_vehicle,
     "ticket_reconciliation": haulage.ticket_reconciliation,
@@ -47,8 +49,11 @@ JOBS: dict[str, Job] = {
     "task_income_cost_net": finance.task_income_cost_net,
     "liquidity_period_change": finance.liquidity_period_change,
     "receivables_aging": finance.receivables_aging,
+    "receivables_rollforward": finance.receivables_rollforward,
+    "cash_inflow_forecast": finance.cash_inflow_forecast,
     "invoice_payment_status": finance.invoice_payment_status,
     "incident_dedup": safety.incident_dedup,
+    "incident_reentries": safety.incident_reentries,
     "incident_details": safety.incident_details,
     "incident_grid": safety.incident_grid,
     "event_hash": outbox.event_hash,

@@ -109,6 +109,13 @@ def _readings_by_vehicle_day(status: DataFrame) -> DataFrame:
     return s.repartition("vin", "day").dropDuplicates(["vin", "day", "created_at"])
 
 
+def daily_distance(status: DataFrame) -> DataFrame:
+    """Metres between the first and the last odometer reading of each vehicle and day."""
+    r = _readings_by_vehicle_day(status.select("vin", "created_at", "odometer_m")).filter("odometer_m > 0")
+    metres = F.max_by("odometer_m", "created_at") - F.min_by("odometer_m", "created_at")
+    return r.groupBy("vin", "day").agg(metres.alias("metres"))
+
+
 def vehicle_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance, engine hours, mean fuel and speed, and last location per vehicle and day."""
     s = read_table(spark, base_dir, "vehicle_status").select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import instant_utc, iso_date_prefix, month_range
@@ -447,6 +447,53 @@ def task_project_resolution(spark: SparkSession, base_dir: str, lengths: tuple[i
     )
 
 
+def double_booked_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times at which an employee has two or more payroll records running at once.
+
+    One row per longest stretch in which at least two run at every moment, with
+    the records that run in it.  A record runs up to, but not including, its stop.
+
+    Starts and stops are counted in order of time, so overlaps are found
+    without comparing an employee's records with one another.  Records meet the
+    stretches by employee and day.
+    """
+    records = (
+        current_records(read_table(spark, base_dir, "payroll_lines"))
+        .filter(~F.coalesce("is_deleted", F.lit(False)))
+        .select(
+            blank_to_null("employee_number").alias("employee_number"),
+            "record_id",
+            instant_utc(F.col("start_time")).alias("start"),
+            instant_utc(F.col("stop_time")).alias("stop"),
+        )
+        .filter("employee_number IS NOT NULL AND stop > start")
+    )
+    edges = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("stop").alias("at"), F.lit(-1).alias("step")))
+    moments = records.select("employee_number", F.inline(edges)).groupBy("employee_number", "at").agg(F.sum("step").alias("step"))
+    by_time = Window.partitionBy("employee_number").orderBy("at")
+    turns = (
+        moments.withColumn("running", F.sum("step").over(by_time))
+        .filter(((F.col("running") >= 2) & (F.col("running") - F.col("step") < 2)) | ((F.col("running") < 2) & (F.col("running") - F.col("step") >= 2)))
+        .withColumn("ended_at", F.lead("at").over(by_time))
+    )
+    stretches = turns.filter("running >= 2").select("employee_number", F.col("at").alias("started_at"), "ended_at")
+
+    def by_day(df: DataFrame, start: str, end: str) -> DataFrame:
+        return df.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+    met = by_day(stretches, "started_at", "ended_at").join(by_day(records, "start", "stop"), ["employee_number", "day"])
+    # Over several common days a pair counts on the first one.
+    met = met.filter((F.col("start") < F.col("ended_at")) & (F.col("stop") > F.col("started_at")) & (F.col("day") == F.to_date(F.greatest("start", "started_at"))))
+    return met.groupBy("employee_number", "started_at", "ended_at").agg(F.array_sort(F.collect_list("record_id")).alias("ids")).select(
+        "employee_number",
+        "started_at",
+        "ended_at",
+        (F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / 60_000_000.0).cast("double").alias("minutes"),
+        F.size("ids").cast("bigint").alias("records"),
+        F.array_join("ids", ",").alias("record_ids"),
+    )
+
+
 def payroll_current_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of every payroll record (later extracts replace earlier rows)."""
     cur = current_records(read_table(spark, base_dir, "payroll_lines"))
