@@ -3,9 +3,10 @@
 Pages of one host come from few templates.  Aligning their element streams one
 after another gives a union-free regular expression, the wrapper: what some
 pages lack becomes optional, what occurs several times in a row becomes a
-repeated group, and text becomes a slot.  Slots are compared between the pages by
-the path of their element: one that holds the same text on all of them belongs
-to the template, and pages are read by the slots that vary.
+repeated group, and text becomes a slot.  Slots that hold the same text on all
+pages belong to the template, and pages are read by those that vary.  A slot is
+told by its element's path or, among several of one path, by its text's place in the
+sequence that all pages of the host have in common.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -52,6 +54,9 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 _LONGEST_GROUP = 4
 #: Text is the template's if it is equal on so many different pages at least; two may share it by chance.
 TEMPLATE_PAGES = 3
+#: Among several texts of one path, texts of fewer characters than this need more pages, as short ones are shared by chance.
+TELLING_CHARACTERS = 20
+_SUBHEADING = re.compile(r"/h[2-6][^/]*\Z")
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
@@ -209,15 +214,52 @@ def _slots(found: list[tuple[str, bool, str]]) -> dict[str, list]:
     return {path: [digests[path], [page], characters[path]] for path in texts}
 
 
+def _place(path: str, text: str) -> str:
+    return hashlib.blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _sequence(found: list[tuple[str, bool, str]]) -> dict[str, int]:
+    """The different texts of a page in their order, each with its characters."""
+    return {_place(path, text): len(text) for path, apart, text in found if not apart}
+
+
+def _in_common(texts: dict[str, int], others: dict[str, int]) -> dict[str, int]:
+    """The longest sequence of texts that both have in the same order."""
+    at = {text: k for k, text in enumerate(others)}
+    both = [text for text in texts if text in at]
+    ends: list[int] = []  # the lowest end of a sequence of each length, and the text there
+    last: list[str] = []
+    before: dict[str, str | None] = {}
+    for text in both:
+        k = bisect_left(ends, at[text])
+        ends[k:k + 1], last[k:k + 1] = [at[text]], [text]
+        before[text] = last[k - 1] if k else None
+    text, kept = last[-1] if last else None, []
+    while text is not None:
+        kept.append(text)
+        text = before[text]
+    return {text: texts[text] for text in reversed(kept)}
+
+
 class _Host:
-    """The wrapper of the pages seen so far and its slots: their text while it is equal, some of the pages, and the characters."""
+    """The wrapper of the pages seen so far and its slots: their text while it is equal, some of the pages, and the characters.
+
+    Beside them the texts that all pages have in common, with the number of pages and all their characters.
+    """
 
     def __init__(self) -> None:
         self.wrapper: list | None = None
         self.seen: set[str] = set()
         self.slots: dict[str, list] = {}
-
-    def add(self, wrapper: list, slots: dict[str, list]) -> None:
+        self.common: dict[str, int] | None = None
+        self.pages: set[str] = set()
+        self.count = 0
+
+    def add(self, wrapper: list, slots: dict[str, list], common: dict[str, int], count: int = 1, pages: list[str] | None = None) -> None:
+        self.common = common if self.common is None else _in_common(self.common, common)
+        self.count += count
+        if len(self.pages) < TEMPLATE_PAGES + TELLING_CHARACTERS:
+            self.pages.update(pages if pages is not None else next(iter(slots.values()))[1] if slots else [])
         for path, (text, pages, n) in slots.items():
             own = self.slots.setdefault(path, [text, pages, 0])
             own[0] = text if own[0] == text else None
@@ -230,12 +272,19 @@ class _Host:
             self.wrapper = wrapper if self.wrapper is None else _merged(self.wrapper, wrapper)
 
     def row(self, host: str) -> dict[str, str]:
-        return {"host": host, "wrapper": json.dumps(self.wrapper), "slots": json.dumps(self.slots)}
+        return {"host": host, "wrapper": json.dumps(self.wrapper), "slots": json.dumps([self.slots, self.common, self.count, sorted(self.pages)])}
 
     def template(self) -> list[str]:
         """The slots with the same text on all pages."""
         return sorted(path for path, (text, pages, _) in self.slots.items() if text is not None and len(pages) == TEMPLATE_PAGES)
 
+    def fixed(self) -> list[str]:
+        """The texts that are on all pages in the same order, unless they are most of the text: then the pages are versions of one article."""
+        common = self.common or {}
+        if 2 * self.count * sum(common.values()) > sum(n for _, _, n in self.slots.values()):
+            return []
+        return sorted(text for text, n in common.items() if len(self.pages) >= TEMPLATE_PAGES + TELLING_CHARACTERS // n)
+
     def apart(self) -> list[str]:
         template = set(self.template())
         return _apart({path: n for path, (_, _, n) in self.slots.items() if path not in template})
@@ -272,7 +321,7 @@ def _apart(characters: dict[str, int]) -> list[str]:
 
 
 _WRAPPERS = "host string, wrapper string, slots string"
-_READ_BY = "host string, wrapper string, template array<string>, apart array<string>"
+_READ_BY = "host string, wrapper string, template array<string>, fixed array<string>, apart array<string>"
 
 
 def _host() -> F.Column:
@@ -283,8 +332,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The wrapper of each host of the pages.
 
     Returns host, wrapper (an expression over elements and text slots), template
-    (the paths of slots with the same text on all pages) and apart (the paths of
-    elements that stand apart by their names).
+    (the paths of slots with the same text on all pages), fixed (digests of
+    further texts that are on all pages in the same order) and apart (the paths
+    of elements that stand apart by their names).
 
     Each task first aligns its own pages of a host, so of a host with very many
     pages only one wrapper per task is shuffled.
@@ -295,7 +345,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 found, tree = blocks(page or "")
-                hosts.setdefault(host, _Host()).add(wrapper_of(tree), _slots(found))
+                hosts.setdefault(host, _Host()).add(wrapper_of(tree), _slots(found), _sequence(found))
             if len(hosts) > 10_000:
                 yield pa.RecordBatch.from_pylist([own.row(host) for host, own in hosts.items()])
                 hosts = {}
@@ -305,7 +355,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
             paths = pa.list_(pa.string())
-            return pa.RecordBatch.from_pydict({"host": [host], "wrapper": [expression(own.wrapper)], "template": pa.array([own.template()], paths), "apart": pa.array([own.apart()], paths)})
+            return pa.RecordBatch.from_pydict({"host": [host], "wrapper": [expression(own.wrapper)], "template": pa.array([own.template()], paths), "fixed": pa.array([own.fixed()], paths), "apart": pa.array([own.apart()], paths)})
 
         host, own = None, _Host()
         for batch in batches:
@@ -314,7 +364,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                     yield done()
                     own = _Host()
                 host = row["host"]
-                own.add(json.loads(row["wrapper"]), json.loads(row["slots"]))
+                own.add(json.loads(row["wrapper"]), *json.loads(row["slots"]))
         if host is not None:
             yield done()
 
@@ -322,13 +372,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts.repartition("host").sortWithinPartitions("host", "wrapper", "slots").mapInArrow(united, _READ_BY)
 
 
-def main_text(page: str, template: list[str], apart: list[str]) -> str:
+def _varying(found: list[tuple[str, bool, str]], template: set[str], fixed: set[str], away: set[str]) -> list[tuple[str, str]]:
+    """The blocks that don't belong to the template.  A subheading stays with the text under it, though all pages may have it."""
+    kept: list[tuple[str, str]] = []
+    below = ""  # the path of the next block if that stays
+    for path, aside, text in reversed(found):
+        stays = not aside and path not in template and (not fixed or _place(path, text) not in fixed)
+        if not stays and not aside and below and _SUBHEADING.search(path):
+            stays = _within(below, path.rpartition("/")[0]) and away.isdisjoint(_named_apart(below))
+        if stays:
+            kept.append((path, text))
+        below = path if stays else ""
+    return kept[::-1]
+
+
+def main_text(page: str, template: list[str], fixed: list[str], apart: list[str]) -> str:
     """The blocks of a page in the slots that vary on its host, with an empty line between them.
 
     Where article elements (or else the main one) hold most of that text, only theirs.
     """
-    fixed, away = set(template), set(apart)
-    varying = [(path, text) for path, aside, text in blocks(page)[0] if not aside and path not in fixed]
+    away = set(apart)
+    varying = _varying(blocks(page)[0], set(template), set(fixed), away)
     found = [(path, text) for path, text in varying if away.isdisjoint(_named_apart(path))]
     if not found and varying:  # a page of another form than its host's others
         own: dict[str, int] = {}
@@ -353,13 +417,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     their url are treated as those of one host, and null html as empty.
     Repeated rows each get the same text.
     """
-    wrappers = written(infer_wrappers(pages), "wrappers").select("host", "template", "apart")
+    wrappers = written(infer_wrappers(pages), "wrappers").select("host", "template", "fixed", "apart")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                text = [main_text(page or "", *paths) for page, *paths in zip(*(rows.column(name).to_pylist() for name in ("html", "template", "apart")))]
+                text = [main_text(page or "", *paths) for page, *paths in zip(*(rows.column(name).to_pylist() for name in ("html", "template", "fixed", "apart")))]
                 yield pa.RecordBatch.from_pydict({"page_id": rows.column("page_id"), "url": rows.column("url"), "text": pa.array(text, pa.string())})
 
-    return pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host").select("page_id", "url", "html", "template", "apart").mapInArrow(extracted, "page_id long, url string, text string")
+    return pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host").select("page_id", "url", "html", "template", "fixed", "apart").mapInArrow(extracted, "page_id long, url string, text string")

@@ -51,6 +51,20 @@ def test_text_of_the_template_inside_articles(spark):
     assert all({"Title 7", "Text of 7", "End of 7"} <= set(text) for text in versions)
 
 
+def test_notices_and_subheadings_among_paragraphs(spark):
+    page = "<article><h1>Title {0}</h1><p>Text of {0}</p><p>{1}</p><h2>In short</h2><p>End of {0}, said {2}</p><p>Yes.</p><p>Never miss a story: write to the desk</p><h3>More</h3><p>All rights reserved by the paper</p></article>"
+    pages = [page.format(k, f"Long text {k} " * (30 + k), f"{k}" * 9) for k in range(5)]
+    assert _texts(spark, pages) == [[f"Title {k}", f"Text of {k}", (f"Long text {k} " * (30 + k)).strip(), "In short", f"End of {k}, said {k}{k}{k}{k}{k}{k}{k}{k}{k}", "Yes."] for k in range(5)]
+    near = [f"<article><h1>Title {k}</h1><p>Edition {k}</p><p>{'Most of the text ' * 20}</p><p>The end of it all, at last</p></article>" for k in range(5)]
+    assert all(len(text) == 4 for text in _texts(spark, near))  # near copies share their text, not a template
+
+
+def test_texts_in_common_keep_their_order():
+    common = lambda a, b: "".join(wrappers._in_common(dict.fromkeys(a, 1), dict.fromkeys(b, 1)))
+    assert (common("abcdef", "xaczdbf"), common("abc", "xyz"), common("", "a")) == ("acdf", "", "")
+    assert len(common("abcdefgh", "hgfedcba")) == 1
+
+
 @pytest.mark.parametrize(
     "page",
     [
