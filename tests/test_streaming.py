@@ -174,3 +174,11 @@ def test_hashed_keys_are_looked_up_in_their_folders(spark, tmp_path):
     looked_up = [row.event_hash for row in store().earlier_keys(rows(7, 61), 5).collect()]
     assert {digest(7), digest(61)} <= set(looked_up) == {x for x in stored if x[:2] in (digest(7)[:2], digest(61)[:2])}
     assert "PartitionFilters: [isnotnull(folder" in store().index(5, ["h" + digest(7)[:2]])._jdf.queryExecution().toString()
+
+
+def test_submissions_are_streamed_from_a_table_of_several_files(spark, tmp_path):
+    at = datetime(2025, 5, 1)
+    rows = [(1, "created", at, '{"a": 1, "b": 2}'), (2, "created", at + timedelta(1), '{"b":2,"a":1}'), (3, "closed", at, '{"a": 1}')]
+    table = spark.createDataFrame(rows, "submission_id long, event_type string, submitted_at timestamp_ntz, event_data string")
+    table.repartition(3).write.parquet(str(tmp_path / "outbox_events.parquet"))
+    assert sorted(row.event_id for row in outbox_stream.stream_enqueue_events(spark, str(tmp_path)).collect()) == [1, 3]
