@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import utc_instant
 from cairn.functions.text import norm_id
-from cairn.sources.tables import RAW_SCHEMAS
+from cairn.sources.tables import stream_table
 from cairn.streaming.sinks import BatchLog, KeyedAppend, stream_root
 
 LATENESS = "48 hours"
@@ -35,10 +35,7 @@ LATENESS = "48 hours"
 
 def read_readings(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``vehicle_status`` Parquet files from a landing folder."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["vehicle_status"]).option("pathGlobFilter", "vehicle_status*.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return stream_table(spark, source_dir, "vehicle_status", files_per_trigger)
 
 
 def positioned(readings: DataFrame) -> DataFrame:

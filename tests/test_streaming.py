@@ -182,3 +182,19 @@ def test_submissions_are_streamed_from_a_table_of_several_files(spark, tmp_path)
     table = spark.createDataFrame(rows, "submission_id long, event_type string, submitted_at timestamp_ntz, event_data string")
     table.repartition(3).write.parquet(str(tmp_path / "outbox_events.parquet"))
     assert sorted(row.event_id for row in outbox_stream.stream_enqueue_events(spark, str(tmp_path)).collect()) == [1, 3]
+
+
+def _readings_in_several_files(spark, folder):
+    """Three readings of one vehicle on one day, each in a file of the table's folder."""
+    at = datetime(2025, 5, 1, 8)
+    rows = [("N", at + timedelta(hours=k), at + timedelta(hours=k + 1), 1000 * (k + 1), float(k), (50.0 + k, 10.0, 90, at)) for k in range(3)]
+    position = "position struct<latitude: double, longitude: double, heading: int, position_at: timestamp_ntz>"
+    schema = f"vin string, created_at timestamp_ntz, received_at timestamp_ntz, odometer_m long, engine_hours double, {position}"
+    for row in rows:
+        spark.createDataFrame([row], schema).write.mode("append").parquet(str(folder / "vehicle_status.parquet"))
+    return str(folder)
+
+
+def test_latest_positions_are_streamed_from_a_table_of_several_files(spark, tmp_path):
+    found = telematics.stream_latest_position(spark, _readings_in_several_files(spark, tmp_path)).collect()
+    assert [(row.vin, row.latitude) for row in found] == [("N", 52.0)]
