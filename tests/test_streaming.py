@@ -198,3 +198,8 @@ def _readings_in_several_files(spark, folder):
 def test_latest_positions_are_streamed_from_a_table_of_several_files(spark, tmp_path):
     found = telematics.stream_latest_position(spark, _readings_in_several_files(spark, tmp_path)).collect()
     assert [(row.vin, row.latitude) for row in found] == [("N", 52.0)]
+
+
+def test_daily_usage_is_streamed_from_a_table_of_several_files(spark, tmp_path):
+    found = telematics.stream_vehicle_daily_usage(spark, _readings_in_several_files(spark, tmp_path)).collect()
+    assert [(row.readings, row.km, row.engine_hours) for row in found] == [(3, 2.0, 2.0)]
