@@ -203,3 +203,8 @@ def test_latest_positions_are_streamed_from_a_table_of_several_files(spark, tmp_
 def test_daily_usage_is_streamed_from_a_table_of_several_files(spark, tmp_path):
     found = telematics.stream_vehicle_daily_usage(spark, _readings_in_several_files(spark, tmp_path)).collect()
     assert [(row.readings, row.km, row.engine_hours) for row in found] == [(3, 2.0, 2.0)]
+
+
+def test_reading_history_is_streamed_from_a_table_of_several_files(spark, tmp_path):
+    found = telematics.stream_vehicle_status_history(spark, _readings_in_several_files(spark, tmp_path)).collect()
+    assert sorted(row.odometer_m for row in found) == [1000, 2000, 3000]
