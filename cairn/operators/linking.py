@@ -35,11 +35,14 @@ def similar_sets(sets: DataFrame, within: str, percent: int = 80) -> DataFrame:
     common, so only these are joined: a set of n elements needs its
     n - ceil(n * percent / 100) + 1 rarest.  Elements that many sets share are
     hardly ever among them.
+
+    Spark takes the elements for far smaller than they are and would send them
+    all to every executor, so the joins ask to be sorted and merged.
     """
     each = sets.select("id", within, F.size("elements").alias("n"), F.explode("elements").alias("element"))
     counts = each.groupBy(within, "element").agg(F.count("*").alias("times"))
     ranked = (
-        each.join(counts, [within, "element"])
+        each.join(counts.hint("merge"), [within, "element"])
         .groupBy("id", within, "n")
         .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("ranked"))
     )
@@ -47,10 +50,10 @@ def similar_sets(sets: DataFrame, within: str, percent: int = 80) -> DataFrame:
     rare = ranked.select("id", within, "n", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare")).select("id", within, "n", "rare.element")
     a, b = rare.alias("a"), rare.alias("b")
     alike_in_size = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    found = a.join(b, (F.col(f"a.{within}") == F.col(f"b.{within}")) & (F.col("a.element") == F.col("b.element")) & (F.col("a.id") < F.col("b.id")) & alike_in_size)
+    found = a.join(b.hint("merge"), (F.col(f"a.{within}") == F.col(f"b.{within}")) & (F.col("a.element") == F.col("b.element")) & (F.col("a.id") < F.col("b.id")) & alike_in_size)
     pairs = found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     whole = sets.select("id", "elements")
-    checked = pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
+    checked = pairs.join(whole.toDF("a", "of_a").hint("merge"), "a").join(whole.toDF("b", "of_b").hint("merge"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return checked.filter(shared * 100 >= (F.size("of_a") + F.size("of_b") - shared) * percent).select("a", "b")
 

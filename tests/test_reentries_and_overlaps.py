@@ -158,3 +158,10 @@ def test_hauls_against_driving(spark):
     )
     found = {(row.vin, row.day.day, row.hauls, float(row.billed), row.km, row.verdict) for row in haulage.haulage_drive_check(spark, folder).collect()}
     assert found == {("A", 2, 2, 3.0, 2.505, "Confirmed"), ("B", 2, 1, 6.0, 0.0, "Not driven"), ("C", 2, 1, 3.0, None, "No readings"), ("D", 2, 0, 0.0, 1.0, "Not billed")}
+
+
+def test_elements_are_never_sent_whole_to_every_executor(spark):
+    sets = spark.createDataFrame([(1, "e", [1, 2, 3]), (2, "e", [1, 2, 3])], "id long, event string, elements array<long>")
+    found = similar_sets(sets, "event")
+    assert [tuple(row) for row in found.collect()] == [(1, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
