@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -98,11 +98,11 @@ class Aligner:
 
     def learn(self, parts: list[str], together: int = 200) -> None:
         """Align new parts, many in one text, as spaces between parts don't change their tokens."""
-        alone = [part for part in parts if together == 1 or part[0].isspace() or part[-1].isspace()]
-        joined = [part for part in parts if not (together == 1 or part[0].isspace() or part[-1].isspace())]
+        alone = dict.fromkeys(part for part in parts if together == 1 or part[0].isspace() or part[-1].isspace())
+        joined = [part for part in parts if part not in alone]
         blocks = [[part] for part in alone] + [joined[k : k + together] for k in range(0, len(joined), together)]
         texts = [" ".join(block) for block in blocks]
-        firsts = [found.ids for found in self.first.encode_batch([" " + text for text in texts], add_special_tokens=False)]
+        firsts = [found.ids for found in self.first.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
         seconds = self.second.encode(texts, num_threads=1)
         whole, again, altered = [], [], []
         for k, (text, a, b) in enumerate(zip(texts, firsts, seconds)):
@@ -115,14 +115,16 @@ class Aligner:
                 altered += blocks[k]
         if whole:
             self._add([part for k in whole for part in blocks[k]], *([x for k in whole for x in each[k]] for each in (firsts, seconds)))
-        self._remember(altered, np.full((len(altered), 3), -1), [""] * len(altered))
+        if altered:
+            self._remember(altered, np.full((len(altered), 3), -1), [""] * len(altered))
         if again:
             self.learn(again, together=1)
 
     def _remember(self, parts: list[str], counts: np.ndarray, groups: list[str]) -> None:
         self.known.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts))))
         self.characters += sum(map(len, parts))
-        self.counts, self.groups = np.concatenate([self.counts, counts]), self.groups + groups
+        self.counts = np.concatenate([self.counts, counts])
+        self.groups += groups
 
     def _add(self, parts: list[str], a: list[int], b: list[int]) -> None:
         a_ids, b_ids = np.array(a), np.array(b)
@@ -160,12 +162,13 @@ class Aligner:
         begins = np.append(0, np.cumsum(self.counts[:, 2].clip(0)))
         sums, groups, links = np.zeros((len(texts), 3), dtype=np.int64), [""] * len(texts), [self.links[:0]]
         for k, parts in enumerate(own):
-            counts = self.counts[parts]
+            places = np.array(parts, dtype=np.int64)
+            counts = self.counts[places]
             if parts and counts.min() >= 0:
                 sums[k] = counts.sum(axis=0)
                 groups[k] = "".join([self.groups[part] for part in parts])[:-1]
                 n = counts[:, 2]
-                links.append(self.links[np.repeat(begins[parts] - np.cumsum(n) + n, n) + np.arange(sums[k, 2])])
+                links.append(self.links[np.repeat(begins[places] - np.cumsum(n) + n, n) + np.arange(sums[k, 2])])
         return sums, groups, np.concatenate(links)
 
 
@@ -175,6 +178,11 @@ def _aligner(vocabularies: Vocabularies) -> Aligner:
     return Aligner(vocabularies)
 
 
+def _short(batches: Iterable[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as the words and links of many texts take much memory."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def align(documents: DataFrame, vocabularies: Vocabularies, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tokenize each text with both tokenizers and align the tokens.
 
@@ -194,8 +202,7 @@ def align(documents: DataFrame, vocabularies: Vocabularies, keep: tuple[str, ...
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(vocabularies)
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                rows = batch.slice(at, 128)
+            for rows in _short([batch]):
                 sums, groups, links = aligner.align(rows.column("text").to_pylist())
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -216,11 +223,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     Of two tokens that end together, one holds the bytes with which the other
     ends.  So there are at most as many pairs as both vocabularies have bytes,
     some 500,000, however many texts there are; each task adds its own up first.
+    What the worker processes remember of texts is given up before.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()
         links, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in _short(batches):
             new, n = np.unique(batch.column("links").flatten().to_numpy(), return_counts=True)
             links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
             times = np.bincount(place, np.concatenate([times, n]), len(links)).astype(np.int64)
@@ -245,7 +254,7 @@ def rate_links(aligned: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     carried = [name for name in aligned.columns if name != "links"]
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _short(batches):
             column = batch.column("links")
             place = np.searchsorted(links, column.flatten().to_numpy())
             ends = np.cumsum(column.value_lengths().to_numpy())

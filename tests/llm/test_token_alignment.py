@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cairn.llm import token_alignment
@@ -83,3 +84,10 @@ def test_what_a_task_remembers_does_not_change_results(vocabularies, monkeypatch
     pieces = [forgetful.align(texts[k : k + 7]) for k in range(0, len(texts), 7)]
     assert [x for _, groups, _ in pieces for x in groups] == whole[1]
     assert np.array_equal(np.concatenate([links for *_, links in pieces]), whole[2])
+
+
+def test_links_are_rated_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000))})
+    parts = list(token_alignment._short([batch, batch]))
+    assert max(part.num_rows for part in parts) <= 128
+    assert [k for part in parts for k in part.column("doc_id").to_pylist()] == [*range(1000), *range(1000)]
