@@ -1,14 +1,15 @@
 """Quality of documents: an isolation forest over the figures that quality rules use.
 
 Random splits isolate an unusual row after few steps, so a short mean path
-through many random trees marks an anomaly.  The trees are grown on a bounded
-sample; labelled documents only set the path length from which a document is
-kept.
+through many random trees marks an anomaly.  As in any isolation forest a few
+random rows choose the splits of each tree.  All documents are then counted in
+its leaves, which gives the path lengths, and all labelled documents set the
+usual ranges and the path length from which a document is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,26 +99,28 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
     return np.stack([characters / words, counts["n_symbols"] / words, counts["n_capitals"] / characters, counts["n_marks"] / characters], axis=1)
 
 
-def _usual_depth(rows: int) -> float:
-    """Mean depth of a random search tree over so many rows."""
-    return 0.0 if rows < 2 else 2 * (np.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows
+def _usual_depth(rows: np.ndarray) -> np.ndarray:
+    """Mean depth of random search trees over so many rows."""
+    many = np.maximum(rows, 2)
+    return np.where(rows < 2, 0.0, 2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many)
 
 
 @dataclass
 class IsolationForest:
-    """Each tree as rows of feature, split, the place of the smaller child (the other follows it) and, at a leaf, the path length."""
+    """Each tree as rows of feature, split, the place of the smaller child (the other follows it) and the path length to there."""
 
     trees: list[np.ndarray]
+    #: How many rows choose the splits of a tree; path lengths are those of a tree over so many.
+    rows: int = 256
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 7) -> IsolationForest:
         random = np.random.default_rng(seed)
         deepest = int(np.ceil(np.log2(rows)))
-        return cls([_tree(sample[random.permutation(len(sample))[:rows]], deepest, random) for _ in range(trees)])
+        return cls([_tree(sample[random.permutation(len(sample))[:rows]], deepest, random) for _ in range(trees)], rows)
 
-    def depths(self, points: np.ndarray) -> np.ndarray:
-        """Mean path length of each point; short for anomalies."""
-        total = np.zeros(len(points))
+    def leaves(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaf of each point."""
         for tree in self.trees:
             node = np.zeros(len(points), dtype=np.int64)
             inner = np.arange(len(points))
@@ -126,8 +129,28 @@ class IsolationForest:
                 inner = inner[child > 0]
                 feature, split, child = (x[child > 0] for x in (feature, split, child))
                 node[inner] = child.astype(np.int64) + (points[inner, feature.astype(np.int64)] >= split)
-            total += tree[node, 3]
-        return total / len(self.trees)
+            yield node
+
+    def counts(self, points: np.ndarray) -> np.ndarray:
+        """How many points fall into each leaf; the nodes of all trees follow each other."""
+        points, times = np.unique(points, axis=0, return_counts=True)
+        return np.concatenate([np.bincount(leaf, times, len(tree)) for tree, leaf in zip(self.trees, self.leaves(points))])
+
+    def weigh(self, counts: np.ndarray) -> None:
+        """Lengthen the path to each leaf by what it would take to tell the points in it apart."""
+        begin = 0
+        for tree in self.trees:
+            own = counts[begin : begin + len(tree)]
+            tree[:, 3] += _usual_depth(own * self.rows / max(own.sum(), self.rows))
+            begin += len(tree)
+
+    def depths(self, points: np.ndarray) -> np.ndarray:
+        """Mean path length of each point; short for anomalies."""
+        points, place = np.unique(points, axis=0, return_inverse=True)
+        total = np.zeros(len(points))
+        for tree, leaf in zip(self.trees, self.leaves(points)):
+            total += tree[leaf, 3]
+        return total[place.ravel()] / len(self.trees)
 
 
 def _tree(sample: np.ndarray, deepest: int, random: np.random.Generator) -> np.ndarray:
@@ -137,7 +160,7 @@ def _tree(sample: np.ndarray, deepest: int, random: np.random.Generator) -> np.n
         low, high = (rows.min(axis=0), rows.max(axis=0)) if len(rows) else (np.zeros(1), np.zeros(1))
         varied = np.flatnonzero(high > low)
         if depth >= deepest or not len(varied):
-            nodes[at][3] = depth + _usual_depth(len(rows))
+            nodes[at][3] = depth
             continue
         feature = random.choice(varied)
         split = random.uniform(low[feature], high[feature])
@@ -165,36 +188,78 @@ class QualityModel:
         return self.forest.depths(self.excess(features(counts)))
 
 
-def fit(counted: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> QualityModel | None:
-    """Grow the forest on a sample of the counted documents and set its threshold by ``labels`` (doc_id, quality 0 or 1).
+def _summed(frame: DataFrame, numbers: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and the sum of their values; numbers gives both for some rows and has few keys."""
 
-    At most about sample_rows documents and as many labelled ones are used,
-    picked by a hash of their id and counts.  Half of the good ones give the usual ranges;
-    the other half and the bad ones give the path length that tells most of
-    them apart.  Without labels of both kinds there is no model.
-    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values = numbers({name: batch.column(name).to_numpy() for name in batch.schema.names})
+            yield pa.RecordBatch.from_pydict({"key": keys.astype(np.int64), "value": values.astype(np.int64)})
+
+    sums = frame.mapInArrow(found, "key long, value long").groupBy("key").agg(F.sum("value").alias("value")).orderBy("key").toArrow()
+    return sums["key"].to_numpy(), sums["value"].to_numpy()
+
+
+def _ranges(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest value of each feature."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = features({name: batch.column(name).to_numpy() for name in COUNTS})
+                yield pa.RecordBatch.from_pydict({"feature": np.arange(points.shape[1]), "low": points.min(axis=0), "high": points.max(axis=0)})
+
+    rows = frame.select(*COUNTS).mapInArrow(found, "feature long, low double, high double")
+    each = rows.groupBy("feature").agg(F.min("low").alias("low"), F.max("high").alias("high")).orderBy("feature").toArrow()
+    return each["low"].to_numpy(), each["high"].to_numpy()
 
-    def sampled(frame: DataFrame) -> dict[str, np.ndarray]:
-        share = min(1.0, sample_rows / max(1, frame.count()))
-        rows = frame.where(F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", *COUNTS).toArrow()
-        return {name: rows[name].to_numpy() for name in rows.column_names}
 
+def fit(counted: DataFrame, labels: DataFrame, split_rows: int = 20_000) -> QualityModel | None:
+    """Learn from all counted documents and from ``labels`` (doc_id, quality 0 or 1).
+
+    Half of the good documents give the usual ranges; the other half and the
+    bad ones give the path length that tells most of them apart, to a
+    thousandth.  The rows that choose the splits of the trees come from about
+    split_rows documents, picked by a hash of their id and counts; all
+    documents are counted in the leaves.  Without labels of both kinds there
+    is no model.
+    """
+    key = F.xxhash64("doc_id", *COUNTS)
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled, rows = sampled(counted.join(labels, "doc_id")), sampled(counted)
-    good = labelled["quality"] == 1
-    if good.sum() < 2 or good.all():
+    labelled = written(counted.join(labels, "doc_id").select(*COUNTS, F.col("quality").cast("long"), F.pmod(key, F.lit(2)).alias("half")), "labelled")
+    sizes = {(row.quality, row.half): row["count"] for row in labelled.groupBy("quality", "half").count().collect()}
+    halves = [half for quality, half in sizes if quality == 1]
+    if sum(sizes.get((1, half), 0) for half in halves) < 2 or len(halves) == len(sizes):
         return None
-    points, first_half = features(labelled), np.cumsum(good) % 2 == 1
-    usual = points[good & first_half]
-    model = QualityModel(usual.min(axis=0), usual.max(axis=0), IsolationForest([]), 0.0)
-    model.forest = IsolationForest.grow(model.excess(features(rows)))
-    paths = model.paths(labelled)
-    good, bad = np.sort(paths[good & ~first_half]), np.sort(paths[~good])
-    cuts = np.unique(paths)
-    kept = 1 - np.searchsorted(good, cuts) / len(good)
-    dropped = np.searchsorted(bad, cuts) / len(bad)
+    # A few good documents may all be in one half, which then serves for both.
+    low, high = _ranges(labelled.where((F.col("quality") == 1) & (F.col("half") == min(halves))))
+    model = QualityModel(low, high, IsolationForest([]), 0.0)
+
+    share = min(1.0, split_rows / max(1, counted.count()))
+    rows = counted.where(F.pmod(key, F.lit(1_000_000)) < share * 1_000_000).orderBy("doc_id", *COUNTS).toArrow()
+    forest = IsolationForest.grow(model.excess(features({name: rows[name].to_numpy() for name in COUNTS})))
+
+    def in_leaves(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        times = forest.counts(model.excess(features(counts)))
+        return np.flatnonzero(times), times[times > 0]
+
+    nodes, times = _summed(counted.select(*COUNTS), in_leaves)
+    forest.weigh(np.bincount(nodes, times, sum(map(len, forest.trees))))
+    model.forest = forest
+
+    def by_path(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        thousandths = np.floor(model.paths(counts) * 1000).astype(np.int64)
+        return np.unique(2 * thousandths + counts["quality"], return_counts=True)
+
+    judged = labelled.where((F.col("quality") == 0) | (F.col("half") == max(halves)))
+    keys, times = _summed(judged.select(*COUNTS, "quality"), by_path)
+    cuts, place = np.unique(keys // 2, return_inverse=True)
+    good, bad = (np.bincount(place, times * (keys % 2 == quality), len(cuts)) for quality in (1, 0))
+    kept = 1 - (np.cumsum(good) - good) / good.sum()
+    dropped = (np.cumsum(bad) - bad) / bad.sum()
     best = int(np.argmax(kept + dropped))
-    model.shortest = float((cuts[best] + cuts[max(best - 1, 0)]) / 2)
+    before = cuts[best - 1] + 1 if best else cuts[best]
+    model.shortest = float(before + cuts[best]) / 2000
     return model
 
 

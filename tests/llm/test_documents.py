@@ -188,6 +188,18 @@ def test_quality_separates_labelled_documents(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_quality_learns_from_every_document(spark):
+    """Made-up counts: bad documents hold far more symbols than good ones."""
+    counts = [(k, 100, 500, k % 5, 0, 0, 10, 10, 1, 1) for k in range(400)] + [(k, 100, 500, 90 + k % 5, 0, 0, 10, 10, 1, 0) for k in range(400, 440)]
+    rows = spark.createDataFrame(counts, ", ".join(["doc_id long", *(f"{name} long" for name in quality.COUNTS), "quality int"])).repartition(3)
+    model = quality.fit(rows.drop("quality"), rows.select("doc_id", "quality"), split_rows=60)
+    assert model.high[1] == 4 / 150
+    points = {name: np.array([row[k + 1] for row in counts]) for k, name in enumerate(quality.COUNTS)}
+    leaf = model.forest.counts(model.excess(quality.features(points)))
+    assert leaf.sum() == 440 * len(model.forest.trees)
+    assert ((model.paths(points) >= model.shortest) == np.array([row[-1] == 1 for row in counts])).all()
+
+
 def test_quality_counts(spark, documents, texts):
     found = quality.judge(documents, spark.createDataFrame([], "doc_id long, quality int")).collect()
     assert all(row.path is None for row in found)
