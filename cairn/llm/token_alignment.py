@@ -27,7 +27,7 @@ from cairn.llm.storage import carrying
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Parts of texts, and characters in them, that a task remembers.
-_MEMORY_PARTS, _MEMORY_CHARACTERS = 400_000, 20_000_000
+_MEMORY_PARTS, _MEMORY_CHARACTERS = 200_000, 5_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -95,6 +95,24 @@ class Aligner:
         self.counts = np.zeros((0, 3), dtype=np.int64)
         self.groups: list[str] = []
         self.links = np.zeros(0, dtype=np.int64)
+        #: In how many texts each part was met.
+        self.met = np.zeros(0, dtype=np.int64)
+
+    def forget_rare(self) -> None:
+        """Remember only parts that were met in several texts, and none if they are most of what there is room for."""
+        parts = [part for part, times in zip(self.known, self.met[list(self.known.values())].tolist()) if times > 1]
+        places = np.array([self.known[part] for part in parts], dtype=np.int64)
+        counts, groups, links = self.counts[places], [self.groups[k] for k in places.tolist()], self.links_of(places)
+        self.forget()
+        if len(parts) <= _MEMORY_PARTS // 2 and sum(map(len, parts)) <= _MEMORY_CHARACTERS // 2:
+            self._remember(parts, counts, groups)
+            self.links = links
+
+    def links_of(self, places: np.ndarray) -> np.ndarray:
+        """The links of remembered parts, one part after another."""
+        kept = self.counts[:, 2].clip(0)
+        n = kept[places]
+        return self.links[np.repeat((np.cumsum(kept) - kept)[places] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
     def learn(self, parts: list[str], together: int = 200) -> None:
         """Align new parts, many in one text, as spaces between parts don't change their tokens."""
@@ -103,7 +121,7 @@ class Aligner:
         blocks = [[part] for part in alone] + [joined[k : k + together] for k in range(0, len(joined), together)]
         texts = [" ".join(block) for block in blocks]
         firsts = [found.ids for found in self.first.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
-        seconds = self.second.encode(texts, num_threads=1)
+        seconds = [self.second.encode(text) for text in texts]
         whole, again, altered = [], [], []
         for k, (text, a, b) in enumerate(zip(texts, firsts, seconds)):
             data = b" " + text.encode()
@@ -125,6 +143,7 @@ class Aligner:
         self.characters += sum(map(len, parts))
         self.counts = np.concatenate([self.counts, counts])
         self.groups += groups
+        self.met = np.append(self.met, np.zeros(len(parts), dtype=np.int64))
 
     def _add(self, parts: list[str], a: list[int], b: list[int]) -> None:
         a_ids, b_ids = np.array(a), np.array(b)
@@ -153,23 +172,22 @@ class Aligner:
         Null and empty texts have none, and neither have those of which the tokens don't give the text back.
         """
         if len(self.known) > _MEMORY_PARTS or self.characters > _MEMORY_CHARACTERS:
-            self.forget()
+            self.forget_rare()
         cut = [_CUT.split(text) if text else [] for text in texts]
         new = {part for parts in cut for part in parts if part not in self.known}
         if new:
             self.learn(list(new))
         own = [[self.known[part] for part in parts] for parts in cut]
-        begins = np.append(0, np.cumsum(self.counts[:, 2].clip(0)))
-        sums, groups, links = np.zeros((len(texts), 3), dtype=np.int64), [""] * len(texts), [self.links[:0]]
+        sums, groups, aligned = np.zeros((len(texts), 3), dtype=np.int64), [""] * len(texts), [np.zeros(0, dtype=np.int64)]
         for k, parts in enumerate(own):
             places = np.array(parts, dtype=np.int64)
+            self.met[places] += 1
             counts = self.counts[places]
             if parts and counts.min() >= 0:
                 sums[k] = counts.sum(axis=0)
                 groups[k] = "".join([self.groups[part] for part in parts])[:-1]
-                n = counts[:, 2]
-                links.append(self.links[np.repeat(begins[places] - np.cumsum(n) + n, n) + np.arange(sums[k, 2])])
-        return sums, groups, np.concatenate(links)
+                aligned.append(places)
+        return sums, groups, self.links_of(np.concatenate(aligned))
 
 
 @lru_cache(maxsize=1)

@@ -86,6 +86,17 @@ def test_what_a_task_remembers_does_not_change_results(vocabularies, monkeypatch
     assert np.array_equal(np.concatenate([links for *_, links in pieces]), whole[2])
 
 
+def test_a_task_remembers_the_parts_that_texts_share(vocabularies, monkeypatch):
+    texts = [f"the {word} of rare{k}" for k, word in enumerate(["sun", "moon", "sun", "sea", "sky", "sun"])]
+    whole = Aligner(vocabularies).align(texts)
+    monkeypatch.setattr(token_alignment, "_MEMORY_PARTS", 8)
+    forgetful = Aligner(vocabularies)
+    forgetful.align(texts)
+    again = forgetful.align(texts[:1])
+    assert set(forgetful.known) == {"the", "sun", "of", "rare0"}
+    assert again[1] == whole[1][:1] and np.array_equal(again[2], whole[2][: len(again[2])])
+
+
 def test_links_are_rated_few_texts_at_a_time():
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000))})
     parts = list(token_alignment._short([batch, batch]))
