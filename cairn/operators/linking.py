@@ -58,6 +58,12 @@ def similar_sets(sets: DataFrame, within: str, percent: int = 80) -> DataFrame:
     return checked.filter(shared * 100 >= (F.size("of_a") + F.size("of_b") - shared) * percent).select("a", "b")
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The rows as a table in a new folder, so that what made them runs once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Each id of the links (a, b) with the lowest id that it is linked to, directly or through others.
 
@@ -65,22 +71,17 @@ def linked_groups(links: DataFrame) -> DataFrame:
     then the group of that one.  Rounds are written as tables, which cuts the
     lineage and outlives a lost executor.
     """
-    spark = links.sparkSession
-    root = os.path.join(shared_root(spark, "linked-groups"), uuid.uuid4().hex)
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(os.path.join(root, name))
-        return spark.read.schema(df.schema).parquet(os.path.join(root, name))
+    root = os.path.join(shared_root(links.sparkSession, "linked-groups"), uuid.uuid4().hex)
 
-    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    groups = written(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("group_id")), "round-0")
+    both = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), os.path.join(root, "links"))
+    groups = written(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("group_id")), os.path.join(root, "round-0"))
     changed, turn = True, 0
     while changed:
         turn += 1
         near = both.join(groups.toDF("b", "near"), "b").groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near"))
         lower = groups.join(near, "id").select("id", F.col("group_id").alias("before"), F.least("group_id", "near").alias("low"))
         over = groups.toDF("low", "further")
-        new = written(lower.join(over, "low").select("id", "before", F.least("low", "further").alias("group_id")), f"round-{turn}")
+        new = written(lower.join(over, "low").select("id", "before", F.least("low", "further").alias("group_id")), os.path.join(root, f"round-{turn}"))
         changed = not new.filter("group_id < before").isEmpty()
         groups = new.select("id", "group_id")
     return groups

@@ -143,7 +143,12 @@ def _kept(spark: SparkSession, base_dir: str, streams: Iterable[str]) -> dict[st
     return dict(_each(lambda name: (name, keep_versions(spark, pages, name, root, "first")), streams))
 
 
-def erp_project_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+def kept_versions(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """All versions of every stream's records, for the jobs that begin with them."""
+    return _kept(spark, base_dir, STREAMS)
+
+
+def erp_project_ledger(spark: SparkSession, base_dir: str, versions: dict[str, DataFrame] | None = None) -> DataFrame:
     """Vouchers and their amount by month, project and account group.
 
     A voucher counts once, as it was last changed; its earlier versions are
@@ -151,7 +156,7 @@ def erp_project_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     project, or with an account that the mapping sheet doesn't place, form
     groups of their own.
     """
-    kept = _kept(spark, base_dir, ["voucher_rows", "account_map"])
+    kept = versions or _kept(spark, base_dir, ["voucher_rows", "account_map"])
     vouchers = current_rows(kept["voucher_rows"]).where("ledger_date is not null")
     placed = vouchers.join(current_rows(kept["account_map"]).select("account_number", "account_group"), "account_number", "left")
     return placed.groupBy(F.trunc("ledger_date", "month").alias("month"), "project_number", "account_group").agg(
@@ -159,7 +164,7 @@ def erp_project_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def erp_unbilled_work(spark: SparkSession, base_dir: str) -> DataFrame:
+def erp_unbilled_work(spark: SparkSession, base_dir: str, versions: dict[str, DataFrame] | None = None) -> DataFrame:
     """Work done, hours booked and amounts invoiced by project and month, and what is still to be invoiced.
 
     Work counts in the month its order was created, at quantity times price.
@@ -167,7 +172,9 @@ def erp_unbilled_work(spark: SparkSession, base_dir: str) -> DataFrame:
     Each source is summed before they are put together, so none multiplies
     another.  Rows without a valid date, or of an unknown order, are left out.
     """
-    kept = {name: current_rows(versions) for name, versions in _kept(spark, base_dir, ["work_orders", "work_order_rows", "booked_hours", "customer_invoices"]).items()}
+    streams = ["work_orders", "work_order_rows", "booked_hours", "customer_invoices"]
+    versions = versions or _kept(spark, base_dir, streams)
+    kept = {name: current_rows(versions[name]) for name in streams}
     work = kept["work_order_rows"].join(kept["work_orders"].select("work_order_id", "project_number", "created_on"), "work_order_id")
 
     def measure(rows: DataFrame, day: str, name: str, amount: Column) -> DataFrame:
@@ -273,14 +280,14 @@ def star_tables(kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return tables
 
 
-def erp_sync_star(spark: SparkSession, base_dir: str) -> DataFrame:
+def erp_sync_star(spark: SparkSession, base_dir: str, versions: dict[str, DataFrame] | None = None) -> DataFrame:
     """Keep the ERP's records and publish the star made from them; one row per table.
 
     Dimensions hold every version of their members.  A fact points to the one
     that was valid on its day, so old vouchers keep the project name and the
     account group of their time.
     """
-    kept = _kept(spark, base_dir, STREAMS)
+    kept = versions or kept_versions(spark, base_dir)
     root = os.path.join(build_root(spark), f"erp-star-{uuid.uuid4().hex[:12]}")
 
     def publish(item: tuple[str, DataFrame]) -> tuple:

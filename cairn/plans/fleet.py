@@ -13,7 +13,7 @@ share of it, so the jobs here avoid per-vehicle windows over raw readings:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import norm_id
@@ -109,26 +109,33 @@ def _readings_by_vehicle_day(status: DataFrame) -> DataFrame:
     return s.repartition("vin", "day").dropDuplicates(["vin", "day", "created_at"])
 
 
-def daily_distance(status: DataFrame) -> DataFrame:
+def _known_readings(history: DataFrame, *columns: str | Column) -> DataFrame:
+    """Columns of the reading history with their day; it holds each (vin, created_at) once."""
+    return history.select("vin", "created_at", *columns, F.to_date("created_at").alias("day"))
+
+
+def daily_distance(status: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Metres between the first and the last odometer reading of each vehicle and day."""
-    r = _readings_by_vehicle_day(status.select("vin", "created_at", "odometer_m")).filter("odometer_m > 0")
+    if history is None:
+        r = _readings_by_vehicle_day(status.select("vin", "created_at", "odometer_m"))
+    else:
+        r = _known_readings(history, "odometer_m")
+    r = r.filter("odometer_m > 0")
     metres = F.max_by("odometer_m", "created_at") - F.min_by("odometer_m", "created_at")
     return r.groupBy("vin", "day").agg(metres.alias("metres"))
 
 
-def vehicle_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distance, engine hours, mean fuel and speed, and last location per vehicle and day."""
-    s = read_table(spark, base_dir, "vehicle_status").select(
-        "vin",
-        "created_at",
-        "odometer_m",
-        "engine_hours",
-        "fuel_level_pct",
-        "wheel_speed",
-        F.col("position.latitude").alias("lat"),
-        F.col("position.longitude").alias("lon"),
-    )
-    r = _readings_by_vehicle_day(s)
+def vehicle_daily_usage(spark: SparkSession, base_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """Distance, engine hours, mean fuel and speed, and last location per vehicle and day.
+
+    ``history`` is the reading history when it is already built.
+    """
+    values = ["odometer_m", "engine_hours", "fuel_level_pct", "wheel_speed"]
+    if history is None:
+        place = [F.col("position.latitude").alias("lat"), F.col("position.longitude").alias("lon")]
+        r = _readings_by_vehicle_day(read_table(spark, base_dir, "vehicle_status").select("vin", "created_at", *values, *place))
+    else:
+        r = _known_readings(history, *values, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     odo = F.col("odometer_m") > 0
     odo_at = F.when(odo, F.col("created_at"))
     has_xy = F.col("lat").isNotNull() & F.col("lon").isNotNull()
@@ -160,10 +167,17 @@ def vehicle_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def vehicle_idle_time(spark: SparkSession, base_dir: str, min_gap_seconds: int = 60) -> DataFrame:
-    """Idle minutes per vehicle and day from stationary ignition-on readings."""
-    s = read_table(spark, base_dir, "vehicle_status").select("vin", "created_at", "trigger_type", "wheel_speed")
-    r = _readings_by_vehicle_day(s)
+def vehicle_idle_time(
+    spark: SparkSession, base_dir: str, min_gap_seconds: int = 60, history: DataFrame | None = None
+) -> DataFrame:
+    """Idle minutes per vehicle and day from stationary ignition-on readings.
+
+    ``history`` is the reading history when it is already built.
+    """
+    if history is None:
+        r = _readings_by_vehicle_day(read_table(spark, base_dir, "vehicle_status").select("vin", "created_at", "trigger_type", "wheel_speed"))
+    else:
+        r = _known_readings(history, "trigger_type", "wheel_speed")
     w = Window.partitionBy("vin", "day").orderBy("created_at")
     r = r.withColumn("_next", F.lead("created_at").over(w))
     start = (F.col("trigger_type") == "IGNITION_ON") & (F.col("wheel_speed") == 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -28,24 +29,32 @@ def _key(name: str, *cols: Column | str) -> Column:
     return surrogate_key(*cols).alias(name)
 
 
-def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The dimensions (``dim_*``) and facts (``fct_*``) of the star."""
+def star_tables(spark: SparkSession, base_dir: str, **built: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions (``dim_*``) and facts (``fct_*``) of the star.
+
+    ``built`` holds results of other jobs, by the job's name, and the current
+    payroll ``records``, as far as they are already built.
+    """
+
+    def result(job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return built[job.__name__] if job.__name__ in built else job(spark, base_dir)
+
     ledger = read_table(spark, base_dir, "ledger_balances")
     lines = haulage.current_lines(read_table(spark, base_dir, "work_order_lines"))
-    pl = payroll.payroll_lines_of(spark, base_dir)
+    pl = payroll.payroll_lines_of(spark, base_dir, records=built.get("records"))
 
     dims = {
-        "dim_employee": workforce.employee_master(spark, base_dir).select(
+        "dim_employee": result(workforce.employee_master).select(
             _key("employee_key", "employee_id"), "*"
         ),
         "dim_customer": read_table(spark, base_dir, "receivables")
         .groupBy("customer_id")
         .agg(F.min("invoice_date").alias("first_invoice_date"), F.max("invoice_date").alias("last_invoice_date"))
         .select(_key("customer_key", "customer_id"), "*"),
-        "dim_project": reports.project_master(spark, base_dir).drop("project_key").select(
+        "dim_project": result(reports.project_master).drop("project_key").select(
             _key("project_key", "company_id", "project_number"), "*"
         ),
-        "dim_task": payroll.task_project_resolution(spark, base_dir).select(
+        "dim_task": result(payroll.task_project_resolution).select(
             _key("task_key", "company_id", "task_number"), "*"
         ),
         "dim_account": ledger.filter(F.col("account").isNotNull())
@@ -57,7 +66,7 @@ def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
             "account",
             F.when(F.col("account") >= finance.COST_ACCOUNT_FROM, "cost").otherwise("income").alias("account_class"),
         ),
-        "dim_vehicle": fleet.vehicle_master(spark, base_dir).select(_key("vehicle_key", "vin"), "*"),
+        "dim_vehicle": result(fleet.vehicle_master).select(_key("vehicle_key", "vin"), "*"),
         "dim_article": lines.select(squash_upper(F.col("article")).alias("article_code"), "article", "unit")
         .groupBy("article_code")
         .agg(F.min("article").alias("article_name"), F.sort_array(F.collect_set("unit")).alias("units"))
@@ -75,14 +84,14 @@ def star_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
         F.col("vehicle_id").alias("_vid"), F.col("vin").alias("_vin")
     )
     facts = {
-        "fct_hours": payroll.time_ledger(spark, base_dir).select(
+        "fct_hours": result(payroll.time_ledger).select(
             _key("employee_key", "employee_number"),
             _key("project_key", "company_id", "project_number"),
             _key("task_key", "company_id", "task_number"),
             _key("time_code_key", "type_id", "time_code"),
             "*",
         ),
-        "fct_invoices": finance.invoice_payment_status(spark, base_dir).select(
+        "fct_invoices": result(finance.invoice_payment_status).select(
             _key("customer_key", "customer_id"), "*"
         ),
         "fct_vouchers": finance.current_balances(
@@ -132,7 +141,7 @@ def missing_members(dimension: DataFrame, key: str, natural: list[str], facts: l
     return dimension.filter(F.lit(False)).unionByName(new, allowMissingColumns=True)
 
 
-def group_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
+def group_star(spark: SparkSession, base_dir: str, parallelism: int = 4, **built: DataFrame) -> DataFrame:
     """Publish the star under a fresh folder of the build location; one row per table.
 
     The tables are independent (keys are digests, not lookups), so up to
@@ -157,7 +166,7 @@ def group_star(spark: SparkSession, base_dir: str, parallelism: int = 4) -> Data
         counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(written.columns[0]).alias("k")).first()
         return (name, "dimension" if name.startswith("dim_") else "fact", path(name), counts["n"], counts["k"])
 
-    tables = star_tables(spark, base_dir)
+    tables = star_tables(spark, base_dir, **built)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for step, items in ((publish, tables.items()), (complete, FACT_MEMBERS)):
             list(pool.map(step, items))

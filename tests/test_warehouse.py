@@ -94,3 +94,30 @@ def test_cleaning_reaches_into_structs(spark):
     rows = spark.sql("select named_struct('x', double('NaN'), 'y', array(double('NaN'), 1d)) as p union all select null")
     found = {r.p and (r.p.x, tuple(r.p.y)) for r in warehouse.clean_frame(rows).collect()}
     assert found == {None, (None, (None, 1.0))}
+
+
+def test_build_finds_what_jobs_share_only_once(spark, sf0001, monkeypatch):
+    from cairn.plans import erp, payroll
+
+    calls = []
+    for module, name in ((payroll, "current_records"), (erp, "_kept")):
+        whole = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given, n=name, f=whole: calls.append(n) or f(*given))
+    reports = ["sick_leave_by_type", "project_daily_hours", "absence_by_gender", "erp_project_ledger", "erp_unbilled_work", "haulage_drive_check"]
+    monkeypatch.setattr(warehouse, "build_order", lambda: [("snapshot", ["vehicle_reading_history"]), ("report", reports)])
+    out = {r.table_name: r for r in warehouse.warehouse_build(spark, sf0001).collect()}
+    assert sorted(calls) == ["_kept", "current_records"]
+    for name in reports:
+        alone = JOBS[name](spark, sf0001)
+        built = spark.read.parquet(out[name].path).select(alone.columns)
+        assert sorted(map(repr, built.collect())) == sorted(map(repr, alone.collect())), name
+
+
+def test_jobs_make_what_they_share_themselves_if_it_fails(spark, sf0001, monkeypatch):
+    def broken():
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(warehouse, "build_order", lambda: [("report", ["sick_leave_by_type"])])
+    monkeypatch.setattr(warehouse, "shared_inputs", lambda *given: {"current_payroll": broken})
+    out = {r.table_name: r for r in warehouse.warehouse_build(spark, sf0001).collect()}
+    assert out["sick_leave_by_type"].error is None and out["sick_leave_by_type"].rows > 0
